@@ -72,6 +72,14 @@ def rows_of(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
 
 
 def _close(a, b, rel: float) -> bool:
+    import datetime as dt
+
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        da = a if not isinstance(a, dt.datetime) else a
+        db = b if not isinstance(b, dt.datetime) else b
+        if isinstance(da, dt.datetime) != isinstance(db, dt.datetime):
+            return str(da)[:10] == str(db)[:10]
+        return da == db
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
