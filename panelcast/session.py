@@ -58,3 +58,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_package() -> None:
+    """Send the library's code to Python workers with the functions that use it.
+
+    Workers need not have the package installed or on their path: functions
+    and modules of the package are pickled by value.
+    """
+    import panelcast
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(panelcast)
+    except ValueError:
+        pass
