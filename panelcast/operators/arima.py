@@ -1,11 +1,13 @@
 """ARIMA over many series: fitting, the automatic order search, and prediction.
 
-Series are long rows (keys, time, value). They are grouped into hash buckets of
-their keys, and each bucket is handed to one pandas call that fits all its
-series in one vectorised batch (see :mod:`panelcast.operators.arima_core`).
-A series never spans two calls, and a bucket holds only whole series, so the
-work spreads evenly however skewed other columns are; the number of buckets
-follows the session's shuffle parallelism unless given.
+Series are long rows (keys, time, value). They are hash-partitioned by their
+keys into a fixed number of partitions (``repartition(n, *keys)``, which
+adaptive execution leaves alone: it would merge small partitions by bytes,
+not by the CPU the fits cost), and each task fits all series of its
+partition in vectorised batches of at most ``CHUNK`` series (see
+:mod:`panelcast.operators.arima_core`). A series never spans two tasks; the
+work spreads evenly over partitions however skewed other columns are, and
+memory per task is bounded by the chunk size.
 
 Model tables carry one row per series and model:
 keys, model, p, d, q, with_mean, mean, ar, ma, sigma2, std_err, loglik, aic,
@@ -28,6 +30,7 @@ from panelcast.operators import arima_core as ac
 from panelcast.session import ship_package
 
 MAX_SERIES_LENGTH = 5000
+CHUNK = 256
 
 _MODEL_FIELDS = [
     T.StructField("model", T.StringType()),
@@ -70,14 +73,28 @@ _PREDICTION_FIELDS = [
 ]
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Buckets for grouping series: a few per shuffle partition."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, 4 * parts)
+def default_partitions(df: DataFrame) -> int:
+    """Partitions for the fitting stage: the session's shuffle parallelism."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _bucket(keys: Sequence[str], n: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(n)).alias("_bucket")
+def _per_partition(df: DataFrame, keys: Sequence[str], n: int, fn, schema: T.StructType) -> DataFrame:
+    """Run ``fn(pandas frame) -> pandas frame`` once per partition holding whole series."""
+
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        out = fn(pd.concat(frames, ignore_index=True))
+        if len(out):
+            yield out
+
+    return df.repartition(n, *keys).mapInPandas(run, schema)
+
+
+def _chunks(items: list, size: int = CHUNK):
+    for i in range(0, len(items), size):
+        yield items[i : i + size]
 
 
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
@@ -129,7 +146,7 @@ def fit_arima(
     time: str,
     value: str,
     with_std_err: bool = False,
-    n_buckets: int | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Fit every candidate order (model, p, d, q, with_mean) to every series.
 
@@ -140,14 +157,12 @@ def fit_arima(
     """
     ship_package()
     keys = list(keys)
-    n_buckets = n_buckets or default_buckets(series)
+    n_partitions = n_partitions or default_partitions(series)
     cands = [
         (str(o["model"]), int(o["p"]), int(o["d"]), int(o["q"]), bool(o.get("with_mean")) and int(o["d"]) == 0)
         for o in model_orders(orders)
     ]
-    rows = series.select(
-        *keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"), _bucket(keys, n_buckets)
-    )
+    rows = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
     schema = T.StructType(_key_fields(series, keys) + _MODEL_FIELDS)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -165,7 +180,7 @@ def fit_arima(
                     out.append(base)
                 else:
                     todo.append((base, x, (p, d, q, wm)))
-        fits = ac.fit_many([t[1] for t in todo], [t[2] for t in todo])
+        fits = [f for part in _chunks(todo) for f in ac.fit_many([t[1] for t in part], [t[2] for t in part])]
         for (base, x, (p, d, q, wm)), fit in zip(todo, fits):
             base["status"] = fit.status
             if fit.status == "ok":
@@ -175,7 +190,7 @@ def fit_arima(
             out.append(base)
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    return rows.groupBy("_bucket").applyInPandas(run, schema)
+    return _per_partition(rows, keys, n_partitions, run, schema)
 
 
 # ------------------------------------------------------------- automatic order
@@ -188,7 +203,7 @@ def auto_arima(
     max_p: int = 5,
     max_q: int = 5,
     trace: bool = False,
-    n_buckets: int | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Stepwise AIC order search and fit per series.
 
@@ -198,10 +213,8 @@ def auto_arima(
     """
     ship_package()
     keys = list(keys)
-    n_buckets = n_buckets or default_buckets(series)
-    rows = series.select(
-        *keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"), _bucket(keys, n_buckets)
-    )
+    n_partitions = n_partitions or default_partitions(series)
+    rows = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
     key_fields = _key_fields(series, keys)
     schema = T.StructType(key_fields + (_CANDIDATE_FIELDS if trace else _MODEL_FIELDS))
 
@@ -221,7 +234,7 @@ def auto_arima(
                     out.append(_empty_model(kv, status, len(x), last, "auto"))
                 continue
             todo.append((kv, x, last))
-        results = ac.auto_search([t[1] for t in todo], max_p, max_q)
+        results = [r for part in _chunks(todo) for r in ac.auto_search([t[1] for t in part], max_p, max_q)]
         for (kv, x, last), (d, tried, best) in zip(todo, results):
             if trace:
                 for (p, q, wm), (status, fit) in tried.items():
@@ -244,7 +257,7 @@ def auto_arima(
             out.append(row)
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    return rows.groupBy("_bucket").applyInPandas(run, schema)
+    return _per_partition(rows, keys, n_partitions, run, schema)
 
 
 # ------------------------------------------------------------------ prediction
@@ -257,7 +270,8 @@ def arima_predict(
     value: str,
     end: int | None = None,
     horizon: str | None = None,
-    n_buckets: int | None = None,
+    in_sample: bool = True,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Predictions of fitted models: one-step in sample (step 0), forecasts after it.
 
@@ -269,76 +283,72 @@ def arima_predict(
     psi weights. Only series values up to ``last_year`` are used. lower/upper
     are the 95% band. Models whose status isn't 'ok' give nothing.
 
-    Models and series are co-grouped by the same hash buckets of ``keys``.
+    Each model row is joined to its series' rows by key, and the joined rows
+    are partitioned by key so a task holds whole series with their models.
     """
     ship_package()
     keys = list(keys)
-    n_buckets = n_buckets or default_buckets(series)
-    ren = {k: f"_k{i}" for i, k in enumerate(keys)}
+    n_partitions = n_partitions or default_partitions(series)
     hcol = [F.col(horizon).cast("int").alias("_h")] if horizon else [F.lit(None).cast("int").alias("_h")]
     m = models.where(F.col("status") == "ok").select(
-        *[F.col(k).alias(ren[k]) for k in keys],
-        F.col("model").alias("_model"), F.col("p").alias("_p"), F.col("d").alias("_d"), F.col("q").alias("_q"),
-        F.col("mean").alias("_mean"), F.col("ar").alias("_ar"), F.col("ma").alias("_ma"),
-        F.col("sigma2").alias("_sigma2"), F.col("last_year").alias("_last"), *hcol,
+        *keys,
+        F.struct(
+            F.col("model").alias("model"), F.col("p").alias("p"), F.col("d").alias("d"), F.col("q").alias("q"),
+            F.col("mean").alias("mean"), F.col("ar").alias("ar"), F.col("ma").alias("ma"),
+            F.col("sigma2").alias("sigma2"), F.col("last_year").alias("last"), *hcol,
+        ).alias("_m"),
     )
-    m = m.select("*", _bucket([ren[k] for k in keys], n_buckets))
-    s = series.select(
-        *[F.col(k).alias(ren[k]) for k in keys], F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v")
+    s = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
+    rows = s.join(m, keys, "inner").select(
+        *keys, "_t", "_v", F.to_json("_m").alias("_model"), F.col("_m.model").alias("_name"),
     )
-    s = s.select("*", _bucket([ren[k] for k in keys], n_buckets))
     schema = T.StructType(_key_fields(series, keys) + _PREDICTION_FIELDS)
-    kcols = [ren[k] for k in keys]
 
-    def run(mp: pd.DataFrame, sp: pd.DataFrame) -> pd.DataFrame:
-        if mp.empty:
-            return pd.DataFrame([], columns=schema.fieldNames())
-        data = {}
-        for key, g in _split_groups(sp, kcols, "_t"):
-            key = key if isinstance(key, tuple) else (key,)
-            data[key] = (g["_t"].to_numpy(), g["_v"].to_numpy(dtype=float))
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        import json
+
         jobs = []
-        for rec in mp.itertuples(index=False):
-            rd = rec._asdict()
-            key = tuple(rd[k] for k in kcols)
-            if key not in data:
-                continue
-            years, x = data[key]
-            last = int(rd["_last"])
+        for key, g in _split_groups(pdf, keys + ["_name"], "_t"):
+            key = key if isinstance(key, tuple) else (key,)
+            rd = json.loads(g["_model"].iat[0])
+            years = g["_t"].to_numpy()
+            x = g["_v"].to_numpy(dtype=float)
+            last = int(rd["last"])
             keep = years <= last
             years, x = years[keep], x[keep]
             if len(x) == 0:
                 continue
-            if rd["_h"] is not None and not pd.isna(rd["_h"]):
+            if rd.get("_h") is not None:
                 h = int(rd["_h"])
             elif end is not None:
                 h = max(int(end) - last, 0)
             else:
                 h = 0
-            ar = [] if rd["_ar"] is None else list(rd["_ar"])
-            ma = [] if rd["_ma"] is None else list(rd["_ma"])
-            model = (int(rd["_p"]), int(rd["_d"]), int(rd["_q"]), float(rd["_mean"] or 0.0), ar, ma, float(rd["_sigma2"]))
-            jobs.append((key, rd["_model"], years, x, model, h))
-        preds = ac.predict_many([j[3] for j in jobs], [j[4] for j in jobs], [j[5] for j in jobs])
+            model = (int(rd["p"]), int(rd["d"]), int(rd["q"]), float(rd.get("mean") or 0.0),
+                     list(rd.get("ar") or []), list(rd.get("ma") or []), float(rd["sigma2"]))
+            jobs.append((key[:-1], rd["model"], years, x, model, h))
         out = []
-        for (key, model, years, x, _, h), (p_x, v_x, fc, fv) in zip(jobs, preds):
-            kv = dict(zip(keys, key))
-            for yr, pr, vr in zip(years, p_x, v_x):
-                se = float(np.sqrt(vr)) if np.isfinite(vr) else None
-                pv = float(pr) if np.isfinite(pr) else None
-                row = dict(kv)
-                row.update(model=model, year=int(yr), step=0, prediction=pv, std_err=se,
-                           lower=None if pv is None or se is None else pv - ac.Z95 * se,
-                           upper=None if pv is None or se is None else pv + ac.Z95 * se)
-                out.append(row)
-            last = int(years.max())
-            for step in range(1, h + 1):
-                pv = float(fc[step - 1])
-                se = float(np.sqrt(fv[step - 1]))
-                row = dict(kv)
-                row.update(model=model, year=last + step, step=step, prediction=pv, std_err=se,
-                           lower=pv - ac.Z95 * se, upper=pv + ac.Z95 * se)
-                out.append(row)
+        for part in _chunks(jobs):
+            preds = ac.predict_many([j[3] for j in part], [j[4] for j in part], [j[5] for j in part])
+            for (key, model, years, x, _, h), (p_x, v_x, fc, fv) in zip(part, preds):
+                kv = dict(zip(keys, key))
+                if in_sample:
+                    for yr, pr, vr in zip(years, p_x, v_x):
+                        se = float(np.sqrt(vr)) if np.isfinite(vr) else None
+                        pv = float(pr) if np.isfinite(pr) else None
+                        row = dict(kv)
+                        row.update(model=model, year=int(yr), step=0, prediction=pv, std_err=se,
+                                   lower=None if pv is None or se is None else pv - ac.Z95 * se,
+                                   upper=None if pv is None or se is None else pv + ac.Z95 * se)
+                        out.append(row)
+                last = int(years.max())
+                for step in range(1, h + 1):
+                    pv = float(fc[step - 1])
+                    se = float(np.sqrt(fv[step - 1]))
+                    row = dict(kv)
+                    row.update(model=model, year=last + step, step=step, prediction=pv, std_err=se,
+                               lower=pv - ac.Z95 * se, upper=pv + ac.Z95 * se)
+                    out.append(row)
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    return m.groupBy("_bucket").cogroup(s.groupBy("_bucket")).applyInPandas(run, schema)
+    return _per_partition(rows, keys, n_partitions, run, schema)
