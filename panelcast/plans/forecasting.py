@@ -15,7 +15,7 @@ from panelcast.operators import arima as ar
 from panelcast.operators.arima_core import Z95
 from panelcast.operators.metrics import score
 from panelcast.operators.splits import expanding_folds, holdout_counts
-from panelcast.session import path_exists, table_dir, write_table
+from panelcast.session import path_exists, source_table_dir, table_dir, write_table
 from panelcast.sources.panel import current_panel, read_table
 
 KEYS = ["region_id"]
@@ -283,7 +283,7 @@ def forecast_all_series(spark: SparkSession, data_dir: str, out: str | None = No
     regions are never refitted. Regions without an 'ok' model get one row
     with their status.
     """
-    base = out or table_dir(spark, "forecast_all_series")
+    base = out or source_table_dir(spark, "forecast_all_series", data_dir)
     series_all = gdp_series(spark, data_dir, FIRST_YEAR, TRAIN_END)
     regions = read_table(spark, data_dir, "econ_panel").select("region_id").distinct()
     part = F.pmod(F.xxhash64("region_id", F.lit("part")), F.lit(n_parts))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import bounded_broadcast, path_exists, remove_path, shared_dir, table_dir, write_table
+from panelcast.session import bounded_broadcast, path_exists, source_table_dir, table_dir, write_table
+from panelcast.sources.bucketed import BUCKET, bucket_of, overwrite_buckets, read_bucketed
 from panelcast.sources import delivery as dv
 from panelcast.sources.panel import MEASURES, current_panel, read_table
 
 PANEL_COLUMNS = ["region_id", "countrycode", "country", "region", "year", *MEASURES, "vintage"]
 DELIVERED_VINTAGE = 12
-N_BUCKETS = 64
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +42,6 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ upsert
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("region_id"), F.lit(N_BUCKETS)).cast("int")
-
-
 def curated_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current panel with canonical names, in the columns the merged table keeps."""
     panel = current_panel(read_table(spark, data_dir, "econ_panel"), ["countrycode", "region", *MEASURES, "vintage"])
@@ -86,20 +79,10 @@ def upsert_into(spark: SparkSession, table: str, delivered: DataFrame, countries
     leaves the table unchanged.
     """
     current = spark.read.parquet(table)
-    touched = delivered.select(_bucket().alias("bucket")).distinct()
-    affected = current.join(touched, "bucket", "left_semi").drop("bucket")
-    merged = merge_rows(affected, delivered, countries).withColumn("bucket", _bucket())
-    staging = f"{shared_dir(spark)}/staging/upsert-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-    remove_path(spark, staging)
-    return spark.read.parquet(table).drop("bucket")
+    touched = delivered.select(bucket_of("region_id").alias(BUCKET)).distinct()
+    affected = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
+    overwrite_buckets(spark, table, merge_rows(affected, delivered, countries).withColumn(BUCKET, bucket_of("region_id")))
+    return read_bucketed(spark, table)
 
 
 def upsert_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -108,12 +91,10 @@ def upsert_delivery(spark: SparkSession, data_dir: str, out: str | None = None)
     The curated panel is written on the first run; every run then merges the
     delivery, which is idempotent, so reruns change nothing.
     """
-    # One curated table per source folder, so panels of different sources never mix.
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    table = out or f"{table_dir(spark, 'upsert_delivery')}/{source}"
+    table = out or source_table_dir(spark, "upsert_delivery", data_dir)
     if not path_exists(spark, f"{table}/_SUCCESS"):
-        curated_for_merge(spark, data_dir).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy(
-            "bucket"
+        curated_for_merge(spark, data_dir).withColumn(BUCKET, bucket_of("region_id")).write.mode("overwrite").partitionBy(
+            BUCKET
         ).parquet(table)
     delivered = dv.parse_rows(_lines(spark, data_dir))
     return upsert_into(spark, table, delivered, read_table(spark, data_dir, "countries"))

@@ -34,6 +34,18 @@ def table_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
+def source_table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of an output table that a job keeps across runs for one source folder.
+
+    Jobs that update their table in place or resume from it keep one per
+    source, so tables built from different sources never mix.
+    """
+    import hashlib
+
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{table_dir(spark, name)}/{source}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing what the path held, and read it back.
 

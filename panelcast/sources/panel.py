@@ -105,3 +105,29 @@ def flag_bloc(df: DataFrame, codes: DataFrame, name: str) -> DataFrame:
     """Add boolean ``name``: whether the row's countrycode is among ``codes``; never NULL."""
     tagged = bounded_broadcast(codes.select("countrycode").distinct().withColumn(name, F.lit(True)))
     return df.join(tagged, "countrycode", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+
+
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    schema,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream (those matching ``file_pattern``).
+
+    The file source keeps the files it has seen in the query's checkpoint, so
+    a restarted query reads each file once.
+    """
+    reader = spark.readStream.schema(schema)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet`` read as a stream."""
+    schema = read_table(spark, data_dir, name).schema
+    return read_stream(spark, data_dir.rstrip("/"), schema, f"{name}.parquet", max_files_per_trigger)
