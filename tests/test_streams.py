@@ -134,3 +134,18 @@ def test_forecast_refresh_only_refits_changed_regions(spark, tmp_path):
     refreshed = {r.region_id for r in after.where(F.col("refreshed_in_batch") == 1).select("region_id").distinct().collect()}
     assert refreshed == {int(one.region_id.iloc[0])}
     assert after.select("region_id").distinct().count() == len(regions)
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [
+        ("stream_current_panel", "STREAM_CURRENT_PANEL_SQL", ["region_id", "year"]),
+        ("stream_null_monitor", "STREAM_NULL_MONITOR_SQL", ["measure"]),
+        ("stream_growth_updates", "STREAM_GROWTH_UPDATES_SQL", ["region_id", "year"]),
+    ],
+)
+def test_stream_jobs_match_reference_sql(spark, tmp_path, job, sql, key):
+    from panelcast.plans import streams
+
+    got = getattr(streams, job)(spark, data_dir("odd"), str(tmp_path / job))
+    assert_same(got, duck(getattr(streams, sql), "odd"), key)
