@@ -2,8 +2,9 @@
 
 Every aggregate here is partial on the map side and merges bounded buffers, so
 no measure, year or entity is ever gathered whole into one task. Exact
-quartiles use two passes: an approximate sketch brackets each target rank, then
-only the few values inside the bracket are sorted.
+quartiles bracket each target rank with an approximate sketch, count the values
+around the bracket, narrow it while too many values remain inside, and only
+then sort the few values inside it.
 """
 
 from __future__ import annotations
@@ -35,60 +36,144 @@ def _moments(long: DataFrame, name: str) -> DataFrame:
 
 
 def exact_quantiles(
-    long: DataFrame, name: str = "measure", probs: Sequence[float] = QUARTILES, accuracy: int = 100_000
+    long: DataFrame,
+    name: str = "measure",
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = 100_000,
+    max_collect: int = 100_000,
+    max_rounds: int = 8,
 ) -> DataFrame:
     """Exact quantiles per ``name``, interpolated linearly at zero-based rank (n - 1) p.
 
-    Pass one sketches each group with ``percentile_approx`` (rank error at most
-    n / accuracy) and takes bracket values a little below and above each target
-    rank. Pass two counts the values under each bracket and collects only those
-    inside it, about 8 n / accuracy values per quantile, which are sorted to
-    read off the two order statistics around the target rank.
+    Each quantile needs the values at two adjacent ranks. A ``percentile_approx``
+    sketch (rank error at most n / accuracy) brackets each target rank with a
+    low and a high value. A counting pass then finds how many values lie below
+    the bracket, on its two ends and strictly inside it; a rank that falls on
+    an end is answered by that value, so repeated values are counted, never
+    gathered. When more than ``max_collect`` values lie strictly inside, a
+    sketch of just those values narrows the bracket (by about accuracy / 8 per
+    round). Only then are the inside values collected and sorted, so no group
+    ever gathers more than ``max_collect`` values. The per-target bookkeeping
+    (groups x quantiles x 2 small rows) is the only thing read on the driver.
     Returns (name, p, value).
     """
+    spark = long.sparkSession
     eps = 4.0 / accuracy
     lows = [max(0.0, p - eps) for p in probs]
     highs = [min(1.0, p + eps) for p in probs]
+    k = len(probs)
     sketch = long.groupBy(name).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("value").alias("_min"),
         F.max("value").alias("_max"),
         F.percentile_approx("value", lows + highs, accuracy).alias("_q"),
-    )
-    k = len(probs)
-    brackets = sketch.select(
-        name,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(float(p)).alias("p"),
-                        (F.col("_min") if lows[i] == 0.0 else F.col("_q")[i]).alias("lo"),
-                        (F.col("_max") if highs[i] == 1.0 else F.col("_q")[k + i]).alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
+    ).collect()
+
+    # target: (group, p, which) -> [rank, lo, hi]; which 0/1 are the two ranks around (n - 1) p.
+    targets: dict[tuple, list] = {}
+    bounds: dict = {}
+    sizes: dict = {}
+    for row in sketch:
+        n = int(row["_n"])
+        g = row[name]
+        sizes[g] = n
+        bounds[g] = (row["_min"], row["_max"])
+        if n == 0:
+            continue
+        for i, p in enumerate(probs):
+            lo = row["_min"] if lows[i] == 0.0 else row["_q"][i]
+            hi = row["_max"] if highs[i] == 1.0 else row["_q"][k + i]
+            r0 = int((n - 1) * p // 1)
+            for which, rank in ((0, r0), (1, min(r0 + 1, n - 1))):
+                targets[(g, float(p), which)] = [rank, lo, hi]
+
+    schema = f"{name} {long.schema[name].dataType.simpleString()}, p double, which int, rank long, lo double, hi double"
+    values: dict[tuple, float] = {}
+    to_collect: dict[tuple, list] = {}
+    pending = dict(targets)
+    for _ in range(max_rounds + 1):
+        if not pending:
+            break
+        tdf = spark.createDataFrame([(g, p, w, r, lo, hi) for (g, p, w), (r, lo, hi) in pending.items()], schema)
+        v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+        counts = (
+            long.join(F.broadcast(tdf), name)
+            .groupBy(name, "p", "which")
+            .agg(
+                F.count_if(v < lo).alias("below"),
+                F.count_if(v == lo).alias("eq_lo"),
+                F.count_if((v > lo) & (v < hi)).alias("inside"),
+                F.count_if((v == hi) & (hi > lo)).alias("eq_hi"),
             )
-        ).alias("_b"),
-    ).select(name, "_n", "_b.p", "_b.lo", "_b.hi")
-    # One bracket row per group and quantile: the number of groups is small
-    # (the columns profiled), so this side is broadcast.
-    joined = long.join(F.broadcast(brackets), name)
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    picked = joined.groupBy(name, "p", "_n").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("_below"),
-        F.sort_array(F.collect_list(F.when(inside, F.col("value")))).alias("_vals"),
-    )
-    pos = (F.col("_n") - 1).cast("double") * F.col("p")
-    lo_rank = F.floor(pos).cast("long")
-    frac = pos - F.floor(pos)
-    i_lo = (lo_rank - F.col("_below")).cast("int")
-    i_hi = (F.least(lo_rank + 1, F.col("_n") - 1) - F.col("_below")).cast("int")
-    v_lo = F.get(F.col("_vals"), i_lo)
-    v_hi = F.get(F.col("_vals"), i_hi)
-    value = F.when(frac == 0, v_lo).otherwise(v_lo + (v_hi - v_lo) * frac)
-    return picked.select(name, "p", value.alias("value"))
+            .collect()
+        )
+        refine = {}
+        for c in counts:
+            key = (c[name], c["p"], c["which"])
+            rank, blo, bhi = pending[key]
+            b, e_lo, inside, e_hi = c["below"], c["eq_lo"], c["inside"], c["eq_hi"]
+            if rank < b or rank >= b + e_lo + inside + e_hi:
+                # The sketch missed (it should not): widen to the whole range.
+                pending[key] = [rank, *bounds[c[name]]]
+                continue
+            del pending[key]
+            if rank < b + e_lo:
+                values[key] = blo
+            elif rank >= b + e_lo + inside:
+                values[key] = bhi
+            elif inside <= max_collect:
+                to_collect[key] = [rank - b - e_lo, blo, bhi]
+            else:
+                refine[key] = [rank, blo, bhi, (rank - b - e_lo + 0.5) / inside]
+        if refine:
+            qs = {key: (max(0.0, q - eps), min(1.0, q + eps)) for key, (_, _, _, q) in refine.items()}
+            rdf = spark.createDataFrame(
+                [(g, p, w, r, lo_, hi_, qs[(g, p, w)][0], qs[(g, p, w)][1]) for (g, p, w), (r, lo_, hi_, _) in refine.items()],
+                schema + ", qlo double, qhi double",
+            )
+            inner = long.join(F.broadcast(rdf), name).where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
+            # percentile_approx takes literal fractions: sketch a fixed grid and pick per target.
+            grid = [i / 1000.0 for i in range(1001)]
+            sketched = inner.groupBy(name, "p", "which").agg(F.percentile_approx("value", grid, accuracy).alias("_q")).collect()
+            for row in sketched:
+                key = (row[name], row["p"], row["which"])
+                rank, blo, bhi, q = refine[key]
+                glo, ghi = qs[key]
+                i_lo = max(0, int(glo * 1000) - 1)
+                i_hi = min(1000, int(ghi * 1000 + 0.999999) + 1)
+                new_lo = row["_q"][i_lo] if i_lo > 0 else blo
+                new_hi = row["_q"][i_hi] if i_hi < 1000 else bhi
+                pending[key] = [rank, new_lo, new_hi]
+    if pending:
+        raise RuntimeError("exact quantiles did not converge; raise accuracy or max_rounds")
+
+    if to_collect:
+        cdf = spark.createDataFrame(
+            [(g, p, w, off, lo_, hi_) for (g, p, w), (off, lo_, hi_) in to_collect.items()], schema.replace("rank", "off")
+        )
+        picked = (
+            long.join(F.broadcast(cdf), name)
+            .where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
+            .groupBy(name, "p", "which", "off")
+            .agg(F.sort_array(F.collect_list("value")).alias("_vals"))
+            .select(name, "p", "which", F.get(F.col("_vals"), F.col("off").cast("int")).alias("v"))
+            .collect()
+        )
+        for row in picked:
+            values[(row[name], row["p"], row["which"])] = row["v"]
+
+    out = []
+    for g, n in sizes.items():
+        for p in probs:
+            if n == 0:
+                out.append((g, float(p), None))
+                continue
+            pos = (n - 1) * p
+            frac = pos - (pos // 1)
+            v0 = values.get((g, float(p), 0))
+            v1 = values.get((g, float(p), 1))
+            out.append((g, float(p), v0 if frac == 0 or v0 is None or v1 is None else v0 + (v1 - v0) * frac))
+    return spark.createDataFrame(out, f"{name} {long.schema[name].dataType.simpleString()}, p double, value double")
 
 
 def describe(

@@ -42,6 +42,22 @@ def test_exact_quantiles_with_a_coarse_sketch(spark):
         assert got[p] == pytest.approx(float(np.quantile(vals, p)))
 
 
+@pytest.mark.parametrize("max_collect", [5, 50, 100_000])
+def test_exact_quantiles_with_heavy_ties_and_refinement(spark, max_collect):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    # A third of the values are one repeated number; the rest spread out, two groups.
+    a = np.concatenate([np.full(3000, 42.0), rng.normal(40.0, 5.0, 6000)])
+    b = rng.exponential(3.0, 1001)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
+    long = spark.createDataFrame(rows, "measure string, value double")
+    got = {(r.measure, r.p): r.value for r in prof.exact_quantiles(long, accuracy=100, max_collect=max_collect).collect()}
+    for g, vals in (("a", a), ("b", b)):
+        for p in (0.25, 0.5, 0.75):
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+
+
 def test_describe_approx_within_rank_bound(spark):
     got = {r.measure: r for r in pr.describe_measures_approx(spark, data_dir("sf0.01")).collect()}
     exact = duck(pr.DESCRIBE_MEASURES_SQL)
