@@ -31,6 +31,8 @@ from panelcast.session import ship_package
 
 MAX_SERIES_LENGTH = 5000
 CHUNK = 256
+# Rows handed to one call of a per-partition fitting function (whole series only).
+ROWS_PER_CALL = 50_000
 
 _MODEL_FIELDS = [
     T.StructField("model", T.StringType()),
@@ -79,17 +81,48 @@ def default_partitions(df: DataFrame) -> int:
 
 
 def _per_partition(df: DataFrame, keys: Sequence[str], n: int, fn, schema: T.StructType) -> DataFrame:
-    """Run ``fn(pandas frame) -> pandas frame`` once per partition holding whole series."""
+    """Run ``fn(pandas frame) -> pandas frame`` on groups of whole series, partition by partition.
+
+    Rows are hash-partitioned by key and sorted by key within each partition,
+    so a series' rows are contiguous. Arrow batches are read in order; the
+    rows of the last series of a batch are held back until its end is seen,
+    and ``fn`` is called whenever about ``ROWS_PER_CALL`` rows of whole series
+    are ready. A task's memory is bounded by that, not by its partition size.
+    """
+    keys = list(keys)
 
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        out = fn(pd.concat(frames, ignore_index=True))
-        if len(out):
-            yield out
-
-    return df.repartition(n, *keys).mapInPandas(run, schema)
+        ready: list[pd.DataFrame] = []
+        n_ready = 0
+        carry = None
+        for b in batches:
+            if not len(b):
+                continue
+            if carry is not None:
+                b = pd.concat([carry, b], ignore_index=True)
+            last = b.iloc[-1]
+            same = np.ones(len(b), dtype=bool)
+            for k in keys:
+                col = b[k]
+                same &= (col == last[k]).to_numpy() | (col.isna().to_numpy() & pd.isna(last[k]))
+            carry = b[same]
+            done = b[~same]
+            if len(done):
+                ready.append(done)
+                n_ready += len(done)
+            if n_ready >= ROWS_PER_CALL:
+                out = fn(pd.concat(ready, ignore_index=True))
+                ready, n_ready = [], 0
+                if len(out):
+                    yield out
+        if carry is not None:
+            ready.append(carry)
+        if ready:
+            out = fn(pd.concat(ready, ignore_index=True))
+            if len(out):
+                yield out
+
+    return df.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def _chunks(items: list, size: int = CHUNK):

@@ -122,3 +122,20 @@ def test_summary_identities(spark):
         if r.std_err:
             assert r.z == pytest.approx(r.estimate / r.std_err)
             assert r.lower == pytest.approx(r.estimate - 1.959964 * r.std_err, rel=1e-6)
+
+
+def test_fitting_in_small_chunks_gives_the_same_models(spark, monkeypatch):
+    series = fj.gdp_series(spark, data_dir("sf0.001"), 1950, 2010)
+    orders = fj._orders(spark, data_dir("sf0.001"), fj.FIXED_MODEL)
+
+    def fitted():
+        rows = ar.fit_arima(series, orders, ["region_id"], "year", "rgdpe", n_partitions=2).collect()
+        return {r.region_id: (r.status, r.aic) for r in rows}
+
+    whole = fitted()
+    monkeypatch.setattr(ar, "ROWS_PER_CALL", 7)
+    chunked = fitted()
+    assert chunked.keys() == whole.keys()
+    for k, (status, aic) in whole.items():
+        assert chunked[k][0] == status
+        assert (aic is None and chunked[k][1] is None) or chunked[k][1] == pytest.approx(aic, rel=1e-9)
