@@ -15,7 +15,7 @@ from panelcast.operators import arima as ar
 from panelcast.operators.arima_core import Z95
 from panelcast.operators.metrics import score
 from panelcast.operators.splits import expanding_folds, holdout_counts
-from panelcast.session import path_exists, source_table_dir, table_dir, write_table
+from panelcast.session import checkpointed, path_exists, source_table_dir, table_dir, write_table
 from panelcast.sources.panel import current_panel, read_table
 
 KEYS = ["region_id"]
@@ -219,7 +219,8 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, n_splits: int =
     sizes = test.groupBy(*fkeys).agg(F.count(F.lit(1)).cast("int").alias("horizon"))
     fixed = ar.fit_arima(train, _orders(spark, data_dir, FIXED_MODEL), fkeys, "year", "rgdpe")
     auto = ar.auto_arima(train, fkeys, "year", "rgdpe")
-    models = fixed.unionByName(auto)
+    # Both branches below read the models: fit once.
+    models = checkpointed(fixed.unionByName(auto))
     with_h = models.join(sizes, fkeys, "left")
     pred = ar.arima_predict(with_h, train, fkeys, "year", "rgdpe", horizon="horizon").where(F.col("step") >= 1)
     pairs = pred.select(*fkeys, "model", "step", "prediction").join(

@@ -59,6 +59,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, its lineage cut.
+
+    For results used by more than one branch of a plan (fitted models, say):
+    they are computed once, and a lost executor does not force a refit.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast of ``df`` only when it is proven to hold at most ``max_rows`` rows.
 
