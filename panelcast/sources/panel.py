@@ -42,10 +42,12 @@ def current_panel(
     """One row per (region_id, year): the one with the latest ``order`` value.
 
     ``columns`` are carried along (everything else is pruned from the scan);
-    those among ``measures`` have NaN turned into NULL. Rows are shuffled once,
-    by region_id, so that later per-region windows reuse that partitioning
-    instead of shuffling again. Exact copies tie on ``order`` and are identical,
-    so whichever wins gives the same row.
+    those among ``measures`` have NaN turned into NULL. The aggregate is partial
+    on the map side, so copies and superseded versions of a key collapse before
+    the shuffle: a key repeated many times never sends all its rows to one
+    task. Later per-region windows shuffle the (much smaller) current rows
+    again. Exact copies tie on ``order`` and are identical, so whichever wins
+    gives the same row.
     """
     carried = [c for c in columns if c not in KEY]
     if order not in carried:
@@ -54,7 +56,6 @@ def current_panel(
         carried_with_order = carried
     picked = (
         raw.select(*KEY, *carried_with_order)
-        .repartition(ENTITY)
         .groupBy(*KEY)
         .agg(F.max_by(F.struct(*carried_with_order), F.col(order)).alias("_row"))
     )
