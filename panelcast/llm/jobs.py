@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import mixing, near_duplicates, pieces, quality, secrets
+from panelcast.llm import exact_search, language_id, mixing, near_duplicates, pieces, quality, secrets
 from panelcast.llm.texts import remainder
 from panelcast.sources.panel import read_table
 
@@ -59,3 +59,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learnt from the labels of two thirds of them."""
     scores = quality.scored_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scores.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learnt from two thirds of them."""
+    found = language_id.document_languages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of each hundredth vector among all others."""
+    return exact_search.top_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

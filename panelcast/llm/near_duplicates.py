@@ -28,12 +28,15 @@ from panelcast.llm.storage import saved
 from panelcast.llm.texts import WordNumbers, slices
 from panelcast.session import ship_package
 
-BUCKET_BITS = 7
+BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
-# 25 bands of 5 registers: two sets with a Jaccard index of 0.85 miss each other
-# with a probability below one in a million.
-BANDS, ROWS = 25, 5
+# 36 bands of 7 registers: two sets with a Jaccard index of 0.85 miss each other
+# with a probability of one in a million, and few unlike sets meet.
+BANDS, ROWS = 36, 7
+# The sets of candidates are computed again from the texts; a bitmap of their ids,
+# of so many 64-bit words at most, spares the other texts.
+ID_WORDS = 1 << 18
 # Words whose hashes a task remembers at a time.
 REMEMBERED = 500_000
 
@@ -160,17 +163,27 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
 
 
-def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, shingles): the full set of each document."""
+def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(doc_id, shingles): the full set of each document in ``wanted``, and of some others.
+
+    Texts are never shuffled. Ids that fall on a bit of a wanted one pass too,
+    which a later join puts right.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_WORDS * 64))
+    words = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")).alias("bits")).toPandas()
+    bitmap = np.zeros(ID_WORDS, np.int64)
+    bitmap[words["word"].astype(np.int64)] = words["bits"]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            slots = batch.column("slot").to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(bitmap[slots >> 6] >> (slots & 63) & 1 == 1))
             for part, texts in slices(batch):
                 sets = [s.view(np.int64) for s in shingle_sets(texts, width, hashes)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(whole, "doc_id bigint, shingles array<bigint>")
+    return docs.where("doc_id is not null").select("doc_id", slot.alias("slot"), "text").mapInArrow(whole, "doc_id bigint, shingles array<bigint>")
 
 
 def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -188,14 +201,12 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int
     likely = saved(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        # Sets whose sizes differ too much can't be similar.
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         .where(estimate("sketch_a", "sketch_b", "n_a", "n_b") >= least)
         .select("a", "b", "n_a", "n_b")
     )
     wanted = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    # A repeated id has one document in the comparison: the one that stands for its set.
-    sets = saved(full_sets(docs.join(wanted, "doc_id", "left_semi"), width))
+    sets = saved(full_sets(docs, wanted, width))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -222,18 +233,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     unique = saved(
         known.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id")).select("doc_id", "digest", "s.*")
     )
-    banded = saved(unique.select("doc_id", F.explode("bands").alias("band")))
+    banded = saved(unique.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
     groups = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("members")).where("members > 1")
-    members = saved(banded.join(groups, "band").select("band", F.col("doc_id").alias("a"), "b"))
+    members = saved(banded.join(groups, "band").select("band", F.col("doc_id").alias("a"), "b", "n"))
     stars = confirmed(members.where("a != b").select("a", "b").distinct(), unique, docs, width, percent)
     first = saved(components(stars))
 
-    labelled = members.join(first.withColumnRenamed("node", "a"), "a", "left").select("band", "a", F.coalesce("component", "a").alias("c"))
+    labelled = members.join(first.withColumnRenamed("node", "a"), "a", "left").select("band", "a", "n", F.coalesce("component", "a").alias("c"))
     mixed_groups = labelled.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("band")
     rest = saved(labelled.join(mixed_groups, "band", "left_semi"))
     across = (
         rest.alias("x")
-        .join(rest.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.a") > F.col("y.a")) & (F.col("x.c") != F.col("y.c")))
+        .join(
+            rest.alias("y"),
+            # Sets whose sizes differ too much can't be similar.
+            F.expr(f"x.band = y.band and x.a > y.a and x.c != y.c and x.n * 100 >= y.n * {percent} and y.n * 100 >= x.n * {percent}"),
+        )
         .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
         .distinct()
     )
