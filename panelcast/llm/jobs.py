@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import exact_search, language_id, mixing, near_duplicates, pieces, quality, secrets
+from panelcast.llm import (
+    context_mixing,
+    exact_search,
+    language_id,
+    mixing,
+    near_duplicates,
+    page_wrappers,
+    pieces,
+    quality,
+    secrets,
+    vector_duplicates,
+)
 from panelcast.llm.texts import remainder
 from panelcast.sources.panel import read_table
 
@@ -70,3 +81,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of each hundredth vector among all others."""
     return exact_search.top_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of each document under a model learnt from nine tenths of them."""
+    scores = context_mixing.document_likelihoods(read_table(spark, data_dir, "documents"))
+    return scores.withColumn("held_out", ~F.col("learn")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def vector_duplicates_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors whose cosine is 0.95 or more."""
+    return vector_duplicates.vector_components(read_table(spark, data_dir, "embeddings"), 0.95)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page, without menus, adverts and the like."""
+    return page_wrappers.main_texts(read_table(spark, data_dir, "pages"))
