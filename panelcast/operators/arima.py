@@ -11,14 +11,16 @@ memory per task is bounded by the chunk size.
 
 Model tables carry one row per series and model:
 keys, model, p, d, q, with_mean, mean, ar, ma, sigma2, std_err, loglik, aic,
-n_obs, last_year, status. ``status`` is 'ok', 'too_short', 'too_long',
+n_obs, last_year, status. ``status`` is 'ok', 'too_short',
 'irregular' (repeated or skipped periods) or 'not_converged'; a bad series
 gets a row with that status instead of failing the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,6 @@ from pyspark.sql import types as T
 from panelcast.operators import arima_core as ac
 from panelcast.session import ship_package
 
-MAX_SERIES_LENGTH = 5000
 CHUNK = 256
 # Rows handed to one call of a per-partition fitting function (whole series only).
 ROWS_PER_CALL = 50_000
@@ -76,8 +77,9 @@ _PREDICTION_FIELDS = [
 
 
 def default_partitions(df: DataFrame) -> int:
-    """Partitions for the fitting stage: the session's shuffle parallelism."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Partitions for the fitting stage: several for each core, so that a slow one doesn't hold up the others."""
+    session = df.sparkSession
+    return max(3 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _per_partition(df: DataFrame, keys: Sequence[str], n: int, fn, schema: T.StructType) -> DataFrame:
@@ -135,8 +137,6 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
 
 
 def _series_status(years: np.ndarray) -> str | None:
-    if len(years) > MAX_SERIES_LENGTH:
-        return "too_long"
     if len(years) and (len(np.unique(years)) != len(years) or years.max() - years.min() + 1 != len(years)):
         return "irregular"
     return None
@@ -158,18 +158,14 @@ def _empty_model(key_vals: dict, status: str, n: int, last, model=None, order=(N
 
 # ---------------------------------------------------------------- fixed orders
 
-def model_orders(orders: DataFrame | Sequence[dict], max_rows: int = 1000) -> list[dict]:
-    """The candidate orders as a short list: (model, p, d, q, with_mean) with p set.
-
-    A candidate list is configuration, not data: it is read to the driver
-    only after checking that it holds at most ``max_rows`` rows.
-    """
-    if not isinstance(orders, DataFrame):
-        return [dict(o) for o in orders]
-    picked = orders.where(F.col("p").isNotNull()).select("model", "p", "d", "q", "with_mean").limit(max_rows + 1).collect()
-    if len(picked) > max_rows:
-        raise ValueError(f"more than {max_rows} candidate orders")
-    return [r.asDict() for r in picked]
+def model_orders(orders: DataFrame | Sequence[dict], size: int = 1000) -> Iterator[list[dict]]:
+    """The candidate orders (model, p, d, q, with_mean) with p set, in lists of at most ``size``."""
+    if isinstance(orders, DataFrame):
+        rows = (r.asDict() for r in orders.where(F.col("p").isNotNull()).select("model", "p", "d", "q", "with_mean").toLocalIterator())
+    else:
+        rows = iter(map(dict, orders))
+    while part := list(islice(rows, size)):
+        yield part
 
 
 def fit_arima(
@@ -188,12 +184,16 @@ def fit_arima(
     and order; see the module docstring for the columns. All orders of all
     series in a bucket are fitted in one batch.
     """
+    fits = [_fit_orders(series, part, list(keys), time, value, with_std_err, n_partitions) for part in model_orders(orders)]
+    return reduce(DataFrame.unionByName, fits or [_fit_orders(series, [], list(keys), time, value, with_std_err, n_partitions)])
+
+
+def _fit_orders(series: DataFrame, orders: list[dict], keys: list[str], time: str, value: str, with_std_err: bool, n_partitions: int | None) -> DataFrame:
     ship_package()
-    keys = list(keys)
     n_partitions = n_partitions or default_partitions(series)
     cands = [
         (str(o["model"]), int(o["p"]), int(o["d"]), int(o["q"]), bool(o.get("with_mean")) and int(o["d"]) == 0)
-        for o in model_orders(orders)
+        for o in orders
     ]
     rows = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
     schema = T.StructType(_key_fields(series, keys) + _MODEL_FIELDS)
@@ -305,6 +305,7 @@ def arima_predict(
     horizon: str | None = None,
     in_sample: bool = True,
     n_partitions: int | None = None,
+    filter_variance: bool = False,
 ) -> DataFrame:
     """Predictions of fitted models: one-step in sample (step 0), forecasts after it.
 
@@ -313,7 +314,7 @@ def arima_predict(
     After ``last_year`` come forecasts for steps 1..h, where h is the model
     row's ``horizon`` column when given, else ``end - last_year``; their
     standard error is sqrt(sigma2 * sum psi_j^2) over the integrated model's
-    psi weights. Only series values up to ``last_year`` are used. lower/upper
+    psi weights, or with ``filter_variance`` the filter's own. Only series values up to ``last_year`` are used. lower/upper
     are the 95% band. Models whose status isn't 'ok' give nothing.
 
     Each model row is joined to its series' rows by key, and the joined rows
@@ -362,7 +363,7 @@ def arima_predict(
             jobs.append((key[:-1], rd["model"], years, x, model, h))
         out = []
         for part in _chunks(jobs):
-            preds = ac.predict_many([j[3] for j in part], [j[4] for j in part], [j[5] for j in part])
+            preds = ac.predict_many([j[3] for j in part], [j[4] for j in part], [j[5] for j in part], filter_variance)
             for (key, model, years, x, _, h), (p_x, v_x, fc, fv) in zip(part, preds):
                 kv = dict(zip(keys, key))
                 if in_sample:

@@ -17,9 +17,12 @@ Constraints. Stationarity and invertibility are enforced by optimising
 unconstrained values mapped through tanh to partial autocorrelations, then to
 polynomial coefficients (Jones 1980; Monahan 1984).
 
-Batches of mixed orders are handled by padding: every row carries room for
-``MAX_P`` AR and ``MAX_Q`` MA terms plus a mean, and a mask fixes unused
-slots at zero.
+Batches of mixed orders are handled by padding: every row carries room for the
+most AR and MA terms of its batch plus a mean, and a mask fixes unused slots at
+zero. ``slots`` is the number of AR slots.
+
+The likelihood of a model with both AR and MA terms can have several maxima, so
+such fits begin at several points and the best result counts.
 """
 
 from __future__ import annotations
@@ -28,8 +31,11 @@ import math
 
 import numpy as np
 
-MAX_P = 5
-MAX_Q = 5
+# A prediction's weights count as settled once their changes stay below this.
+SETTLED = 1e-13
+# A fit with MA terms begins at chosen points and at the best TRIED of SPREAD others.
+# All are followed for a few steps, and the best FINISHED of them to the end.
+SPREAD, TRIED, FINISHED = 40, 3, 3
 Z95 = 1.959963984540054
 
 
@@ -47,11 +53,11 @@ def pacf_to_coefs(r: np.ndarray) -> np.ndarray:
     return a
 
 
-def unpack(params: np.ndarray, mask: np.ndarray):
+def unpack(params: np.ndarray, mask: np.ndarray, slots: int):
     """Raw parameters (B, 1 + P + Q) to (mu, phi, theta) on the optimiser's scale."""
     mu = params[:, 0] * mask[:, 0]
-    ar = np.tanh(params[:, 1 : 1 + MAX_P]) * mask[:, 1 : 1 + MAX_P]
-    ma = np.tanh(params[:, 1 + MAX_P :]) * mask[:, 1 + MAX_P :]
+    ar = np.tanh(params[:, 1 : 1 + slots]) * mask[:, 1 : 1 + slots]
+    ma = np.tanh(params[:, 1 + slots :]) * mask[:, 1 + slots :]
     return mu, pacf_to_coefs(ar), -pacf_to_coefs(ma)
 
 
@@ -74,6 +80,16 @@ def coefs_to_pacf(a: np.ndarray) -> np.ndarray:
 
 # ------------------------------------------------------------------ covariances
 
+def _solved(a: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Solutions of a batch of linear systems; NaN where a matrix is singular."""
+    try:
+        return np.linalg.solve(a, c[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        if len(a) == 1:
+            return np.full(c.shape, np.nan)
+        return np.concatenate([_solved(a[i : i + 1], c[i : i + 1]) for i in range(len(a))])
+
+
 def arma_acov(phi: np.ndarray, theta: np.ndarray, lags: int) -> np.ndarray:
     """Autocovariances at lags 0..lags of unit-variance ARMA processes, batched.
 
@@ -102,7 +118,7 @@ def arma_acov(phi: np.ndarray, theta: np.ndarray, lags: int) -> np.ndarray:
         for k in range(p + 1):
             for i in range(1, p + 1):
                 a[:, k, abs(k - i)] -= phi[:, i - 1]
-        gamma[:, : p + 1] = np.linalg.solve(a, c[:, : p + 1][..., None])[..., 0]
+        gamma[:, : p + 1] = _solved(a, c[:, : p + 1])
         for k in range(p + 1, lags + 1):
             g = np.einsum("bi,bi->b", phi, gamma[:, k - p : k][:, ::-1])
             if k <= q:
@@ -115,6 +131,21 @@ def arma_acov(phi: np.ndarray, theta: np.ndarray, lags: int) -> np.ndarray:
 
 # ------------------------------------------------------------------- likelihood
 
+def forecast_variance(gamma: np.ndarray, n: int, h: int, d: int) -> np.ndarray:
+    """Relative variance of the errors of steps 1..h after ``n`` values, for one series.
+
+    The errors are those of the best predictions from the finite past; with
+    ``d`` > 0 they add up over the steps, as differences do.
+    """
+    order = np.arange(n + h)
+    covariance = gamma[np.abs(order[:, None] - order)]
+    # Each value is a sum of innovations; those after the n-th are not yet known.
+    new = np.linalg.cholesky(covariance)[n:, n:]
+    for _ in range(d):
+        new = np.cumsum(new, axis=0)
+    return (new * new).sum(axis=1)
+
+
 def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int = 0):
     """Levinson-Durbin pass over centred series.
 
@@ -135,6 +166,7 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
     var[:, 0] = v
     last = n + horizon
     steps = int(last.max()) if len(n) else 0
+    quiet = 0
     for t in range(1, steps):
         prev = phi[:, : t - 1]
         num = gamma[:, t] - np.einsum("bi,bi->b", prev, gamma[:, t - 1 : 0 : -1]) if t > 1 else gamma[:, 1].copy()
@@ -149,6 +181,18 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
         future = (t >= n) & (t < last)
         if future.any():
             zf[future, t] = p_t[future]
+        # Once the weights no longer change, one filter serves the rest of a long series.
+        quiet = quiet + 1 if t > 50 and not np.any(np.abs(kappa) > SETTLED) else 0
+        if quiet == 20 and t < n.min() - 1:
+            lags = max(1, int(np.max(np.nonzero(np.any(np.abs(phi[:, :t]) > SETTLED, axis=0))[0], initial=0)) + 1)
+            past = np.lib.stride_tricks.sliding_window_view(zf[:, t + 1 - lags : steps - 1], lags, axis=1)
+            pred[:, t + 1 : steps] = np.einsum("btl,bl->bt", past, phi[:, :lags][:, ::-1])
+            var[:, t + 1 : steps] = v[:, None]
+            for h in range(int(n.min()), steps):
+                ahead = (h >= n) & (h < last)
+                pred[:, h] = np.einsum("bi,bi->b", phi[:, :lags], zf[:, h - lags : h][:, ::-1])
+                zf[ahead, h] = pred[ahead, h]
+            break
     return pred, var
 
 
@@ -170,9 +214,9 @@ def concentrated_loglik(gamma: np.ndarray, z: np.ndarray, n: np.ndarray):
     return ll, sigma2
 
 
-def objective(params: np.ndarray, mask: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+def objective(params: np.ndarray, mask: np.ndarray, z: np.ndarray, n: np.ndarray, slots: int) -> np.ndarray:
     """Negative log-likelihood per observation, on the standardised scale."""
-    mu, phi, theta = unpack(params, mask)
+    mu, phi, theta = unpack(params, mask, slots)
     gamma = arma_acov(phi, theta, z.shape[1])
     live = np.arange(z.shape[1])[None, :] < n[:, None]
     zc = np.where(live, z - mu[:, None], 0.0)
@@ -182,7 +226,7 @@ def objective(params: np.ndarray, mask: np.ndarray, z: np.ndarray, n: np.ndarray
 
 # -------------------------------------------------------------------- optimiser
 
-def _gradient(params, mask, z, n, f0, h=1e-5):
+def _gradient(params, mask, z, n, f0, slots, central=True, h=1e-5):
     g = np.zeros_like(params)
     for j in range(params.shape[1]):
         rows = mask[:, j] > 0
@@ -192,8 +236,8 @@ def _gradient(params, mask, z, n, f0, h=1e-5):
         pm = params[rows].copy()
         pp[:, j] += h
         pm[:, j] -= h
-        fp = objective(pp, mask[rows], z[rows], n[rows])
-        fm = objective(pm, mask[rows], z[rows], n[rows])
+        fp = objective(pp, mask[rows], z[rows], n[rows], slots)
+        fm = objective(pm, mask[rows], z[rows], n[rows], slots) if central else np.full(len(pm), np.inf)
         gj = (fp - fm) / (2 * h)
         # One-sided where the other side left the admissible region.
         gj = np.where(np.isfinite(fm), gj, (fp - f0[rows]) / h)
@@ -202,16 +246,21 @@ def _gradient(params, mask, z, n, f0, h=1e-5):
     return g
 
 
-def minimise(params, mask, z, n, max_iter=200, ftol=1e-10, gtol=1e-6, max_step=1.5):
-    """Batched BFGS with backtracking line search. Returns (params, f, converged)."""
+def minimise(params, mask, z, n, slots, max_iter=200, central=True, ftol=1e-10, gtol=1e-6, max_step=1.5):
+    """Batched BFGS with backtracking line search. Returns (params, f, converged).
+
+    After a failed line search the search goes on along the gradient; if that
+    fails too and the gradient isn't near zero, the row has not converged.
+    """
     x = params.copy()
     b, k = x.shape
-    f = objective(x, mask, z, n)
-    g = _gradient(x, mask, z, n, f)
+    f = objective(x, mask, z, n, slots)
+    g = _gradient(x, mask, z, n, f, slots, central)
     eye = np.eye(k)[None, :, :] * mask[:, None, :] * mask[:, :, None]
     h = eye.copy()
     done = ~np.isfinite(f)
     converged = np.zeros(b, bool)
+    fresh = np.ones(b, bool)  # no curvature gathered since the last reset
     small = np.max(np.abs(g), axis=1) < gtol
     converged |= small & ~done
     done |= small
@@ -238,7 +287,7 @@ def minimise(params, mask, z, n, max_iter=200, ftol=1e-10, gtol=1e-6, max_step=1
             if len(idx) == 0:
                 break
             trial = xa[idx] + alpha[idx, None] * d[idx]
-            ft = objective(trial, mask[act][idx], z[act][idx], n[act][idx])
+            ft = objective(trial, mask[act][idx], z[act][idx], n[act][idx], slots)
             ok = np.isfinite(ft) & (ft <= fa[idx] + 1e-4 * alpha[idx] * slope[idx])
             fnew[idx[ok]] = ft[ok]
             pending[idx[ok]] = False
@@ -247,7 +296,7 @@ def minimise(params, mask, z, n, max_iter=200, ftol=1e-10, gtol=1e-6, max_step=1
         xnew = xa + alpha[:, None] * d
         xnew[failed] = xa[failed]
         fnew[failed] = fa[failed]
-        gnew = _gradient(xnew, mask[act], z[act], n[act], fnew)
+        gnew = _gradient(xnew, mask[act], z[act], n[act], fnew, slots, central)
         s = xnew - xa
         y = gnew - ga
         sy = np.einsum("bi,bi->b", s, y)
@@ -262,8 +311,12 @@ def minimise(params, mask, z, n, max_iter=200, ftol=1e-10, gtol=1e-6, max_step=1
             ha[upd] = hu * mask[act][upd][:, None, :] * mask[act][upd][:, :, None]
         change = np.abs(fa - fnew)
         gmax = np.max(np.abs(gnew), axis=1)
-        stop = (gmax < gtol) | ((change < ftol * np.maximum(1.0, np.abs(fnew))) & (gmax < 1e-3)) | failed
-        conv = (gmax < gtol) | (change < ftol * np.maximum(1.0, np.abs(fnew)))
+        still = ~failed & (change < ftol * np.maximum(1.0, np.abs(fnew))) & (gmax < 1e-3)
+        stuck = failed & fresh[act]
+        ha[failed] = eye[act][failed]
+        fresh[act] = failed
+        stop = (gmax < gtol) | still | stuck
+        conv = (gmax < gtol) | still | (stuck & (gmax < 1e-3))
         x[act], f[act], g[act], h[act] = xnew, fnew, gnew, ha
         converged[act[stop & conv]] = True
         done[act[stop]] = True
@@ -304,6 +357,33 @@ def _start(zs: np.ndarray, p: int) -> np.ndarray:
     return out
 
 
+def _starts(zs: np.ndarray, p: int, q: int) -> list[np.ndarray]:
+    """Partial autocorrelations, AR then MA, at which a fit may begin.
+
+    With MA terms, also points with MA terms of both signs, with an AR root close
+    to one, and more spread over all admissible models.
+    """
+    ar = np.concatenate([_start(zs, p), np.zeros(q)])
+    if q == 0:
+        return [ar]
+    ma = np.eye(1, p + q, p)[0]
+    starts = [ar, ar + 0.6 * ma, ar - 0.6 * ma]
+    if p:
+        unit = 0.97 * np.eye(1, p + q)[0]
+        starts += [unit + 0.5 * ma, unit - 0.5 * ma, -0.7 * unit - 0.7 * ma, 0.5 * unit + 0.9 * ma]
+        if p > 1:
+            second = np.eye(1, p + q, 1)[0]
+            starts += [0.9 * unit - 0.8 * second, unit + 0.6 * second - 0.8 * ma]
+            # Two roots close to one, of which the MA term takes back a part.
+            double = 1.025 * unit - 0.985 * second + 0.95 * ma
+            starts += [double, double + (0.3 * np.eye(1, p + q, 2)[0] if p > 2 else -0.3 * ma)]
+            if q > 1:
+                # Pairs of complex roots that almost cancel out.
+                last = np.eye(1, p + q, p + 1)[0]
+                starts += [a * (unit + ma) - 0.95 * second - 0.9 * last for a in (-0.8, 0.0, 0.8)]
+    return [*starts, *np.random.default_rng(1).uniform(-0.97, 0.97, (SPREAD, p + q))]
+
+
 class Fit:
     """Result of one ARMA fit on a differenced series, in original units."""
 
@@ -314,6 +394,14 @@ class Fit:
         self.mean, self.ar, self.ma, self.sigma2, self.loglik, self.aic = mean, ar, ma, sigma2, loglik, aic
 
 
+def _best(points: np.ndarray, owner: np.ndarray, reached: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``count`` points of each owner with the lowest objective, in order."""
+    order = np.lexsort((reached, owner))
+    place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+    order = order[place < count]
+    return points[order], owner[order], reached[order]
+
+
 def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]], max_iter: int = 200) -> list[Fit]:
     """Fit ARIMA(p, d, q) (with or without mean) to each series, all in one batch.
 
@@ -341,19 +429,44 @@ def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]],
         return out  # type: ignore[return-value]
     width = max(len(r[1]) for r in rows)
     b = len(rows)
+    slots = max(r[2] for r in rows)
     z = np.zeros((b, width))
     n = np.zeros(b, dtype=np.int64)
-    mask = np.zeros((b, 1 + MAX_P + MAX_Q))
-    params = np.zeros((b, 1 + MAX_P + MAX_Q))
+    mask = np.zeros((b, 1 + slots + max(r[3] for r in rows)))
+    begin, owner, others = [], [], []
     for j, (_, zs, p, q, wm, _, _) in enumerate(rows):
         z[j, : len(zs)] = zs
         n[j] = len(zs)
         mask[j, 0] = float(wm)
         mask[j, 1 : 1 + p] = 1.0
-        mask[j, 1 + MAX_P : 1 + MAX_P + q] = 1.0
-        params[j, 1 : 1 + p] = np.arctanh(_start(zs, p))
-    x, f, conv = minimise(params, mask, z, n, max_iter=max_iter)
-    mu, phi, theta = unpack(x, mask)
+        mask[j, 1 + slots : 1 + slots + q] = 1.0
+        starts = _starts(zs, p, q)
+        others += [k >= len(starts) - SPREAD and q > 0 for k in range(len(starts))]
+        for start in starts:
+            point = np.zeros(mask.shape[1])
+            point[1 : 1 + p], point[1 + slots : 1 + slots + q] = np.arctanh(start[:p]), np.arctanh(start[p:])
+            begin.append(point)
+            owner.append(j)
+    begin, owner, others = np.array(begin), np.array(owner), np.array(others)
+    reached = np.zeros(len(owner))
+    if len(owner) > b:
+        who = owner[others]
+        more = _best(begin[others], who, objective(begin[others], mask[who], z[who], n[who], slots), TRIED)
+        begin, owner = np.concatenate([begin[~others], more[0]]), np.concatenate([owner[~others], more[1]])
+        reached = np.zeros(len(owner))
+        many = np.bincount(owner, minlength=b)[owner] > 1
+        who = owner[many]
+        begin[many], reached[many], _ = minimise(begin[many], mask[who], z[who], n[who], slots, max_iter=15, central=False)
+        begin, owner, reached = _best(begin, owner, reached, FINISHED)
+        # Those that came to the same height are most likely on the same hill.
+        same = np.append(False, (owner[1:] == owner[:-1]) & (np.abs(reached[1:] - reached[:-1]) < 1e-6))
+        begin, owner = begin[~same], owner[~same]
+    who = owner
+    xs, fs, convs = minimise(begin, mask[who], z[who], n[who], slots, max_iter=max_iter)
+    final = np.lexsort((fs, who))
+    final = final[np.searchsorted(who[final], np.arange(b))]
+    x, conv = xs[final], convs[final]
+    mu, phi, theta = unpack(x, mask, slots)
     gamma = arma_acov(phi, theta, width)
     live = np.arange(width)[None, :] < n[:, None]
     ll, sig = concentrated_loglik(gamma, np.where(live, z - mu[:, None], 0.0), n)
@@ -392,9 +505,9 @@ def kpss_eta(y: np.ndarray) -> float | None:
     m = len(y)
     if m < 2:
         return None
-    e = y - y.mean()
-    if np.all(e == 0):
+    if np.all(y == y[0]):
         return None
+    e = y - y.mean()
     s = np.cumsum(e)
     lags = int(math.floor(4.0 * (m / 100.0) ** 0.25))
     s2 = float(np.dot(e, e))
@@ -507,9 +620,12 @@ def psi_weights(ar: list[float], ma: list[float], d: int, h: int) -> np.ndarray:
     return psi
 
 
-def predict_many(series, models, horizons):
+def predict_many(series, models, horizons, filter_variance=False):
     """In-sample one-step predictions and forecasts for many fitted series at once.
 
+    The variance of forecasts comes from the psi weights, as if the past were
+    endless, or with ``filter_variance`` from the values that there are.
+
     series[i]: undifferenced values; models[i]: (p, d, q, mean, ar, ma, sigma2);
     horizons[i]: steps to forecast past the end. Returns per series
     (pred, var, fc, fc_var): pred and var over the n values (NaN for the first
@@ -556,6 +672,9 @@ def predict_many(series, models, horizons):
             f = last + np.cumsum(f)
         psi = psi_weights(list(ar), list(ma), d, h)
         fv = sigma2 * np.cumsum(psi * psi)
+        if filter_variance and h:
+            # What lies more than a thousand values back no longer matters.
+            fv = sigma2 * forecast_variance(gamma[i], min(ni, 1000), h, d)
         out.append((p_x, v_x, np.asarray(f, float), fv))
     return out
 

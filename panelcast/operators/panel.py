@@ -20,41 +20,11 @@ def series_window(keys: Keys, time: str):
     return Window.partitionBy(*keys).orderBy(time)
 
 
-def select_measures(df: DataFrame, cols: Iterable[str], keys: Keys, time: str) -> DataFrame:
-    """Keys, time and the listed columns."""
-    return df.select(*keys, time, *cols)
-
-
 def filter_entity(df: DataFrame, key: str, value) -> DataFrame:
     """Rows of one entity, exact match."""
     return df.where(F.col(key) == F.lit(value))
 
 
-def cross_section(df: DataFrame, time: str, period: int) -> DataFrame:
-    """Rows of one period."""
-    return df.where(F.col(time) == F.lit(period))
-
-
-def filter_at_least(df: DataFrame, col: str, bound: float) -> DataFrame:
-    """Rows with ``col >= bound``; NULL fails."""
-    return df.where(F.col(col) >= F.lit(bound))
-
-
-def time_slice(df: DataFrame, time: str, start: int | None, end: int | None) -> DataFrame:
-    """Rows with start <= time <= end, both ends included; None leaves a side open."""
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(time) >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col(time) <= F.lit(end))
-    return df.where(cond)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows missing any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
 def value_at(df: DataFrame, cols: Sequence[str], keys: Keys, time: str, period: int) -> DataFrame:
     """Per entity with any row, the values of ``cols`` at ``period``; NULL if absent.
 
@@ -64,17 +34,6 @@ def value_at(df: DataFrame, cols: Sequence[str], keys: Keys, time: str, period:
     return df.groupBy(*keys).agg(*[F.max(F.when(hit, F.col(c))).alias(c) for c in cols])
 
 
-def position_slice(
-    df: DataFrame, keys: Keys, time: str, start: int, stop: int | None = None
-) -> DataFrame:
-    """Rows at zero-based positions start <= i < stop within each series."""
-    pos = F.row_number().over(series_window(keys, time)) - 1
-    cond = pos >= start
-    if stop is not None:
-        cond = cond & (pos < stop)
-    return df.withColumn("_pos", pos).where(cond).drop("_pos")
-
-
 def head_rows(df: DataFrame, keys: Keys, time: str, n: int = 5, name: str = "position") -> DataFrame:
     """The first ``n`` rows of each series, numbered from 1 in time order."""
     pos = F.row_number().over(series_window(keys, time))
@@ -87,11 +46,6 @@ def tail_rows(df: DataFrame, keys: Keys, time: str, n: int = 5, name: str = "pos
     return df.withColumn(name, pos).where(F.col(name) <= n)
 
 
-def previous_value(c: str, keys: Keys, time: str) -> Column:
-    """Value of ``c`` in the series' previous row (the next smaller period present)."""
-    return F.lag(F.col(c)).over(series_window(keys, time))
-
-
 def tag_episodes(df: DataFrame, episodes: DataFrame, time: str, name: str = "episode") -> DataFrame:
     """One row per row and episode with lo <= time <= hi; rows in no episode keep one row with NULL.
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import bounded_broadcast, path_exists, source_table_dir, table_dir, write_table
-from panelcast.sources.bucketed import BUCKET, bucket_of, overwrite_buckets, read_bucketed
+from panelcast.session import bounded_broadcast, table_dir, write_table
 from panelcast.sources import delivery as dv
 from panelcast.sources.panel import MEASURES, current_panel, read_table
 
@@ -69,32 +68,15 @@ def merge_rows(panel: DataFrame, delivered: DataFrame, countries: DataFrame) ->
     return kept.select(*PANEL_COLUMNS).unionByName(incoming.select(*PANEL_COLUMNS))
 
 
-def upsert_into(spark: SparkSession, table: str, delivered: DataFrame, countries: DataFrame) -> DataFrame:
-    """Merge delivered rows into the panel table at ``table`` in place.
-
-    The table is partitioned by a hash bucket of region_id; only the buckets
-    that the delivery touches are rewritten (dynamic partition overwrite).
-    The merged buckets are first staged in the shared folder, because a job
-    may not overwrite files it is reading. Merging the same delivery again
-    leaves the table unchanged.
-    """
-    current = spark.read.parquet(table)
-    touched = delivered.select(bucket_of("region_id").alias(BUCKET)).distinct()
-    affected = current.join(touched, BUCKET, "left_semi").drop(BUCKET)
-    overwrite_buckets(spark, table, merge_rows(affected, delivered, countries).withColumn(BUCKET, bucket_of("region_id")))
-    return read_bucketed(spark, table)
-
-
 def upsert_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the valid delivery rows into the curated panel table, in place.
+    """Merge the valid delivery rows into the curated panel, and quarantine the bad lines.
 
-    The curated panel is written on the first run; every run then merges the
-    delivery, which is idempotent, so reruns change nothing.
+    The delivery is parsed once. Both results are written whole by each run, from
+    the tables as they are then, so a rerun follows a changed source and merges
+    nothing twice. The quarantine lies beside the merged panel.
     """
-    table = out or source_table_dir(spark, "upsert_delivery", data_dir)
-    if not path_exists(spark, f"{table}/_SUCCESS"):
-        curated_for_merge(spark, data_dir).withColumn(BUCKET, bucket_of("region_id")).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(table)
-    delivered = dv.parse_rows(_lines(spark, data_dir))
-    return upsert_into(spark, table, delivered, read_table(spark, data_dir, "countries"))
+    base = out or table_dir(spark, "upsert_delivery")
+    classified = write_table(dv.classify(_lines(spark, data_dir)), f"{base}/_classified")
+    write_table(classified.where(F.col("kind") == "quarantined").select("file", "line_no", "line", "reason"), f"{base}/quarantine")
+    delivered = classified.where(F.col("kind") == "row").select(*dv.ROW_COLUMNS)
+    return write_table(merge_rows(curated_for_merge(spark, data_dir), delivered, read_table(spark, data_dir, "countries")), f"{base}/panel")

@@ -7,6 +7,9 @@ local test session, say) is a folder under the SQL warehouse set instead.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_panelcast"
     try:
         spark.sparkContext.setCheckpointDir(base)
@@ -30,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def table_dir(spark: SparkSession, name: str) -> str:
-    """Folder of one output table of the library."""
-    return f"{shared_dir(spark)}/tables/{name}"
+    """A new folder for an output table: results of earlier runs stay as they are."""
+    return f"{shared_dir(spark)}/tables/{name}/{uuid.uuid4().hex}"
 
 
 def source_table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -40,10 +45,8 @@ def source_table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     Jobs that update their table in place or resume from it keep one per
     source, so tables built from different sources never mix.
     """
-    import hashlib
-
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{table_dir(spark, name)}/{source}"
+    return f"{shared_dir(spark)}/tables/{name}/{source}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -105,6 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run (staging output only)."""
     jvm = spark.sparkContext._jvm

@@ -28,8 +28,8 @@ MISSING_TOKENS = ["", "NA", "NaN", "n/a", "NULL", "#N/A", "nan"]
 
 TEXT_COLUMNS = ["country", "countrycode", "region"]
 
-# A comma splits fields only when an even number of quotes follows it.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Takes the place of commas that separate fields; it can't occur in a text file.
+_MARK = "\u0000"
 _INTEGER = r"^[+-]?[0-9]+$"
 _WHOLE = r"^[0-9]+(\.0+)?$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -39,7 +39,9 @@ ROW_COLUMNS = ["file", "line_no", "region_id", "country", "countrycode", "region
 
 def split_fields(line: Column) -> Column:
     """CSV fields of a line, unquoted: surrounding quotes removed, doubled quotes halved."""
-    raw = F.split(line, _SPLIT, -1)
+    # Parts between quote signs are by turns outside and inside of quotes.
+    parts = F.transform(F.split(line, '"', -1), lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(_MARK))).otherwise(x))
+    raw = F.split(F.array_join(parts, '"'), _MARK, -1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import nan_to_null
-from panelcast.session import bounded_broadcast
+from panelcast.session import bounded_broadcast, is_folder
 
 # The twelve measures of the indicator file, in the order reports list them.
 MEASURES = ("pop", "emp", "hc", "labsh", "rgdpna", "rgdpe", "rgdpo", "ccon", "cda", "pl_c", "pl_m", "pl_x")
@@ -66,13 +66,6 @@ def current_panel(
     return picked.select(*out)
 
 
-def load_current_panel(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES
-) -> DataFrame:
-    """The current panel of ``<data_dir>/econ_panel.parquet`` with the given columns."""
-    return current_panel(read_table(spark, data_dir, "econ_panel"), columns)
-
-
 def with_canonical_country(panel: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``country`` from the country list, matched by ``countrycode``.
 
@@ -131,4 +124,6 @@ def read_stream(
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` read as a stream."""
     schema = read_table(spark, data_dir, name).schema
+    if is_folder(spark, table_path(data_dir, name)):
+        return read_stream(spark, table_path(data_dir, name), schema, "*.parquet", max_files_per_trigger)
     return read_stream(spark, data_dir.rstrip("/"), schema, f"{name}.parquet", max_files_per_trigger)

@@ -107,7 +107,7 @@ def test_select_model_worked_case(spark):
 
 def test_fit_statuses_and_recovery_on_panel(spark):
     models = fj.fixed_models(spark, data_dir("sf0.001")).collect()
-    assert {m.status for m in models} <= {"ok", "irregular", "too_short", "not_converged", "too_long"}
+    assert {m.status for m in models} <= {"ok", "irregular", "too_short", "not_converged"}
     for m in models:
         if m.status == "ok":
             k = m.p + m.q + (1 if m.model in ("ar2", "ar3", "arma31") else 0) + 1
@@ -139,3 +139,75 @@ def test_fitting_in_small_chunks_gives_the_same_models(spark, monkeypatch):
     for k, (status, aic) in whole.items():
         assert chunked[k][0] == status
         assert (aic is None and chunked[k][1] is None) or chunked[k][1] == pytest.approx(aic, rel=1e-9)
+
+
+def test_fits_reach_the_best_of_many_restarts(spark, monkeypatch):
+    series = fj.gdp_series(spark, data_dir("sf0.001")).toPandas().sort_values(["region_id", "year"])
+    values = [g["rgdpe"].to_numpy() for _, g in series.groupby("region_id")][:12]
+    found = ac.fit_many(values, [(3, 0, 1, True)] * len(values))
+    random = np.random.default_rng(5)
+    monkeypatch.setattr(ac, "SPREAD", 0)
+    monkeypatch.setattr(ac, "_starts", lambda zs, p, q: list(random.uniform(-0.95, 0.95, (25, p + q))))
+    for own, other in zip(found, ac.fit_many(values, [(3, 0, 1, True)] * len(values))):
+        if other.status == "ok":
+            assert own.status == "ok" and own.loglik > other.loglik - 0.01
+
+
+def test_long_series_and_high_order():
+    random = np.random.default_rng(3)
+    shocks = random.standard_normal(6000)
+    x = np.zeros(6000)
+    for t in range(1, 6000):
+        x[t] = 0.7 * x[t - 1] + shocks[t]
+    short, long = ac.fit_many([x[:400], x], [(6, 0, 0, True), (1, 0, 0, True)])
+    assert short.status == "ok" and len(short.ar) == 6
+    assert abs(long.ar[0] - 0.7) < 0.03 and abs(long.sigma2 - 1) < 0.05
+    # The settled filter gives the likelihood of the plain AR(1) formula.
+    z = x - long.mean
+    e = z[1:] - long.ar[0] * z[:-1]
+    v0 = 1 / (1 - long.ar[0] ** 2)
+    exact = -0.5 * (6000 * np.log(2 * np.pi * long.sigma2) + np.log(v0) + (z[0] ** 2 / v0 + e @ e) / long.sigma2)
+    assert abs(exact - long.loglik) < 1e-6
+
+
+def test_forecast_variance_from_a_short_past():
+    # An MA(1) that has one value: the next value's error keeps some of the first shock.
+    theta = 0.5
+    gamma = np.array([1 + theta**2, theta, 0.0, 0.0])
+    known = (1 + theta**2) - theta**2 / (1 + theta**2)
+    assert np.allclose(ac.forecast_variance(gamma, 1, 2, 0), [known, 1 + theta**2])
+
+
+def test_constant_series_is_not_differenced():
+    for value in (0.1, 1 / 3, 1e9 + 0.7):
+        x = np.full(61, value)
+        assert ac.kpss_eta(x) is None and ac.differencing_order(x) == 0
+
+
+def test_forecast_of_all_series_resumes_and_follows_the_source(spark, tmp_path, monkeypatch):
+    source = tmp_path / "data"
+    panel = spark.read.parquet(f"{data_dir('sf0.001')}/econ_panel.parquet")
+    few = panel.where(F.col("region_id").isin([r[0] for r in panel.select("region_id").distinct().orderBy("region_id").limit(4).collect()]))
+    few.write.parquet(f"{source}/econ_panel.parquet")
+    fitted = []
+    search = fj.ar.auto_arima
+    monkeypatch.setattr(fj.ar, "auto_arima", lambda *a, **b: fitted.append(1) or search(*a, **b))
+    predict = fj.ar.arima_predict
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped between the models and the forecasts")
+
+    monkeypatch.setattr(fj.ar, "arima_predict", stop)
+    with pytest.raises(RuntimeError):
+        fj.forecast_all_series(spark, str(source), str(tmp_path / "out"), n_parts=2)
+    assert len(fitted) == 1
+    monkeypatch.setattr(fj.ar, "arima_predict", predict)
+    first = fj.forecast_all_series(spark, str(source), str(tmp_path / "out"), n_parts=2)
+    assert len(fitted) == 2 and first.select("region_id").distinct().count() == 4
+    before = {(r.region_id, r.year): r.prediction for r in first.collect()}
+    few.withColumn("rgdpe", F.col("rgdpe") * 2).write.parquet(f"{tmp_path}/more/econ_panel.parquet")
+    second = fj.forecast_all_series(spark, f"{tmp_path}/more", str(tmp_path / "out"), n_parts=2)
+    after = {(r.region_id, r.year): r.prediction for r in second.collect()}
+    assert set(after) == set(before)
+    assert all(v is None or abs(after[k] / v - 2) < 0.05 for k, v in before.items())
+    assert first.count() == len(before)  # the earlier result is still there

@@ -144,3 +144,26 @@ def test_upsert_matches_plain_merge_and_is_idempotent(spark, tmp_path):
     second = {(r.region_id, r.year): tuple(r)[1:] for r in again.collect()}
     assert second == first
     assert again.groupBy("region_id", "year").count().where(F.col("count") > 1).count() == 0
+
+
+def test_line_with_very_many_quoted_fields_is_quarantined(spark):
+    # Made up: a header and a line with far more fields than it.
+    lines = [("f", 1, "region_id,year,rgdpe"), ("f", 2, ",".join(['"a,b"'] * 50_000)), ("f", 3, '7,1990,"1.5"')]
+    found = {r.line_no: r for r in dv.classify(spark.createDataFrame(lines, "file string, line_no bigint, line string")).collect()}
+    assert found[2].kind == "quarantined" and found[2].reason == "field count differs from header"
+    assert found[3].kind == "row" and found[3].rgdpe == 1.5
+
+
+def test_upsert_follows_a_changed_source_and_keeps_earlier_results(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("countries", "panel_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    panel = spark.read.parquet(f"{source}/econ_panel.parquet")
+    panel.write.parquet(f"{tmp_path}/econ_panel.parquet")
+    total = F.sum(F.when(F.col("vintage") < 12, F.col("rgdpe")))
+    first = ingest.upsert_delivery(spark, str(tmp_path))
+    before = first.agg(total).first()[0]
+    panel.withColumn("rgdpe", F.col("rgdpe") * 2).write.mode("overwrite").parquet(f"{tmp_path}/econ_panel.parquet")
+    second = ingest.upsert_delivery(spark, str(tmp_path))
+    assert math.isclose(second.agg(total).first()[0], 2 * before, rel_tol=1e-9)
+    assert math.isclose(first.agg(total).first()[0], before, rel_tol=1e-9)
