@@ -87,7 +87,7 @@ def top_neighbours(vectors: DataFrame, queries: Column, k: int = 10, scale: int
     parts = max(1, math.ceil(asked.count() / QUERIES))
     results = []
     for part in range(parts):
-        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toPandas()
+        block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part).toArrow().to_pandas()
         wanted = [(int(i), np.asarray(v, np.int64)) for i, v in zip(block["vec_id"], block["v"])]
 
         def search(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:

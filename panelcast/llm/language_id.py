@@ -106,7 +106,7 @@ def trained_trees(texts: DataFrame, sample: int = SAMPLE) -> ContextTrees:
                         found, n = np.unique(shortened(keys[keys >> 48 >= order], order), return_counts=True)
                         yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(n)], names=["lang", "key", "n"])
 
-    counts = chosen.mapInArrow(count, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
+    counts = chosen.mapInArrow(count, "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts["context"] = counts["key"] // 256
     languages = sorted(counts["lang"].unique())
     by_context = counts.groupby(["lang", "context"])["n"].agg(["sum", "size"]).reset_index()

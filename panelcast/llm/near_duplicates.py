@@ -170,7 +170,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     which a later join puts right.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_WORDS * 64))
-    words = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")).alias("bits")).toPandas()
+    words = wanted.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")).alias("bits")).toArrow().to_pandas()
     bitmap = np.zeros(ID_WORDS, np.int64)
     bitmap[words["word"].astype(np.int64)] = words["bits"]
 

@@ -142,7 +142,7 @@ def fit_quality(labelled: DataFrame, seed: int = 17) -> QualityModel:
     parts = chosen.where(f"pick >= {CALIBRATION_SHARE}").select("stats", "label").mapInArrow(equations, "total binary").collect()
     sums = sum((np.frombuffer(r.total).reshape(FEATURES + 1, -1) for r in parts), np.zeros((FEATURES + 1, FEATURES + 2)))
     fitted = blank._replace(weights=np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(FEATURES + 1), sums[:, -1]))
-    aside = chosen.where(f"pick < {CALIBRATION_SHARE}").select("stats", "label").toPandas()
+    aside = chosen.where(f"pick < {CALIBRATION_SHARE}").select("stats", "label").toArrow().to_pandas()
     if aside.empty:
         return fitted
     raw = fitted.features(np.array(aside["stats"].tolist())) @ fitted.weights

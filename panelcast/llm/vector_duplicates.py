@@ -42,7 +42,7 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
             total += x.T @ x
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(size), size)), pa.array(np.tile(np.arange(size), size)), pa.array(total.ravel())], names=["i", "j", "x"])
 
-    sums = vectors.select("v").mapInArrow(moments, "i bigint, j bigint, x double").groupBy("i", "j").agg(F.sum("x").alias("x")).toPandas()
+    sums = vectors.select("v").mapInArrow(moments, "i bigint, j bigint, x double").groupBy("i", "j").agg(F.sum("x").alias("x")).toArrow().to_pandas()
     covariance = np.zeros((size, size))
     covariance[sums["i"], sums["j"]] = sums["x"]
     return np.linalg.eigh(covariance)[1][:, ::-1]
