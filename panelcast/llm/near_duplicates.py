@@ -6,10 +6,12 @@ Bands of these registers propose pairs, the share of equal registers, corrected
 for chance collisions, discards hopeless ones, and the rest are compared on
 their full sets.
 
-Copies of one set are compared once, through their smallest document. A group of
-documents that meet in a band is first tied to one of its members, so that large
-groups of near copies become one component with a comparison per member; then
-only documents of the group that are still in different components are compared.
+Copies of one set are compared once, through their smallest document. Shingles that
+a document shares with no other candidate bound what it can have in common with any,
+so most hopeless pairs are never made. Each document is first compared with the most
+typical member of each of its bands, so that large groups of near copies become one
+component with a comparison per member; then all documents that share a band but are
+still in different components are compared.
 """
 
 from __future__ import annotations
@@ -186,7 +188,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", slot.alias("slot"), "text").mapInArrow(whole, "doc_id bigint, shingles array<bigint>")
 
 
-def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose sets are similar enough."""
     least = percent / 100 - 6 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
 
@@ -201,12 +203,9 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int
     likely = saved(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         .where(estimate("sketch_a", "sketch_b", "n_a", "n_b") >= least)
         .select("a", "b", "n_a", "n_b")
     )
-    wanted = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    sets = saved(full_sets(docs, wanted, width))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
@@ -216,6 +215,37 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int
     )
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """(doc_id, own): how many shingles of a document are in no other of ``sets``; documents without any are left out."""
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    return holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def can_be_similar(x: str, y: str, percent: int) -> str:
+    """Whether two sets may reach ``percent``, given their sizes ``n`` and the shingles ``own`` that only they have."""
+    return f"least({x}.n - {x}.own, {y}.n - {y}.own) * {100 + percent} >= ({x}.n + {y}.n) * {percent}"
+
+
+def typical_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each document with the most typical member of each of its bands: the one with the fewest shingles of its own."""
+    hubs = members.groupBy("band").agg(F.min(F.struct("own", "doc_id", "n")).alias("hub"))
+    return (
+        members.alias("x").join(hubs, "band")
+        .where("x.doc_id != hub.doc_id").where(can_be_similar("x", "hub", percent))
+        .select(F.col("x.doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def pairs_across(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a band but not a component ``c``, and may be similar; each in its first common band only."""
+    several = members.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("band")
+    before = F.expr("slice(bands, 1, place)").alias("before")
+    rest = saved(members.join(several, "band", "left_semi").join(sketches.select("doc_id", "bands"), "doc_id").select("band", "doc_id", "n", "own", "c", before))
+    alike = "x.band = y.band and x.doc_id > y.doc_id and x.c != y.c and " + can_be_similar("x", "y", percent) + " and not arrays_overlap(x.before, y.before)"
+    return rest.alias("x").join(rest.alias("y"), F.expr(alike)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -233,28 +263,15 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     unique = saved(
         known.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "sketch", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id")).select("doc_id", "digest", "s.*")
     )
-    banded = saved(unique.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
-    groups = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("members")).where("members > 1")
-    members = saved(banded.join(groups, "band").select("band", F.col("doc_id").alias("a"), "b", "n"))
-    stars = confirmed(members.where("a != b").select("a", "b").distinct(), unique, docs, width, percent)
-    first = saved(components(stars))
-
-    labelled = members.join(first.withColumnRenamed("node", "a"), "a", "left").select("band", "a", "n", F.coalesce("component", "a").alias("c"))
-    mixed_groups = labelled.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("band")
-    rest = saved(labelled.join(mixed_groups, "band", "left_semi"))
-    across = (
-        rest.alias("x")
-        .join(
-            rest.alias("y"),
-            # Sets whose sizes differ too much can't be similar.
-            F.expr(f"x.band = y.band and x.a > y.a and x.c != y.c and x.n * 100 >= y.n * {percent} and y.n * 100 >= x.n * {percent}"),
-        )
-        .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
-        .distinct()
-    )
-    links = confirmed(across, unique, docs, width, percent)
-    tied = first.select("node", "component").toDF("a", "b").unionByName(links)
-    classes = components(tied).withColumnRenamed("node", "doc_id")
+    banded = saved(unique.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("place", "band")))
+    shared = banded.groupBy("band").count().where("count > 1").select("band")
+    found = saved(banded.join(shared, "band"))
+    sets = saved(full_sets(docs, found.select("doc_id").distinct(), width))
+    members = saved(found.join(own_shingles(sets), "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
+    first = saved(components(confirmed(typical_pairs(members, percent), unique, sets, percent)))
+    placed = members.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("c", F.coalesce("component", "doc_id"))
+    links = confirmed(pairs_across(placed, unique, percent), unique, sets, percent)
+    classes = components(first.toDF("a", "b").unionByName(links)).withColumnRenamed("node", "doc_id")
     of_set = unique.join(classes, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
     return sketches.join(of_set, "digest", "left").select(
         "doc_id",
