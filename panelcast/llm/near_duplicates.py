@@ -237,12 +237,39 @@ def typical_pairs(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def pairs_across(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) that share a band but not a component ``c``, and may be similar; each in its first common band only."""
+def rarest_shingles(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, rare): the rarest shingles of each document in ``wanted`` (doc_id, n), the rarest first.
+
+    They are so many that two similar sets have one of them in common. ``rare`` is
+    null for an id that has several texts.
+    """
+    each = sets.join(wanted, "doc_id").select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    ordered = ranked.groupBy("doc_id", "n").agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("s"))
+    return ordered.select("doc_id", F.when(F.size("s") == F.col("n"), F.slice("s.shingle", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)).alias("rare"))
+
+
+def pairs_across(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a band but not a component ``c``, and may be similar; each in its first common band only.
+
+    Two sets that must have ``common`` shingles in common share one of the
+    ``n - common + 1`` rarest of either.
+    """
     several = members.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("band")
+    rest = saved(members.join(several, "band", "left_semi"))
+    rare = rarest_shingles(sets, rest.select("doc_id", "n").distinct(), percent)
     before = F.expr("slice(bands, 1, place)").alias("before")
-    rest = saved(members.join(several, "band", "left_semi").join(sketches.select("doc_id", "bands"), "doc_id").select("band", "doc_id", "n", "own", "c", before))
-    alike = "x.band = y.band and x.doc_id > y.doc_id and x.c != y.c and " + can_be_similar("x", "y", percent) + " and not arrays_overlap(x.before, y.before)"
+    rest = saved(rest.join(sketches.select("doc_id", "bands").join(rare, "doc_id", "left"), "doc_id").select("band", "doc_id", "n", "own", "c", before, "rare"))
+    common = f"(({percent} * (x.n + y.n) + {99 + percent}) div {100 + percent})"
+    first = [f"slice({side}.rare, 1, cast(greatest(0, {side}.n - {common} + 1) as int))" for side in "xy"]
+    alike = " and ".join(
+        [
+            "x.band = y.band and x.doc_id > y.doc_id and x.c != y.c",
+            can_be_similar("x", "y", percent),
+            "not arrays_overlap(x.before, y.before)",
+            f"coalesce(arrays_overlap({', '.join(first)}), true)",
+        ]
+    )
     return rest.alias("x").join(rest.alias("y"), F.expr(alike)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
 
 
@@ -270,7 +297,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     members = saved(found.join(own_shingles(sets), "doc_id", "left").withColumn("own", F.coalesce("own", F.lit(0))))
     first = saved(components(confirmed(typical_pairs(members, percent), unique, sets, percent)))
     placed = members.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("c", F.coalesce("component", "doc_id"))
-    links = confirmed(pairs_across(placed, unique, percent), unique, sets, percent)
+    links = confirmed(pairs_across(placed, unique, sets, percent), unique, sets, percent)
     classes = components(first.toDF("a", "b").unionByName(links)).withColumnRenamed("node", "doc_id")
     of_set = unique.join(classes, "doc_id", "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
     return sketches.join(of_set, "digest", "left").select(
