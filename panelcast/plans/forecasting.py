@@ -16,6 +16,7 @@ from panelcast.functions.distributions import normal_sf
 from panelcast.operators import arima as ar
 from panelcast.operators.arima_core import Z95
 from panelcast.operators.metrics import score
+from panelcast.operators.panel import filter_entity
 from panelcast.operators.splits import expanding_folds, holdout_counts
 from panelcast.session import checkpointed, path_exists, source_table_dir, table_dir, write_table
 from panelcast.sources.panel import current_panel, read_table
@@ -31,9 +32,14 @@ MODEL_COLUMNS = ["model", "p", "d", "q", "mean", "ar", "ma", "sigma2", "loglik",
 AUTO_COLUMNS = ["p", "d", "q", "with_mean", "mean", "ar", "ma", "sigma2", "loglik", "aic", "n_obs", "last_year", "status"]
 
 
-def gdp_series(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """(region_id, year, rgdpe) for panel rows with rgdpe present, optionally within [start, end]."""
-    panel = current_panel(read_table(spark, data_dir, "econ_panel"), ["rgdpe"])
+def gdp_series(
+    spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None, region: int | None = None
+) -> DataFrame:
+    """(region_id, year, rgdpe) for panel rows with rgdpe present, optionally within [start, end] and of one region."""
+    loaded = read_table(spark, data_dir, "econ_panel")
+    if region is not None:
+        loaded = filter_entity(loaded, "region_id", region)
+    panel = current_panel(loaded, ["rgdpe"])
     s = panel.where(F.col("rgdpe").isNotNull())
     if start is not None:
         s = s.where(F.col("year") >= F.lit(start))
@@ -132,8 +138,8 @@ def fixed_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- automatic order
 
-def auto_models(spark: SparkSession, data_dir: str, train_end: int = TRAIN_END) -> DataFrame:
-    return ar.auto_arima(gdp_series(spark, data_dir, FIRST_YEAR, train_end), KEYS, "year", "rgdpe")
+def auto_models(spark: SparkSession, data_dir: str, train_end: int = TRAIN_END, region: int | None = None) -> DataFrame:
+    return ar.auto_arima(gdp_series(spark, data_dir, FIRST_YEAR, train_end, region), KEYS, "year", "rgdpe")
 
 
 def auto_arima(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -152,16 +158,18 @@ def _forecasts(models: DataFrame, series: DataFrame, horizons: DataFrame) -> Dat
     return pred.where(F.col("step") >= 1)
 
 
-def auto_forecasts(spark: SparkSession, data_dir: str, models: DataFrame, train_end: int = TRAIN_END) -> DataFrame:
+def auto_forecasts(
+    spark: SparkSession, data_dir: str, models: DataFrame, train_end: int = TRAIN_END, region: int | None = None
+) -> DataFrame:
     """Forecasts of the chosen models over the holdout plus five years."""
-    full = gdp_series(spark, data_dir)
+    full = gdp_series(spark, data_dir, region=region)
     horizons = holdout_counts(full, KEYS, "year", train_end, extra=EXTRA)
-    return _forecasts(models, gdp_series(spark, data_dir, FIRST_YEAR, train_end), horizons)
+    return _forecasts(models, gdp_series(spark, data_dir, FIRST_YEAR, train_end, region), horizons)
 
 
-def arima_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write each region's forecasts from the automatically chosen model past 2010."""
-    fc = auto_forecasts(spark, data_dir, auto_models(spark, data_dir))
+def arima_forecast(spark: SparkSession, data_dir: str, out: str | None = None, region: int | None = None) -> DataFrame:
+    """Write each region's forecasts from the automatically chosen model past 2010, or those of one ``region``."""
+    fc = auto_forecasts(spark, data_dir, auto_models(spark, data_dir, region=region), region=region)
     cols = [*KEYS, "step", "year", "prediction", "std_err", "lower", "upper"]
     return write_table(fc.select(*cols), out or table_dir(spark, "arima_forecast"))
 
@@ -270,9 +278,12 @@ def choose_model(scores: DataFrame, a: str = FIXED_MODEL, b: str = "auto") -> Da
     )
 
 
-def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, the model with the lower mean cross-validated error."""
-    return choose_model(cross_validation_scores(spark, data_dir))
+def select_model(spark: SparkSession, data_dir: str, scores: DataFrame | None = None) -> DataFrame:
+    """Per region, the model with the lower mean cross-validated error.
+
+    ``scores``, a result of ``cross_validate`` on the same panel, spares fitting all folds again.
+    """
+    return choose_model(cross_validation_scores(spark, data_dir) if scores is None else scores)
 
 
 # ------------------------------------------------------------- all series, resumable

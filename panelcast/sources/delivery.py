@@ -18,8 +18,9 @@ line is quarantined with a reason naming one failed check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.sources.panel import MEASURES
 
@@ -113,6 +114,30 @@ def classify(lines: DataFrame) -> DataFrame:
     ).drop(*helpers)
 
 
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The panel from a CSV file, or a folder of files with one header, in the types of the loaded table.
+
+    Columns are bound by name; those that the file lacks are NULL, others are left out.
+    Missing tokens and cells that don't fit their column's type are NULL.
+    """
+    options = {"header": True, "escape": '"'}
+    names = spark.read.options(**options).csv(path).columns
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    # Files whose header differs are refused, not read by position.
+    rows = spark.read.schema(schema).options(**options, enforceSchema=False).csv(path)
+    column = {name.strip(): F.col(f"`{name}`") for name in names}
+
+    def cell(name: str, kind: str) -> Column:
+        value = column.get(name, F.lit(None).cast("string"))
+        return F.when(~value.isin(MISSING_TOKENS), value).try_cast(kind).alias(name)
+
+    year = F.when(cell("year", "string").rlike(_WHOLE), cell("year", "double")).cast("int").alias("year")
+    return rows.select(
+        cell("region_id", "bigint"), *(column.get(c, F.lit(None).cast("string")).alias(c) for c in TEXT_COLUMNS), year,
+        *(cell(m, "double") for m in MEASURES), cell("vintage", "int"), cell("loaded_at", "timestamp"),
+    )
+
+
 def parse_rows(lines: DataFrame) -> DataFrame:
     """The typed panel rows of valid data lines."""
     return classify(lines).where(F.col("kind") == "row").select(*ROW_COLUMNS)

@@ -211,3 +211,17 @@ def test_forecast_of_all_series_resumes_and_follows_the_source(spark, tmp_path,
     assert set(after) == set(before)
     assert all(v is None or abs(after[k] / v - 2) < 0.05 for k, v in before.items())
     assert first.count() == len(before)  # the earlier result is still there
+
+
+def test_forecast_of_one_region(spark):
+    region = fj.gdp_series(spark, data_dir("sf0.001")).agg(F.min("region_id")).first()[0]
+    one = fj.gdp_series(spark, data_dir("sf0.001"), region=region)
+    assert f"EqualTo(region_id,{region})" in one._jdf.queryExecution().toString()
+    forecasts = fj.arima_forecast(spark, data_dir("sf0.001"), region=region)
+    assert {r.region_id for r in forecasts.collect()} == {region}
+
+
+def test_select_model_from_given_scores(spark):
+    rows = [(1, 1, "arma31", 1.0), (1, 1, "auto", 2.0), (2, 1, "arma31", 2.0), (2, 1, "auto", 2.0)]
+    scores = spark.createDataFrame(rows, "region_id bigint, fold int, model string, mse double")
+    assert {r.region_id: r.winner for r in fj.select_model(spark, "unused", scores).collect()} == {1: "arma31", 2: "auto"}

@@ -167,3 +167,13 @@ def test_upsert_follows_a_changed_source_and_keeps_earlier_results(spark, tmp_pa
     second = ingest.upsert_delivery(spark, str(tmp_path))
     assert math.isclose(second.agg(total).first()[0], 2 * before, rel_tol=1e-9)
     assert math.isclose(first.agg(total).first()[0], before, rel_tol=1e-9)
+
+
+def test_csv_file_gives_the_rows_of_its_table(spark, tmp_path):
+    panel = spark.read.parquet(f"{data_dir('odd')}/econ_panel.parquet")
+    columns = ["region_id", "country", "countrycode", "region", "year", *MEASURES]
+    panel.select("vintage", *reversed(columns)).write.option("header", True).option("escape", '"').option("nullValue", "NA").csv(str(tmp_path / "csv"))
+    plain = [F.nanvl(c, F.lit(None).cast("double")).alias(c) if c in MEASURES else F.col(c) for c in columns if c not in dv.TEXT_COLUMNS]
+    found = dv.read_panel_csv(spark, str(tmp_path / "csv"))
+    assert found.columns == [*columns, "vintage", "loaded_at"]
+    assert sorted(map(str, found.select(plain).collect())) == sorted(map(str, panel.select(plain).collect()))
