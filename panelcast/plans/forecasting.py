@@ -203,6 +203,17 @@ def holdout_backtest_2000(spark: SparkSession, data_dir: str, out: str | None =
     return backtest(spark, data_dir, 2000, "holdout_backtest_2000", out)
 
 
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, forecasts: DataFrame | None = None) -> DataFrame:
+    """Error of the holdout forecasts of all regions by how many years ahead they look.
+
+    ``forecasts``, a result of ``arima_forecast`` on the same panel, spares choosing the models again.
+    """
+    if forecasts is None:
+        forecasts = auto_forecasts(spark, data_dir, auto_models(spark, data_dir))
+    pairs = forecasts.join(gdp_series(spark, data_dir), [*KEYS, "year"], "inner")
+    return score(pairs, ["step"], "rgdpe", "prediction", ["n", "n_zero", "mse", "rmse", "mape"]).where("n > 0")
+
+
 def observed_and_forecast(spark: SparkSession, data_dir: str, start: int = 2000) -> DataFrame:
     """Observed GDP from ``start`` and the automatic model's forecasts, on one timeline."""
     observed = gdp_series(spark, data_dir).where(F.col("year") >= start).select(

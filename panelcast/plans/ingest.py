@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.columns import pct_change
 from panelcast.session import bounded_broadcast, table_dir, write_table
 from panelcast.sources import delivery as dv
 from panelcast.sources.panel import MEASURES, current_panel, read_table
@@ -39,6 +40,12 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.quarantine(_lines(spark, data_dir))
 
 
+def load_panel_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the typed rows of a CSV file, or of a folder of them, as a table."""
+    rows = dv.read_panel_csv(spark, path).drop("vintage", "loaded_at")
+    return write_table(rows, out or table_dir(spark, "load_panel_csv"))
+
+
 # ------------------------------------------------------------------ upsert
 
 def curated_for_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +87,38 @@ def upsert_delivery(spark: SparkSession, data_dir: str, out: str | None = None)
     write_table(classified.where(F.col("kind") == "quarantined").select("file", "line_no", "line", "reason"), f"{base}/quarantine")
     delivered = classified.where(F.col("kind") == "row").select(*dv.ROW_COLUMNS)
     return write_table(merge_rows(curated_for_merge(spark, data_dir), delivered, read_table(spark, data_dir, "countries")), f"{base}/panel")
+
+
+def delivery_impact(panel: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What merging ``delivered`` would change in GDP and its growth; see ``delivery_impact_report``.
+
+    ``panel`` has one row per (region_id, year) with rgdpe, ``delivered`` the valid delivery rows.
+    """
+    latest = delivered.groupBy("region_id", "year").agg(F.max_by(F.struct("rgdpe"), F.struct("file", "line_no")).alias("_new"))
+    old = panel.select("region_id", "year", F.struct("rgdpe").alias("_old"))
+    after = F.when(F.col("_new").isNotNull(), F.col("_new.rgdpe")).otherwise(F.col("_old.rgdpe"))
+    merged = old.join(latest, ["region_id", "year"], "full").withColumn("rgdpe_after", after)
+    in_order = Window.partitionBy("region_id").orderBy("year")
+    # The previous row that the panel has without the delivery.
+    previous = F.last("_old", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    grown = merged.withColumns(
+        {
+            "growth_before": pct_change(F.col("_old.rgdpe"), previous["rgdpe"]),
+            "growth_after": pct_change(F.col("rgdpe_after"), F.lag("rgdpe_after").over(in_order)),
+            "_follows": F.coalesce(F.lag(F.col("_new").isNotNull()).over(in_order), F.lit(False)),
+        }
+    )
+    change = F.when(F.col("_new").isNull(), "growth_only").when(F.col("_old").isNull(), "new").otherwise("revised")
+    return grown.where(F.col("_new").isNotNull() | F.col("_follows")).select(
+        "region_id", "year", change.alias("change"), F.col("_old.rgdpe").alias("rgdpe_before"), "rgdpe_after", "growth_before", "growth_after"
+    )
+
+
+def delivery_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDP and growth before and after the delivery, for each year that it would change.
+
+    These are the delivered years ('new' or 'revised') and the year after each,
+    whose growth is measured against them ('growth_only'). Nothing is written.
+    """
+    return delivery_impact(current_panel(read_table(spark, data_dir, "econ_panel"), ["rgdpe"]), ingest_rows(spark, data_dir))
+

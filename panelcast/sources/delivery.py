@@ -18,6 +18,9 @@ line is quarantined with a reason naming one failed check.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,28 +117,49 @@ def classify(lines: DataFrame) -> DataFrame:
     ).drop(*helpers)
 
 
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The panel from a CSV file, or a folder of files with one header, in the types of the loaded table.
+def csv_layouts(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """(header line, files with it) for each different header of the CSV files in ``path``.
 
-    Columns are bound by name; those that the file lacks are NULL, others are left out.
-    Missing tokens and cells that don't fit their column's type are NULL.
+    The list grows with the number of files, as any plan that reads them does.
     """
-    options = {"header": True, "escape": '"'}
-    names = spark.read.options(**options).csv(path).columns
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    # Files whose header differs are refused, not read by position.
-    rows = spark.read.schema(schema).options(**options, enforceSchema=False).csv(path)
-    column = {name.strip(): F.col(f"`{name}`") for name in names}
-
-    def cell(name: str, kind: str) -> Column:
-        value = column.get(name, F.lit(None).cast("string"))
-        return F.when(~value.isin(MISSING_TOKENS), value).try_cast(kind).alias(name)
-
-    year = F.when(cell("year", "string").rlike(_WHOLE), cell("year", "double")).cast("int").alias("year")
-    return rows.select(
-        cell("region_id", "bigint"), *(column.get(c, F.lit(None).cast("string")).alias(c) for c in TEXT_COLUMNS), year,
-        *(cell(m, "double") for m in MEASURES), cell("vintage", "int"), cell("loaded_at", "timestamp"),
+    first = F.min_by("value", F.col("at")).alias("header")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"), "value"
     )
+    headers = lines.where("start = 0").groupBy("file").agg(first)
+    return [(r.header, sorted(r.files)) for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
+def read_panel_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The panel from a CSV file or a folder of them, in the types of the loaded table.
+
+    Columns are bound by the names in each file's first line, so files may differ
+    in the order of their columns. Those that a file lacks are NULL, others are left
+    out. Missing tokens and cells that don't fit their column's type are NULL; text
+    is kept as it is, and only an empty cell without quotes is a missing text.
+    Without ``multi_line``, cells can't hold line breaks, but large files are split
+    among tasks.
+    """
+    typed = {"region_id": "bigint", **dict.fromkeys(MEASURES, "double"), "vintage": "int", "loaded_at": "timestamp"}
+
+    def rows(header: str, files: list[str]) -> DataFrame:
+        names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+        schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        cells = spark.read.schema(schema).csv(files, header=True, escape='"', multiLine=multi_line, emptyValue=_MARK)
+
+        def text(name: str) -> Column:
+            if name not in names:
+                return F.lit(None).cast("string")
+            cell = F.col(f"c{names.index(name)}")
+            return F.when(cell == _MARK, "").otherwise(cell)
+
+        def value(name: str) -> Column:
+            return F.when(~text(name).isin(MISSING_TOKENS), text(name)).try_cast(typed[name]).alias(name)
+
+        year = F.when(text("year").rlike(_WHOLE), text("year").try_cast("double")).try_cast("int").alias("year")
+        return cells.select(value("region_id"), *(text(c).alias(c) for c in TEXT_COLUMNS), year, *(value(c) for c in [*MEASURES, "vintage", "loaded_at"]))
+
+    return reduce(DataFrame.unionByName, [rows(*layout) for layout in csv_layouts(spark, path)] or [rows("region_id", [path])])
 
 
 def parse_rows(lines: DataFrame) -> DataFrame:

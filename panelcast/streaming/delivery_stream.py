@@ -25,9 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.session import path_exists
 from panelcast.sources import delivery as dv
 
-NO_HEADER = "file has no header line"
-
-
 def _batches_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     if not path_exists(spark, folder):
         return None
@@ -41,32 +38,28 @@ def start_delivery_ingest(lines: DataFrame, base: str, checkpoint: str, availabl
         spark = batch.sparkSession
         part = f"batch_id={batch_id}"
         # Cut the stream's lineage: later steps read the batch more than once.
-        batch.select("file", "line_no", "line").write.mode("overwrite").parquet(f"{base}/_lines/{part}")
+        batch.select("file", "line_no", "line").dropDuplicates(["file", "line_no"]).write.mode("overwrite").parquet(f"{base}/_lines/{part}")
         mine = spark.read.parquet(f"{base}/_lines/{part}")
         mine.where(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{base}/_headers/{part}")
 
-        headers = spark.read.parquet(f"{base}/_headers").drop("batch_id")
-        files = mine.select("file").distinct()
-        known = headers.join(files, "file", "left_semi")
-        new_header_files = mine.where(F.col("line_no") == 1).select("file")
-        parts = [mine.where(F.col("line_no") != 1), known]
+        headers = spark.read.parquet(f"{base}/_headers")
+        known = headers.join(mine.select("file").distinct(), "file", "left_semi").drop("batch_id").distinct()
+        before = headers.where(F.col("batch_id") < batch_id).select("file")
+        arrived = mine.where(F.col("line_no") == 1).select("file").join(before, "file", "left_anti")
+        data = mine.where(F.col("line_no") != 1)
+        todo = data.join(known, "file", "left_semi").unionByName(known)
         pending = _batches_before(spark, f"{base}/_pending", batch_id)
         if pending is not None:
-            parts.append(pending.join(new_header_files, "file", "left_semi"))
-        todo = parts[0]
-        for p in parts[1:]:
-            todo = todo.unionByName(p)
+            todo = todo.unionByName(pending.join(arrived, "file", "left_semi"))
 
-        classified = dv.classify(todo)
-        classified = classified.persist()
+        classified = dv.classify(todo).persist()
         classified.where(F.col("kind") == "row").select(*dv.ROW_COLUMNS).write.mode("overwrite").parquet(
             f"{base}/rows/{part}"
         )
-        bad = classified.where(F.col("kind") == "quarantined")
-        bad.where(F.col("reason") != NO_HEADER).select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
+        classified.where(F.col("kind") == "quarantined").select("file", "line_no", "line", "reason").write.mode("overwrite").parquet(
             f"{base}/quarantine/{part}"
         )
-        bad.where(F.col("reason") == NO_HEADER).select("file", "line_no", "line").write.mode("overwrite").parquet(
+        data.join(known, "file", "left_anti").select("file", "line_no", "line").write.mode("overwrite").parquet(
             f"{base}/_pending/{part}"
         )
         classified.unpersist()
@@ -81,10 +74,17 @@ def start_delivery_ingest(lines: DataFrame, base: str, checkpoint: str, availabl
 
 
 def ingested_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The typed rows ingested so far."""
-    return spark.read.parquet(f"{base}/rows").drop("batch_id").select(*dv.ROW_COLUMNS)
+    """The typed rows ingested so far; a line that was sent twice gives one."""
+    return spark.read.parquet(f"{base}/rows").select(*dv.ROW_COLUMNS).dropDuplicates(["file", "line_no"])
 
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:
     """The malformed lines found so far (lines of files still without a header are not among them)."""
-    return spark.read.parquet(f"{base}/quarantine").drop("batch_id")
+    return spark.read.parquet(f"{base}/quarantine").drop("batch_id").dropDuplicates(["file", "line_no"])
+
+
+def waiting_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines, unchanged, of files whose header has not arrived yet."""
+    headers = spark.read.parquet(f"{base}/_headers").select("file")
+    lines = spark.read.parquet(f"{base}/_pending").select("file", "line_no", "line")
+    return lines.join(headers, "file", "left_anti").dropDuplicates(["file", "line_no"])

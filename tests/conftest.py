@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["econ_panel", "regions", "countries", "bloc_members", "episodes", "model_orders", "panel_lines"]
+TABLES = ["econ_panel", "regions", "countries", "bloc_members", "episodes", "model_orders", "panel_lines", "arriving_lines"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

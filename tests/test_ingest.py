@@ -177,3 +177,41 @@ def test_csv_file_gives_the_rows_of_its_table(spark, tmp_path):
     found = dv.read_panel_csv(spark, str(tmp_path / "csv"))
     assert found.columns == [*columns, "vintage", "loaded_at"]
     assert sorted(map(str, found.select(plain).collect())) == sorted(map(str, panel.select(plain).collect()))
+
+
+def test_csv_files_of_different_layouts(spark, tmp_path):
+    # Made-up files: text with blanks, quotes, commas and line breaks; "NA" is a name, but a missing number.
+    (tmp_path / "a.csv").write_text('region_id,country,year,rgdpe\n1," Land, ""Upper""\nwest ",1990.0,1.5\n2,NA,1991,NA\n', "utf-8")
+    (tmp_path / "b.csv").write_text('rgdpe,extra,year,country,region_id\n2e3,x,1992,"",3\n#N/A,y,1993,,4\n', "utf-8")
+    found = ingest.load_panel_csv(spark, str(tmp_path), str(tmp_path / "out" / "table"))
+    assert found.columns == ["region_id", *dv.TEXT_COLUMNS, "year", *MEASURES]
+    rows = {r.region_id: (r.country, r.year, r.rgdpe, r.pop) for r in found.collect()}
+    assert rows == {1: (' Land, "Upper"\nwest ', 1990, 1.5, None), 2: ("NA", 1991, None, None), 3: ("", 1992, 2000.0, None), 4: (None, 1993, None, None)}
+    assert dv.read_panel_csv(spark, str(tmp_path / "a.csv")).count() == 2
+
+
+def test_delivery_impact_matches_growth_of_both_panels(spark):
+    sf = "odd"
+    rows, _, _ = _py_parse([(r.file, r.line_no, r.line) for r in _lines(spark, sf).collect()])
+    column = 5 + MEASURES.index("rgdpe")
+    delivered = {(rows[k][0], rows[k][4]): rows[k][column] for k in sorted(rows)}
+    before = {(r.region_id, r.year): None if r.rgdpe is None or math.isnan(r.rgdpe) else r.rgdpe for r in duck(CURATE_PANEL_SQL, sf).itertuples()}
+    after = before | delivered
+
+    def growth(panel):
+        keys, found = sorted(panel), {}
+        for previous, key in zip([(None, None), *keys], keys):
+            old = panel[previous] if previous[0] == key[0] else None
+            found[key] = ((panel[key] / old - 1) * 100 if old and panel[key] is not None else None, previous if previous[0] == key[0] else None)
+        return found
+
+    old, new = growth(before), growth(after)
+    expected = {
+        k: ("growth_only" if k not in delivered else "revised" if k in before else "new", before.get(k), after[k], old.get(k, (None,))[0], new[k][0])
+        for k in after
+        if k in delivered or new[k][1] in delivered
+    }
+    found = {(r.region_id, r.year): tuple(r)[2:] for r in ingest.delivery_impact_report(spark, data_dir(sf)).collect()}
+    assert set(found) == set(expected)
+    for k, row in expected.items():
+        assert all(a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(found[k], row)), (k, found[k], row)
