@@ -141,6 +141,7 @@ def test_forecast_refresh_only_refits_changed_regions(spark, tmp_path):
     [
         ("stream_current_panel", "STREAM_CURRENT_PANEL_SQL", ["region_id", "year"]),
         ("stream_null_monitor", "STREAM_NULL_MONITOR_SQL", ["measure"]),
+        ("stream_quarantine_pending", "STREAM_QUARANTINE_PENDING_SQL", ["file", "line_no"]),
         ("stream_growth_updates", "STREAM_GROWTH_UPDATES_SQL", ["region_id", "year"]),
     ],
 )
