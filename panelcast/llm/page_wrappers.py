@@ -6,8 +6,8 @@ regular expression, the host's wrapper. Runs of like tokens become repeated
 groups; where streams differ, the tokens of either become optional groups. Every
 token is a text slot, which remembers how much text it has had, how much of it in
 links, and whether it was ever different: the same words on all pages belong to
-the template. The region of the wrapper that holds most of the text that changes
-is the article; blocks in its slots are the main text.
+the template. Which of the other slots make up the article is decided on each page,
+as a host may have several templates and pages of very different lengths.
 
 Streams are first reduced to their repeated groups, and equal ones are counted
 together, so that a host with very many pages has few of them to align.
@@ -163,32 +163,37 @@ def is_aside(path: str) -> bool:
     return False
 
 
-def article_slots(wrapper: list[Slot]) -> list[str]:
-    """Paths of the slots that hold the main text.
+def text_slots(wrapper: list[Slot]) -> list[str]:
+    """Paths of the slots that may hold main text.
 
-    The article is the deepest region with most of the text of the slots that
-    count: those outside of menus and the like whose text isn't mostly links and
+    They are outside of menus and the like, their text isn't mostly links, and it
     isn't the same on each of several pages.
     """
 
     def counts(slot: Slot) -> bool:
         return not is_aside(slot.path) and 2 * slot.linked <= slot.size and not (slot.same and slot.pages > 2)
 
-    good = [slot for slot in wrapper if counts(slot)]
-    whole = sum(slot.size for slot in good)
-    region = ""
-    while True:
-        inner: dict[str, int] = {}
-        for slot in good:
-            if slot.path.startswith(region):
-                label, more, _ = slot.path[len(region) :].partition("/")
-                if more:
-                    inner[label] = inner.get(label, 0) + slot.size
-        best = max(inner, key=inner.get, default=None)
-        if best is None or 4 * inner[best] < 3 * whole:
-            break
-        region += f"{best}/"
-    return sorted({slot.path for slot in good if slot.path.startswith(region)})
+    return sorted({slot.path for slot in wrapper if counts(slot)})
+
+
+def in_article(path: str) -> bool:
+    return any(label.partition(".")[0] in ("article", "main") for label in path.split("/"))
+
+
+def main_blocks(page: list[Block], paths: set[str]) -> list[Block]:
+    """The blocks of a page's main text, out of those in the slots ``paths``.
+
+    Where article or main elements hold at least half of the page's text, the main
+    text is all that they have, with a title before them and what follows it.
+    On other pages it is the text of all slots.
+    """
+    found = [block for block in page if block.path in paths]
+    inside = [in_article(block.path) for block in found]
+    if 2 * sum(len(block.text) for block, within in zip(found, inside) if within) < sum(len(block.text) for block in found) or not found:
+        return found
+    first = inside.index(True)
+    title = next((i for i, block in enumerate(found[:first]) if block.path.rpartition("/")[2].partition(".")[0] == "h1"), first)
+    return found[title:first] + [block for block, within in zip(found, inside) if within]
 
 
 SLOTS = "slots array<struct<path:string,repeated:boolean,optional:boolean,size:bigint,linked:bigint,pages:bigint,same:string>>"
@@ -249,17 +254,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [article_slots([Slot(**s) for s in slots]) for slots in batch.column("slots").to_pylist()]
+            paths = [text_slots([Slot(**s) for s in slots]) for slots in batch.column("slots").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.list_(pa.string()))], names=["host", "paths"])
 
-    articles = saved(host_wrappers(pages).mapInArrow(choose, "host string, paths array<string>"))
+    wrappers = saved(host_wrappers(pages).mapInArrow(choose, "host string, paths array<string>"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, paths in zip(batch.column("html"), batch.column("paths")):
                 chosen = set(paths.as_py() or ())
-                texts.append("\n\n".join(block.text for block in blocks(page.as_py() or "") if block.path in chosen))
+                texts.append("\n\n".join(block.text for block in main_blocks(blocks(page.as_py() or ""), chosen)))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return pages.join(articles, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
+    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "paths").mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")

@@ -163,6 +163,26 @@ def test_page_texts(spark):
     assert found[9].text == found[10].text == "" and found[11].text == "plain & simple"
 
 
+def texts_of_host(*pages):
+    """Main texts of the pages of one host."""
+    wrapper = []
+    for page in pages:
+        wrapper = page_wrappers.aligned(wrapper, page_wrappers.folded(page_wrappers.blocks(page)))
+    paths = set(page_wrappers.text_slots(wrapper))
+    return [[block.text for block in page_wrappers.main_blocks(page_wrappers.blocks(page), paths)] for page in pages]
+
+
+def test_pages_of_two_templates_keep_title_and_lead():
+    long = [f"<article><h1>Title {i}</h1><p>Lead {i}</p><div class=body><p>{f'long text {i} ' * 50}</p></div></article>" for i in range(4)]
+    short = [f"<div class=story><p>Story {i}</p></div>" for i in range(4)]
+    apart = [f"<div class=top><h1>Name {i}</h1><p>Intro {i}</p></div><article><p>{f'text {i} ' * 9}</p></article><div class=end><p>Other {i}</p></div>" for i in range(4)]
+    found = texts_of_host(*long, *short, *apart)
+    for i in range(4):
+        assert found[i] == [f"Title {i}", f"Lead {i}", (f"long text {i} " * 50).strip()]
+        assert found[4 + i] == [f"Story {i}"]
+        assert found[8 + i] == [f"Name {i}", f"Intro {i}", (f"text {i} " * 9).strip()]
+
+
 def test_page_texts_of_the_small_table(spark):
     texts = {r.page_id: r.text for r in jobs.page_texts(spark, data_dir("sf0.001")).collect()}
     for r in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
