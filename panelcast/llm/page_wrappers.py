@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,12 +45,16 @@ BLOCKS = frozenset(
 # Blocks that hold text only: they end where the next block begins.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li hr".split())
 # Elements, and words in the names of elements, that hold no article text.
-ASIDE = frozenset("nav footer aside form header dialog head".split())
+ASIDE = frozenset("nav footer aside header dialog head".split())
 NOTICE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|sidebar|side|footer|header|masthead|breadcrumbs?|cookies?|consent|notice|popup|modal"
-    r"|comments?|discussion|replies|respond|disqus|share|social|related|recommend\w*|newsletter|subscribe|login|search|pagination|widget|copyright)(?:$|[^a-z])",
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|sidebar|side|footer|header|masthead|breadcrumbs?|cookies?|consent|notice|popup|modal"
+    r"|comments?|discussion|replies|respond|disqus|share|social|related|recommend\w*|newsletter|subscribe|login|search|pagination|widget|copyright)",
     re.IGNORECASE,
 )
+WORD = re.compile(r"[^\W\d_]+")
+# Elements whose names say something of the whole page or article.
+WHOLE = frozenset("html body main article".split())
+HEADING = re.compile(r"/h[1-6][^/]*$")
 SLOT_SAMPLE = 60
 
 
@@ -60,6 +66,26 @@ class Block(NamedTuple):
     linked: int
 
 
+@lru_cache(100_000)
+def label(name: str, attributes: str) -> str:
+    """An element in a path: its tag, a sign if its names are those of an aside, and the names.
+
+    The sign is ! if one of the names says nothing else, as in "sidebar", and ? if it
+    is part of a longer one, as in "has-sidebar"; ^ stands for a header.
+    """
+    marks = " ".join("".join(x) for x in NAMED.findall(attributes))
+    sign = "!" if name == "form" else ""
+    if name not in WHOLE:
+        for mark in marks.split():
+            words = WORD.findall(mark.lower())
+            notices = [word for word in words if NOTICE.fullmatch(word)]
+            if set(notices) == {"header"}:
+                sign = sign or "^"
+            elif notices:
+                sign = "!" if len(notices) == len(words) or sign == "!" else "?"
+    return f"{name}{sign}.{marks}".replace("/", " ") if marks else name + sign
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     found: list[Block] = []
@@ -70,7 +96,7 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         joined = SPACES.sub(" ", html.unescape("".join(text))).strip()
         if joined:
-            found.append(Block("/".join(label for _, label in around), joined, min(len(joined), linked[1])))
+            found.append(Block("/".join(element for _, element in around), joined, min(len(joined), linked[1])))
         text.clear()
         linked[1] = 0
 
@@ -98,8 +124,7 @@ def blocks(page: str) -> list[Block]:
             if around and around[-1][0] in LEAVES and not (around[-1][0] in ("li", "dd") and name not in ("li", "dt", "dd")):
                 around.pop()
             if not m[4].rstrip().endswith("/") and name != "hr":
-                marks = " ".join("".join(x) for x in NAMED.findall(m[4]))
-                around.append((name, f"{name}.{marks}".replace("/", " ") if marks else name))
+                around.append((name, label(name, m[4])))
     add(page[end:])
     close()
     return found
@@ -151,27 +176,29 @@ def aligned(wrapper: list[Slot], stream: list[Slot]) -> list[Slot]:
     return out
 
 
-def is_aside(path: str) -> bool:
-    """Whether an element around a block says that it is no article text."""
-    inside = False
-    for label in path.split("/"):
-        name, _, marks = label.partition(".")
+@lru_cache(100_000)
+def asides(path: str) -> tuple[tuple[str, str], ...]:
+    """(path, sign) of the elements around a block that may hold no article text; no sign if they never do."""
+    found, inside = [], False
+    element = ""
+    for part in path.split("/"):
+        element += f"{part}/"
+        name = part.partition(".")[0]
+        tag = name.rstrip("!?^")
         # A header within an article holds its title.
-        if (name in ASIDE and not (name == "header" and inside)) or NOTICE.search(marks):
-            return True
-        inside |= name in ("article", "main")
-    return False
+        if tag in ASIDE and not (tag == "header" and inside):
+            found.append((element, ""))
+        elif tag != name and not (name[-1] == "^" and inside):
+            found.append((element, name[-1]))
+        inside |= tag in ("article", "main")
+    return tuple(found)
 
 
 def text_slots(wrapper: list[Slot]) -> list[str]:
-    """Paths of the slots that may hold main text.
-
-    They are outside of menus and the like, their text isn't mostly links, and it
-    isn't the same on each of several pages.
-    """
+    """Paths of the slots whose text isn't mostly links, nor the same on each of several pages."""
 
     def counts(slot: Slot) -> bool:
-        return not is_aside(slot.path) and 2 * slot.linked <= slot.size and not (slot.same and slot.pages > 2)
+        return 2 * slot.linked <= slot.size and not (slot.same and slot.pages > 2)
 
     return sorted({slot.path for slot in wrapper if counts(slot)})
 
@@ -180,6 +207,23 @@ def in_article(path: str) -> bool:
     return any(label.partition(".")[0] in ("article", "main") for label in path.split("/"))
 
 
+def outside_asides(found: list[Block]) -> list[Block]:
+    """The blocks that aren't in menus, adverts, comments and the like.
+
+    An element's name doesn't count if it holds most of the text: "has-sidebar" may
+    be said of the whole content. A name such as "comments", which says nothing
+    else, still counts where an article has paragraphs elsewhere.
+    """
+    found = [block for block in found if all(sign for _, sign in asides(block.path))]
+    sizes: Counter[str] = Counter()
+    for block in found:
+        for element, _ in asides(block.path):
+            sizes[element] += len(block.text)
+    whole = sum(len(block.text) for block in found)
+    elsewhere = any(in_article(block.path) and not asides(block.path) and not HEADING.search(block.path) for block in found)
+    return [block for block in found if all(2 * sizes[element] > whole and not (sign == "!" and elsewhere) for element, sign in asides(block.path))]
+
+
 def main_blocks(page: list[Block], paths: set[str]) -> list[Block]:
     """The blocks of a page's main text, out of those in the slots ``paths``.
 
@@ -187,7 +231,7 @@ def main_blocks(page: list[Block], paths: set[str]) -> list[Block]:
     text is all that they have, with a title before them and what follows it.
     On other pages it is the text of all slots.
     """
-    found = [block for block in page if block.path in paths]
+    found = outside_asides([block for block in page if block.path in paths])
     inside = [in_article(block.path) for block in found]
     if 2 * sum(len(block.text) for block, within in zip(found, inside) if within) < sum(len(block.text) for block in found) or not found:
         return found

@@ -183,6 +183,17 @@ def test_pages_of_two_templates_keep_title_and_lead():
         assert found[8 + i] == [f"Name {i}", f"Intro {i}", (f"text {i} " * 9).strip()]
 
 
+def test_names_of_elements_that_hold_the_article():
+    whole = [f"<body class='single has-sidebar'><article class='post category-social'><div class=entry-header><h1>Title {i}</h1></div><p>Text {i}</p></article><div class=sidebar>News {i}</div>" for i in range(4)]
+    inner = [f"<form id=all><div class='content with-comments'><h2>Head {i}</h2><p>Some more text {i}</p></div><div class=share-box>Send {i}</div></form>" for i in range(4)]
+    talk = [f"<article><p>Brief {i}</p><section id=comments><p>{f'talk {i} ' * 20}</p></section></article>" for i in range(4)]
+    found = texts_of_host(*whole, *inner, *talk)
+    for i in range(4):
+        assert found[i] == [f"Title {i}", f"Text {i}"]
+        assert found[4 + i] == [f"Head {i}", f"Some more text {i}"]
+        assert found[8 + i] == [f"Brief {i}"]
+
+
 def test_page_texts_of_the_small_table(spark):
     texts = {r.page_id: r.text for r in jobs.page_texts(spark, data_dir("sf0.001")).collect()}
     for r in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
