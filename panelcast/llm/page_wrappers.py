@@ -34,7 +34,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
 # Elements that begin and end a block of text; all others are part of its line.
@@ -68,22 +68,30 @@ class Block(NamedTuple):
 
 @lru_cache(100_000)
 def label(name: str, attributes: str) -> str:
-    """An element in a path: its tag, a sign if its names are those of an aside, and the names.
+    """An element in a path: its tag, a sign if its names are those of an aside, and its first class.
+
+    Ids, digits and further classes often belong to a single page or topic. Without
+    them, pages of one template have the same paths.
 
     The sign is ! if one of the names says nothing else, as in "sidebar", and ? if it
     is part of a longer one, as in "has-sidebar"; ^ stands for a header.
     """
-    marks = " ".join("".join(x) for x in NAMED.findall(attributes))
+    if name in WHOLE:
+        return name
     sign = "!" if name == "form" else ""
-    if name not in WHOLE:
-        for mark in marks.split():
+    kind = ""
+    for attribute, *values in NAMED.findall(attributes):
+        marks = "".join(values).split()
+        if attribute.lower() == "class" and marks:
+            kind = "." + "-".join(WORD.findall(marks[0]))
+        for mark in marks:
             words = WORD.findall(mark.lower())
             notices = [word for word in words if NOTICE.fullmatch(word)]
             if set(notices) == {"header"}:
                 sign = sign or "^"
             elif notices:
                 sign = "!" if len(notices) == len(words) or sign == "!" else "?"
-    return f"{name}{sign}.{marks}".replace("/", " ") if marks else name + sign
+    return name + sign + kind
 
 
 def blocks(page: str) -> list[Block]:

@@ -194,6 +194,12 @@ def test_names_of_elements_that_hold_the_article():
         assert found[8 + i] == [f"Brief {i}"]
 
 
+def test_pages_with_ids_of_their_own_share_their_slots():
+    page = "<article id=post-{0} class='post-{0} topic-{0}'><h1 id=title-{0}>Title</h1><div id='text{0}' class='text-{0} tag{0}'><p>Text {0}</p></div></article>"
+    shapes = {tuple(slot.path for slot in page_wrappers.folded(page_wrappers.blocks(page.format(i)))) for i in range(50)}
+    assert len(shapes) == 1
+
+
 def test_page_texts_of_the_small_table(spark):
     texts = {r.page_id: r.text for r in jobs.page_texts(spark, data_dir("sf0.001")).collect()}
     for r in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
