@@ -5,8 +5,8 @@ enclose it. Streams of a host are aligned one after another into a union-free
 regular expression, the host's wrapper. Runs of like tokens become repeated
 groups; where streams differ, the tokens of either become optional groups. Every
 token is a text slot, which remembers how much text it has had, how much of it in
-links, and whether it was ever different: the same words on all pages belong to
-the template. Which of the other slots make up the article is decided on each page,
+links, and whether it was ever different: the same words around different articles
+belong to the template. Which of the other slots make up the article is decided on each page,
 as a host may have several templates and pages of very different lengths.
 
 Streams are first reduced to their repeated groups, and equal ones are counted
@@ -21,9 +21,11 @@ from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,8 @@ WORD = re.compile(r"[^\W\d_]+")
 # Elements whose names say something of the whole page or article.
 WHOLE = frozenset("html body main article".split())
 HEADING = re.compile(r"/h[1-6][^/]*$")
-SLOT_SAMPLE = 60
+# A text is the template's if it is the same around so many different articles.
+SEVERAL = 3
 
 
 class Block(NamedTuple):
@@ -139,46 +142,55 @@ def blocks(page: str) -> list[Block]:
 
 
 class Slot(NamedTuple):
-    """A token of a wrapper: characters, characters in links, pages, and its text while always the same."""
+    """A token of a wrapper: characters, characters in links, hashes of different articles, and of its text while always the same."""
 
     path: str
     repeated: bool
     optional: bool
     size: int
     linked: int
-    pages: int
+    articles: list[str]
     same: str | None
 
 
+def article_hash(page: list[Block]) -> str:
+    """Equal for copies of an article, whatever adverts and menus are around it."""
+    text = [block for block in page if all(sign in ("?", "^") for _, sign in asides(block.path)) and block.linked < len(block.text)]
+    text = [block for block in text if in_article(block.path)] or text
+    return xxhash.xxh3_64_hexdigest("\n".join(block.text for block in text))
+
+
 def folded(page: list[Block]) -> list[Slot]:
     """A page's stream with each run of like tokens as one repeated group."""
+    article = [article_hash(page)]
     slots: list[Slot] = []
-    for path, text, linked in page:
-        if slots and slots[-1].path == path:
-            slots[-1] = slots[-1]._replace(repeated=True, size=slots[-1].size + len(text), linked=slots[-1].linked + linked, same=None)
-        else:
-            slots.append(Slot(path, False, False, len(text), linked, 1, text[:SLOT_SAMPLE]))
+    for path, run in groupby(page, key=lambda block: block.path):
+        group = list(run)
+        text = "\n".join(block.text for block in group)
+        slots.append(Slot(path, len(group) > 1, False, sum(len(block.text) for block in group), sum(block.linked for block in group), article, xxhash.xxh3_64_hexdigest(text)))
     return slots
 
 
+def both(x: Slot, y: Slot) -> Slot:
+    """One token for two like ones, of different pages."""
+    articles = x.articles if x.articles == y.articles else sorted({*x.articles, *y.articles})[:SEVERAL]
+    return Slot(x.path, x.repeated or y.repeated, x.optional or y.optional, x.size + y.size, x.linked + y.linked, articles, x.same if x.same == y.same else None)
+
+
 def aligned(wrapper: list[Slot], stream: list[Slot]) -> list[Slot]:
     """The wrapper that also fits ``stream``: tokens that only one of them has become optional."""
     merged: list[Slot] = []
     matcher = SequenceMatcher(None, [s.path for s in wrapper], [s.path for s in stream], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [
-                Slot(x.path, x.repeated or y.repeated, x.optional or y.optional, x.size + y.size, x.linked + y.linked, x.pages + y.pages, x.same if x.same == y.same else None)
-                for x, y in zip(wrapper[a:b], stream[c:d])
-            ]
+            merged += map(both, wrapper[a:b], stream[c:d])
         else:
             merged += [slot._replace(optional=True) for slot in (*wrapper[a:b], *stream[c:d])]
     # Optional groups of the same token that now stand side by side are one repeated group.
     out: list[Slot] = []
     for slot in merged:
         if out and out[-1].path == slot.path:
-            last = out[-1]
-            out[-1] = Slot(slot.path, True, last.optional and slot.optional, last.size + slot.size, last.linked + slot.linked, max(last.pages, slot.pages), None)
+            out[-1] = both(out[-1], slot)._replace(repeated=True, optional=out[-1].optional and slot.optional, same=None)
         else:
             out.append(slot)
     return out
@@ -203,10 +215,10 @@ def asides(path: str) -> tuple[tuple[str, str], ...]:
 
 
 def text_slots(wrapper: list[Slot]) -> list[str]:
-    """Paths of the slots whose text isn't mostly links, nor the same on each of several pages."""
+    """Paths of the slots whose text isn't mostly links, nor the same around several different articles."""
 
     def counts(slot: Slot) -> bool:
-        return 2 * slot.linked <= slot.size and not (slot.same and slot.pages > 2)
+        return 2 * slot.linked <= slot.size and not (slot.same and len(slot.articles) >= SEVERAL)
 
     return sorted({slot.path for slot in wrapper if counts(slot)})
 
@@ -248,7 +260,7 @@ def main_blocks(page: list[Block], paths: set[str]) -> list[Block]:
     return found[title:first] + [block for block, within in zip(found, inside) if within]
 
 
-SLOTS = "slots array<struct<path:string,repeated:boolean,optional:boolean,size:bigint,linked:bigint,pages:bigint,same:string>>"
+SLOTS = "slots array<struct<path:string,repeated:boolean,optional:boolean,size:bigint,linked:bigint,articles:array<string>,same:string>>"
 
 
 def host(url: str) -> Column:
@@ -259,7 +271,7 @@ def host(url: str) -> Column:
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """(host, slots): the wrapper of each host, from all its pages."""
     ship_package()
-    slot = pa.list_(pa.struct([("path", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()), ("size", pa.int64()), ("linked", pa.int64()), ("pages", pa.int64()), ("same", pa.string())]))
+    slot = pa.list_(pa.struct([("path", pa.string()), ("repeated", pa.bool_()), ("optional", pa.bool_()), ("size", pa.int64()), ("linked", pa.int64()), ("articles", pa.list_(pa.string())), ("same", pa.string())]))
 
     def combined(streams: dict[tuple[str, str], list[Slot]]) -> pa.Table:
         rows = [(key, [s._asdict() for s in slots]) for (key, _), slots in streams.items()]

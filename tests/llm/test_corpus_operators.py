@@ -200,6 +200,16 @@ def test_pages_with_ids_of_their_own_share_their_slots():
     assert len(shapes) == 1
 
 
+def test_text_that_begins_alike_or_is_copied_is_no_template():
+    title = "Minutes of the ordinary meeting of the municipal council of the town number"
+    page = "<div class=ad>Buy {1}</div><article><h1>{0}</h1><p>Text {1}</p></article><div><p>Written by our own staff</p></div>"
+    assert texts_of_host(*(page.format(f"{title} {i}", i) for i in range(4))) == [[f"{title} {i}", f"Text {i}"] for i in range(4)]
+    copies = ["<div class=ad>Buy {}</div><article><h1>Title</h1><p>Text</p></article>".format(i) for i in range(4)]
+    assert texts_of_host(*copies) == [["Title", "Text"]] * 4
+    found = texts_of_host(*(f"<div><h2>All our news</h2></div><div class=story><p>Story {i}</p></div>" for i in range(4)))
+    assert found == [[f"Story {i}"] for i in range(4)]
+
+
 def test_page_texts_of_the_small_table(spark):
     texts = {r.page_id: r.text for r in jobs.page_texts(spark, data_dir("sf0.001")).collect()}
     for r in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
