@@ -3,14 +3,17 @@
 A byte-pair vocabulary holds frequent strings, so words take few tokens and
 random characters take many. Runs of key-like characters with few characters
 per token are reported, unless they are digests or identifiers, which look
-random but keep nothing secret.
+random but keep nothing secret. Where words are joined to a secret, as in paths
+and assignments, the stretch that looks random is reported.
 """
 
 from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,13 @@ KNOWN = re.compile(
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     re.IGNORECASE | re.ASCII,
 )
-# Fewer characters per token than this are taken for random.
+# Fewer characters per token than this are taken for random, in so many characters at least.
 RANDOM_RATIO = 2.0
+SHORTEST = 20
+# What stands between two signs is a word if it has so many characters per token.
+WORD_RATIO = 3.0
+DATED = re.compile(r"[0-9]+(?:T[0-9]+Z?)?")
+PART = re.compile(r"[A-Za-z0-9]+|[+/_=-]")
 
 # How the vocabulary's tokenizer cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,6 +64,79 @@ def encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
 
+def densest(places: list[int], low: int, high: int) -> tuple[int, int] | None:
+    """The most random stretch of the tokens from ``low`` to ``high``, if one is random and long enough.
+
+    ``places`` has where each token starts. A stretch is random if its level, the
+    characters less RANDOM_RATIO for each token, falls from its start to its end.
+    """
+    best, found = 0.0, None
+    top, first = low, low
+    for last in range(low, high + 1):
+        while places[last] - places[first] >= SHORTEST:
+            if places[first] - RANDOM_RATIO * first > places[top] - RANDOM_RATIO * top:
+                top = first
+            first += 1
+        fall = places[last] - places[top] - RANDOM_RATIO * (last - top)
+        if first > low and fall < best:
+            best, found = fall, (top, last)
+    return found
+
+
+def random_stretches(run: str, encoder) -> list[tuple[int, int]]:
+    """(start, end) of what looks random in a run of key characters: all of it, or stretches between words."""
+
+    def may_be_key(text: str) -> bool:
+        return len(text) >= SHORTEST and RUN.fullmatch(text) is not None and not KNOWN.fullmatch(text)
+
+    def is_word(text: str) -> bool:
+        return len(text) >= WORD_RATIO * len(encoder.encode_ordinary(text))
+
+    def is_random(text: str) -> bool:
+        """Whether it is so without its signs, numbers, dates and short words, which also take many tokens."""
+        pieces = [piece for piece in re.findall("[A-Za-z0-9]{4,}", text) if not DATED.fullmatch(piece)]
+        return sum(map(len, pieces)) < RANDOM_RATIO * sum(len(encoder.encode_ordinary(piece)) for piece in pieces)
+
+    if not may_be_key(run):
+        return []
+    tokens = encoder.encode_ordinary(run)
+    if len(run) < RANDOM_RATIO * len(tokens):
+        return [(0, len(run))]
+    places = [0, *accumulate(len(encoder.decode_single_token_bytes(token)) for token in tokens)]
+    stretches, rest = [], [(0, len(tokens))]
+    while rest:
+        low, high = rest.pop()
+        if stretch := densest(places, low, high):
+            stretches.append((places[stretch[0]], places[stretch[1]]))
+            rest += [(low, stretch[0]), (stretch[1], high)]
+    if not stretches:
+        return []
+
+    # The ends of a secret may look like parts of words: it goes on to the next word, less the sign between them.
+    parts = [(m.start(), m.end(), is_word(m[0])) for m in PART.finditer(run)]
+    starts = [start for start, _, _ in parts]
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        i, j = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
+        while parts[i][2] and parts[j][1] - parts[i][1] >= SHORTEST:
+            i += 1
+        while parts[j][2] and parts[j][0] - parts[i][0] >= SHORTEST:
+            j -= 1
+        while i and not parts[i - 1][2] and run[starts[i - 1]] != "=":
+            i -= 1
+        while j + 1 < len(parts) and not parts[j + 1][2]:
+            j += 1
+        if i and run[starts[i]] in "+/_=-":
+            i += 1
+        if j + 1 < len(parts) and run[starts[j]] in "+/_-":
+            j -= 1
+        start, end = starts[i], parts[j][1]
+        if found and start < found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return [(start, end) for start, end in found if may_be_key(run[start:end]) and is_random(run[start:end])]
+
+
 def spans(text: str, encoder) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the secrets of a text, in order; kinds count as in ``KINDS``."""
     found = []
@@ -65,10 +146,11 @@ def spans(text: str, encoder) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     taken = sorted(found)
     for m in RUN.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in taken) or KNOWN.fullmatch(m[0]):
-            continue
-        if len(m[0]) < RANDOM_RATIO * len(encoder.encode_ordinary(m[0])):
-            found.append((m.start(), 3, m.end()))
+        # What known forms leave of the run.
+        at = m.start()
+        for start, _, end in [*(span for span in taken if span[0] < m.end() and m.start() < span[2]), (m.end(), 3, m.end())]:
+            found += [(at + first, 3, at + last) for first, last in random_stretches(text[at:start], encoder)]
+            at = max(at, end)
     return sorted(found)
 
 

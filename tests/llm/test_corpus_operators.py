@@ -136,6 +136,23 @@ def test_secrets(spark):
     assert secrets.redacted(odd_documents(spark), ranks).count() == len(ODD_TEXTS) + 2
 
 
+def test_secrets_joined_to_words():
+    # Keys drawn at random for this test.
+    draw = np.random.default_rng(5)
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    encoder = secrets.encoding(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    for before, after in (("", ""), ("production-database-credential=", ""), ("/documents/customers/download/", "/information/index"), ("0123456789abcdef" * 2 + "/", "")):
+        hits = 0
+        for _ in range(200):
+            key = "".join(draw.choice(letters, 23)) + "7"
+            text = f"see {before}{key}{after} there"
+            at = text.index(key)
+            hits += any(kind == 3 and start <= at and at + 24 <= end for start, kind, end in secrets.spans(text, encoder))
+        assert hits == 200, before
+    for plain in ("/archive/2024/05/12/10-is-it-a-conference/international-documentation/government", "information-about-the-2024-05-12T10-33-21Z-international-conference-documentation", "/documents/customers/download/123e4567-e89b-12d3-a456-426614174000", "/usr/share/module2/documentation/customers/information-2024/index"):
+        assert secrets.spans(plain, encoder) == []
+
+
 def test_pieces_match_the_library(spark):
     import sentencepiece
 
