@@ -6,6 +6,7 @@ The tokenizers' files lie in the folder that the environment variable TOKENIZER_
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from panelcast.llm import (
     context_mixing,
     exact_search,
     language_id,
+    merkle_manifest,
     mixing,
     near_duplicates,
     page_wrappers,
     pieces,
     quality,
     secrets,
+    token_alignment,
     vector_duplicates,
 )
 from panelcast.llm.texts import remainder
@@ -97,3 +100,29 @@ def vector_duplicates_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page, without menus, adverts and the like."""
     return page_wrappers.main_texts(read_table(spark, data_dir, "pages"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    aligned = token_alignment.aligned_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    rows = aligned.select("row", "doc_id", *token_alignment.COUNTS, F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    scored = rows.join(token_alignment.link_scores(aligned), "row", "left")
+    return scored.select("doc_id", *token_alignment.COUNTS, *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")), "groups_sha256")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of each document; a fifth of them are checked with their text in lower case."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = merkle_manifest.leaf_digest([*map(F.col, columns[:-1]), lowered])
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = merkle_manifest.document_proofs(read_table(spark, data_dir, "documents"), "source", "doc_id", columns, F.when(chosen, altered))
+    siblings = F.array_join(F.transform("way", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select(
+        F.col("key").cast("bigint").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle_manifest.folded_root(F.coalesce("changed", "digest"), F.col("way")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
