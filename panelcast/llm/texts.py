@@ -25,15 +25,15 @@ def remainder(key: str, parts: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Parts of ``batch`` with their texts as UTF-8 bytes; a null text is empty."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Parts of ``batch`` with about ``size`` bytes of text, given as UTF-8; a null text is empty."""
     texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-    start = size = 0
+    start = taken = 0
     for i, text in enumerate(texts):
-        size += len(text)
-        if size >= SLICE_BYTES or i == len(texts) - 1:
+        taken += len(text)
+        if taken >= size or i == len(texts) - 1:
             yield batch.slice(start, i + 1 - start), texts[start : i + 1]
-            start, size = i + 1, 0
+            start, taken = i + 1, 0
 
 
 class WordNumbers(dict):

@@ -32,7 +32,9 @@ SPACE = "▁"
 # A text can be cut between a character that is no white space and a space or line feed.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 # Stretches that a task remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Stretches that the tokenizers read at once.
+TOGETHER = 64
 # A larger table of linked ids is joined by shuffling, not sent to all executors.
 SENT_PAIRS = 2_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -81,31 +83,47 @@ class Aligner:
         self.links = np.zeros(0, np.int64)
         self.bounds = np.zeros(1, np.int64)
 
-    def cut(self, stretch: str, first, second) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Ids and ends in bytes of a stretch's tokens, by both tokenizers; none if the tokens' bytes are not the stretch's."""
-        a, b = first.ids, [piece.id for piece in second.pieces] or [self.lone_space]
-        skip = stretch[0] != " "  # a space sign is put in front of every text
-        b = b[skip:]
-        if stretch.isascii() and self.unknown not in b:
-            a_ends, b_ends = [end for _, end in first.offsets], [piece.end + (not skip) for piece in second.pieces][skip:] or [1]
-            if a_ends[-1] == b_ends[-1] == len(stretch):
-                return a, b, a_ends, b_ends
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == stretch.encode():
-            return [], [], [], []
-        return a, b, list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
+    def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], list[int], list[int]] | None]:
+        """Per text, which starts with a space or line feed: ids by both tokenizers, and where their tokens end in bytes.
+
+        None for a text whose tokens don't give it back.
+        """
+        first = self.a.encode_batch(texts, add_special_tokens=False)
+        second = self.b.encode([text.removeprefix(" ") for text in texts], return_type="proto", num_threads=1)
+        for text, one, two in zip(texts, first, second):
+            skip = text[0] != " "  # a space sign is put in front of every text
+            a, pieces = one.ids, [(piece.id, piece.end) for piece in two.pieces][skip:] or [(self.lone_space, 0)]
+            b = [i for i, _ in pieces]
+            if text.isascii() and self.unknown not in b:
+                a_ends, b_ends = [end for _, end in one.offsets], [end + (not skip) for _, end in pieces]
+                if a_ends[-1] == b_ends[-1] == len(text):
+                    yield a, b, a_ends, b_ends
+                    continue
+            a_parts, b_parts = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
+            same = b"".join(a_parts) == b"".join(b_parts) == text.encode()
+            yield (a, b, list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))) if same else None
 
     def learn(self, keys: list[str]) -> None:
-        """Align new stretches side by side, as if they were one text."""
+        """Align new stretches, side by side in longer texts."""
         stretches = [key if key[:1] in (" ", "\n") else " " + key for key in keys]
-        first = self.a.encode_batch(stretches, add_special_tokens=False)
-        second = self.b.encode([s.removeprefix(" ") for s in stretches], return_type="proto", num_threads=1)
-        cuts = list(map(self.cut, stretches, first, second))
-        (a, n_a), (b, n_b), (a_ends, _), (b_ends, _) = (joined([cut[i] for cut in cuts]) for i in range(4))
-        sizes = np.array([cut[2][-1] if cut[2] else 0 for cut in cuts], np.int64)
-        ends = np.cumsum(sizes)
-        a_ends += np.repeat(ends - sizes, n_a)
-        b_ends += np.repeat(ends - sizes, n_b)
+        ends = np.cumsum([len(stretch.encode()) for stretch in stretches])
+        # White space at the end of a stretch must not meet that of another.
+        starts = [0]
+        for i, stretch in enumerate(stretches, 1):
+            if i - starts[-1] == TOGETHER or stretch[-1].isspace():
+                starts.append(i)
+        runs = list(zip(starts, [*starts[1:], len(stretches)]))[: len(starts) - (starts[-1] == len(stretches))]
+        cuts, bases = [], []
+        for (start, end), cut in zip(runs, self.tokens(["".join(stretches[start:end]) for start, end in runs])):
+            alone = [cut] if cut or end - start == 1 else self.tokens(stretches[start:end])
+            for i, found in enumerate(alone, start):
+                if found:
+                    cuts.append(found)
+                    bases.append(ends[i - 1] if i else 0)
+        (a, a_sizes), (b, b_sizes), (a_ends, _), (b_ends, _) = (joined([cut[i] for cut in cuts]) for i in range(4))
+        a_ends += np.repeat(np.array(bases, np.int64), a_sizes)
+        b_ends += np.repeat(np.array(bases, np.int64), b_sizes)
+        n_a, n_b = (np.diff(np.searchsorted(x, ends, side="right"), prepend=0) for x in (a_ends, b_ends))
         # Between two neighbouring ends, whosever they are, lies the overlap of one token of each.
         overlaps = np.union1d(a_ends, b_ends)
         links = a[np.searchsorted(a_ends, overlaps)] << 32 | b[np.searchsorted(b_ends, overlaps)]
@@ -119,7 +137,7 @@ class Aligner:
         bounds = np.cumsum([0, *(n_a + n_b)]).tolist()
         self.groups += ["".join(parts[start:end]) for start, end in zip(bounds, bounds[1:])]
         n_groups = np.diff(np.concatenate([[0], np.cumsum(a_last)])[np.cumsum([0, *n_a])])
-        n_links = np.diff(np.searchsorted(overlaps, [0, *ends], side="right"))
+        n_links = np.diff(np.searchsorted(overlaps, ends, side="right"), prepend=0)
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
         self.spoilt = np.concatenate([self.spoilt, n_a == 0])
         self.loose = np.concatenate([self.loose, [not (rest := key.removeprefix("\n")) or rest[0].isspace() or rest[-1].isspace() for key in keys]])
@@ -176,7 +194,7 @@ def aligned_documents(docs: DataFrame, byte_level: bytes, piece_model: bytes) ->
         aligner = Aligner(byte_level, piece_model)
         gc.disable()  # there are millions of strings and no cycles among them
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, size=2_000_000):
                 if len(aligner.numbers) > REMEMBERED:
                     aligner.clear()
                 found = aligner.stretches([text.decode() for text in texts])
