@@ -32,7 +32,7 @@ SPACE = "▁"
 # A text can be cut between a character that is no white space and a space or line feed.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 # Stretches that a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Stretches that the tokenizers read at once.
 TOGETHER = 64
 # A larger table of linked ids is joined by shuffling, not sent to all executors.
@@ -147,8 +147,8 @@ class Aligner:
     def number(self, texts: list[list[str]]) -> list[np.ndarray]:
         new = list(set(chain.from_iterable(texts)).difference(self.numbers))
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        for start in range(0, len(new), 50_000):
-            self.learn(new[start : start + 50_000])
+        for start in range(0, len(new), 20_000):
+            self.learn(new[start : start + 20_000])
         return [np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys)) for keys in texts]
 
     def stretches(self, texts: list[str]) -> list[np.ndarray]:
