@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import bounded_broadcast
+
 Keys = Sequence[str]
 
 
@@ -49,9 +51,10 @@ def tail_rows(df: DataFrame, keys: Keys, time: str, n: int = 5, name: str = "pos
 def tag_episodes(df: DataFrame, episodes: DataFrame, time: str, name: str = "episode") -> DataFrame:
     """One row per row and episode with lo <= time <= hi; rows in no episode keep one row with NULL.
 
-    The episode list is a short lookup and is broadcast; the range condition
-    then runs as a broadcast nested-loop join without any shuffle of ``df``.
+    Each episode is spelled out as one row per period, so that the range condition
+    becomes an equality join. These rows are sent to all tasks if they are few.
+    Episodes may overlap; one without a first or last period, or with the last before
+    the first, holds no row.
     """
-    ep = F.broadcast(episodes.select(F.col("episode").alias(name), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")))
-    cond = (F.col(time) >= F.col("_lo")) & (F.col(time) <= F.col("_hi"))
-    return df.join(ep, cond, "left").drop("_lo", "_hi")
+    periods = episodes.where("lo <= hi").select(F.col("episode").alias(name), F.explode(F.sequence("lo", "hi")).alias(time))
+    return df.join(bounded_broadcast(periods), time, "left").select(*df.columns, name)

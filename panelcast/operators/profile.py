@@ -2,9 +2,7 @@
 
 Every aggregate here is partial on the map side and merges bounded buffers, so
 no measure, year or entity is ever gathered whole into one task. Exact
-quartiles bracket each target rank with an approximate sketch, count the values
-around the bracket, narrow it while too many values remain inside, and only
-then sort the few values inside it.
+quartiles are selected digit by digit, from counts alone.
 """
 
 from __future__ import annotations
@@ -14,166 +12,68 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.bits import double_of, ordered_bits
 from panelcast.functions.columns import missing
+from panelcast.session import bounded_broadcast, checkpointed
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def long_values(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
-    """(name, value) rows for the non-NULL values of ``cols``, as doubles."""
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    return wide.unpivot([], list(cols), name, "value").where(F.col("value").isNotNull())
+# Leading bits of a value's number that each round fixes: sign and exponent, then the fraction.
+DIGITS = (52, 39, 26, 13, 0)
 
 
-def _moments(long: DataFrame, name: str) -> DataFrame:
-    return long.groupBy(name).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES, name: str = "measure") -> DataFrame:
+    """Exact quantiles per column, interpolated linearly at zero-based rank (n - 1) p.
 
-def exact_quantiles(
-    long: DataFrame,
-    name: str = "measure",
-    probs: Sequence[float] = QUARTILES,
-    accuracy: int = 100_000,
-    max_collect: int = 100_000,
-    max_rounds: int = 8,
-) -> DataFrame:
-    """Exact quantiles per ``name``, interpolated linearly at zero-based rank (n - 1) p.
-
-    Each quantile needs the values at two adjacent ranks. A ``percentile_approx``
-    sketch (rank error at most n / accuracy) brackets each target rank with a
-    low and a high value. A counting pass then finds how many values lie below
-    the bracket, on its two ends and strictly inside it; a rank that falls on
-    an end is answered by that value, so repeated values are counted, never
-    gathered. When more than ``max_collect`` values lie strictly inside, a
-    sketch of just those values narrows the bracket (by about accuracy / 8 per
-    round). Only then are the inside values collected and sorted, so no group
-    ever gathers more than ``max_collect`` values. The per-target bookkeeping
-    (groups x quantiles x 2 small rows) is the only thing read on the driver.
-    Returns (name, p, value).
+    Values are selected by the digits of their bit patterns, which sort like the
+    values. The first round counts values by their leading 12 bits; each further one
+    counts, only within the range that holds a wanted rank, by the next 13. A range's
+    smallest and largest value are known, so a rank at either end, or among equal
+    values, is found at once, and after five rounds every range is a single value.
+    Tasks send counts of at most 2**13 ranges per wanted rank, never values, and the
+    driver reads one row per rank. Returns (name, p, value); NULL without values.
     """
-    spark = long.sparkSession
-    eps = 4.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    k = len(probs)
-    sketch = long.groupBy(name).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        F.percentile_approx("value", lows + highs, accuracy).alias("_q"),
-    ).collect()
-
-    # target: (group, p, which) -> [rank, lo, hi]; which 0/1 are the two ranks around (n - 1) p.
-    targets: dict[tuple, list] = {}
-    bounds: dict = {}
-    sizes: dict = {}
-    for row in sketch:
-        n = int(row["_n"])
-        g = row[name]
-        sizes[g] = n
-        bounds[g] = (row["_min"], row["_max"])
-        if n == 0:
-            continue
-        for i, p in enumerate(probs):
-            lo = row["_min"] if lows[i] == 0.0 else row["_q"][i]
-            hi = row["_max"] if highs[i] == 1.0 else row["_q"][k + i]
-            r0 = int((n - 1) * p // 1)
-            for which, rank in ((0, r0), (1, min(r0 + 1, n - 1))):
-                targets[(g, float(p), which)] = [rank, lo, hi]
-
-    schema = f"{name} {long.schema[name].dataType.simpleString()}, p double, which int, rank long, lo double, hi double"
-    values: dict[tuple, float] = {}
-    to_collect: dict[tuple, list] = {}
-    pending = dict(targets)
-    for _ in range(max_rounds + 1):
+    spark = df.sparkSession
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
+    # Each quantile lies at or between two neighbouring ranks.
+    wanted = {(c, rank) for c, n in counts.items() if n for p in probs for rank in (int((n - 1) * p), min(int((n - 1) * p) + 1, n - 1))}
+    pending = {target: (0, target[1]) for target in wanted}  # the range so far, and the rank within it
+    found: dict[tuple[str, int], float] = {}
+    above = None
+    for shift in DIGITS:
         if not pending:
             break
-        tdf = spark.createDataFrame([(g, p, w, r, lo, hi) for (g, p, w), (r, lo, hi) in pending.items()], schema)
-        v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
-        counts = (
-            long.join(F.broadcast(tdf), name)
-            .groupBy(name, "p", "which")
-            .agg(
-                F.count_if(v < lo).alias("below"),
-                F.count_if(v == lo).alias("eq_lo"),
-                F.count_if((v > lo) & (v < hi)).alias("inside"),
-                F.count_if((v == hi) & (hi > lo)).alias("eq_hi"),
-            )
-            .collect()
+        cells = []
+        for c in {c for c, _ in pending}:
+            bits = ordered_bits(F.col(c).cast("double"))
+            cell = F.struct(F.lit(c).alias("column"), (F.shiftright(bits, above) if above else F.lit(0)).cast("bigint").alias("range"), bits.alias("bits"))
+            ranges = {prefix for (column, _), (prefix, _) in pending.items() if column == c}
+            cells.append(F.when(F.col(c).isNotNull() & cell["range"].isin(*ranges), cell))
+        inside = df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+        digits = inside.groupBy("column", "range", F.shiftright("bits", shift).alias("digit")).agg(
+            F.count("*").alias("n"), F.min("bits").alias("low"), F.max("bits").alias("high")
         )
-        refine = {}
-        for c in counts:
-            key = (c[name], c["p"], c["which"])
-            rank, blo, bhi = pending[key]
-            b, e_lo, inside, e_hi = c["below"], c["eq_lo"], c["inside"], c["eq_hi"]
-            if rank < b or rank >= b + e_lo + inside + e_hi:
-                # The sketch missed (it should not): widen to the whole range.
-                pending[key] = [rank, *bounds[c[name]]]
-                continue
-            del pending[key]
-            if rank < b + e_lo:
-                values[key] = blo
-            elif rank >= b + e_lo + inside:
-                values[key] = bhi
-            elif inside <= max_collect:
-                to_collect[key] = [rank - b - e_lo, blo, bhi]
+        before = F.sum("n").over(Window.partitionBy("column", "range").orderBy("digit")) - F.col("n")
+        targets = spark.createDataFrame([(*target, *state) for target, state in pending.items()], "column string, target bigint, range bigint, rank bigint")
+        hits = digits.withColumn("before", before).join(F.broadcast(targets), ["column", "range"])
+        for hit in hits.where("rank >= before and rank < before + n").collect():
+            target, rank = (hit["column"], hit["target"]), hit["rank"] - hit["before"]
+            if rank in (0, hit["n"] - 1) or hit["low"] == hit["high"]:
+                found[target] = double_of(hit["low"] if rank == 0 else hit["high"])
+                del pending[target]
             else:
-                refine[key] = [rank, blo, bhi, (rank - b - e_lo + 0.5) / inside]
-        if refine:
-            qs = {key: (max(0.0, q - eps), min(1.0, q + eps)) for key, (_, _, _, q) in refine.items()}
-            rdf = spark.createDataFrame(
-                [(g, p, w, r, lo_, hi_, qs[(g, p, w)][0], qs[(g, p, w)][1]) for (g, p, w), (r, lo_, hi_, _) in refine.items()],
-                schema + ", qlo double, qhi double",
-            )
-            inner = long.join(F.broadcast(rdf), name).where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
-            # percentile_approx takes literal fractions: sketch a fixed grid and pick per target.
-            grid = [i / 1000.0 for i in range(1001)]
-            sketched = inner.groupBy(name, "p", "which").agg(F.percentile_approx("value", grid, accuracy).alias("_q")).collect()
-            for row in sketched:
-                key = (row[name], row["p"], row["which"])
-                rank, blo, bhi, q = refine[key]
-                glo, ghi = qs[key]
-                i_lo = max(0, int(glo * 1000) - 1)
-                i_hi = min(1000, int(ghi * 1000 + 0.999999) + 1)
-                new_lo = row["_q"][i_lo] if i_lo > 0 else blo
-                new_hi = row["_q"][i_hi] if i_hi < 1000 else bhi
-                pending[key] = [rank, new_lo, new_hi]
-    if pending:
-        raise RuntimeError("exact quantiles did not converge; raise accuracy or max_rounds")
-
-    if to_collect:
-        cdf = spark.createDataFrame(
-            [(g, p, w, off, lo_, hi_) for (g, p, w), (off, lo_, hi_) in to_collect.items()], schema.replace("rank", "off")
-        )
-        picked = (
-            long.join(F.broadcast(cdf), name)
-            .where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi")))
-            .groupBy(name, "p", "which", "off")
-            .agg(F.sort_array(F.collect_list("value")).alias("_vals"))
-            .select(name, "p", "which", F.get(F.col("_vals"), F.col("off").cast("int")).alias("v"))
-            .collect()
-        )
-        for row in picked:
-            values[(row[name], row["p"], row["which"])] = row["v"]
-
-    out = []
-    for g, n in sizes.items():
-        for p in probs:
-            if n == 0:
-                out.append((g, float(p), None))
-                continue
-            pos = (n - 1) * p
-            frac = pos - (pos // 1)
-            v0 = values.get((g, float(p), 0))
-            v1 = values.get((g, float(p), 1))
-            out.append((g, float(p), v0 if frac == 0 or v0 is None or v1 is None else v0 + (v1 - v0) * frac))
-    return spark.createDataFrame(out, f"{name} {long.schema[name].dataType.simpleString()}, p double, value double")
+                pending[target] = (hit["digit"], rank)
+        above = shift
+
+    def quantile(column: str, p: float) -> float | None:
+        if not counts[column]:
+            return None
+        whole, part = divmod((counts[column] - 1) * p, 1)
+        low = found[column, int(whole)]
+        return low + (found[column, int(whole) + 1] - low) * part if part else low
+
+    return spark.createDataFrame([(c, float(p), quantile(c, p)) for c in cols for p in probs], f"{name} string, p double, value double")
 
 
 def describe(
@@ -186,28 +86,27 @@ def describe(
     """count, mean, sample std, min, quartiles and max of each column, one row per column.
 
     With ``exact=False`` the quartiles come straight from ``percentile_approx``
-    (rank error at most n / accuracy), one pass and a bounded sketch per column.
-    Columns without values get count 0 and NULL elsewhere.
+    (rank error at most n / accuracy), in the same pass as the rest. Exact ones take
+    several passes, so ``df`` is computed once and saved for them. Columns without
+    values get count 0 and NULL elsewhere.
     """
-    long = long_values(df, cols, name)
-    spark = df.sparkSession
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], f"{name} string, _ord int")
-    stats = _moments(long, name)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     if exact:
-        q = exact_quantiles(long, name, QUARTILES, accuracy)
-        wide_q = q.groupBy(name).agg(
-            *[F.max(F.when(F.col("p") == F.lit(p), F.col("value"))).alias(f"q{int(p * 100)}") for p in QUARTILES]
-        )
-    else:
-        wide_q = long.groupBy(name).agg(F.percentile_approx("value", list(QUARTILES), accuracy).alias("_q")).select(
-            name, *[F.col("_q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)]
-        )
-    out = names.join(stats, name, "left").join(wide_q, name, "left")
-    return out.select(
-        name,
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean", "std", "min", "q25", "q50", "q75", "max",
-    )
+        values = checkpointed(values)
+    none = F.lit(None).cast("array<double>")
+    rows = values.agg(*[
+        F.struct(
+            F.lit(c).alias(name), F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+            (none if exact else F.percentile_approx(c, list(QUARTILES), accuracy)).alias("quartiles"),
+        ).alias(f"_{i}")
+        for i, c in enumerate(cols)
+    ])
+    stats = rows.select(F.explode(F.array(*[f"_{i}" for i in range(len(cols))])).alias("_s")).select("_s.*")
+    if exact:
+        found = exact_quantiles(values, cols, QUARTILES, name).groupBy(name).agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "value"))), lambda q: q["value"]).alias("quartiles"))
+        stats = stats.drop("quartiles").join(F.broadcast(found), name)  # a row per column
+    quartiles = [F.col("quartiles")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)]
+    return stats.select(name, "count", "mean", "std", "min", *quartiles, "max")
 
 
 def null_counts(df: DataFrame, cols: Sequence[str], name: str = "measure") -> DataFrame:
@@ -271,6 +170,31 @@ def coverage(df: DataFrame, time: str, counted: dict[str, str]) -> DataFrame:
     return df.groupBy(time).agg(*[F.count_distinct(c).alias(n) for n, c in counted.items()])
 
 
+def entity_bitmaps(df: DataFrame, time: str, entity: str) -> DataFrame:
+    """The entities with a row in each period, as bitmaps: ``time``, bucket and bits.
+
+    ``entity`` is a whole number, NULL counting for nothing; a bucket holds 32,768 of
+    them in 4 KB. Such tables can be kept and merged, so that what a delivery adds
+    is counted without reading earlier ones again.
+    """
+    ids = df.where(F.col(entity).isNotNull())
+    return ids.groupBy(time, F.bitmap_bucket_number(entity).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(entity)).alias("bits"))
+
+
+def merged_bitmaps(*bitmaps: DataFrame) -> DataFrame:
+    """One table with the entities of all given ones."""
+    first, *others = bitmaps
+    for other in others:
+        first = first.unionByName(other)
+    time = first.columns[0]
+    return first.groupBy(time, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def bitmap_coverage(bitmaps: DataFrame, name: str) -> DataFrame:
+    """How many entities each period has."""
+    return bitmaps.groupBy(bitmaps.columns[0]).agg(F.sum(F.bitmap_count("bits")).alias(name))
+
+
 def coverage_approx(df: DataFrame, time: str, counted: dict[str, str], rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Approximate distinct counts per period, exact for small counts.
 
@@ -284,7 +208,7 @@ def coverage_approx(df: DataFrame, time: str, counted: dict[str, str], rsd: floa
     for n, c in counted.items():
         small = approx.where(F.col(n) < limit).select(time)
         exact = (
-            df.join(F.broadcast(small), time, "left_semi")
+            df.join(bounded_broadcast(small), time, "left_semi")
             .groupBy(time)
             .agg(F.count_distinct(c).alias(f"_{n}"))
         )
@@ -294,11 +218,9 @@ def coverage_approx(df: DataFrame, time: str, counted: dict[str, str], rsd: floa
 
 def time_axis(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Per entity over raw rows: span, rows, distinct and repeated periods, skipped periods."""
-    agg = df.groupBy(*keys).agg(
-        F.min(time).alias("first_year"),
-        F.max(time).alias("last_year"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(time).alias("n_years"),
+    periods = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("n"))  # repeated rows are gone before they are shuffled
+    agg = periods.groupBy(*keys).agg(
+        F.min(time).alias("first_year"), F.max(time).alias("last_year"), F.sum("n").alias("n_rows"), F.count(time).alias("n_years")
     )
     skipped = (F.col("last_year") - F.col("first_year") + 1 - F.col("n_years")).cast("bigint")
     return agg.select(

@@ -98,8 +98,7 @@ def year_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's time axis over its raw rows: span, rows, repeated and skipped years."""
-    raw = _raw(spark, data_dir).select("region_id", "year").repartition("region_id")
-    return prof.time_axis(raw, ["region_id"], "year")
+    return prof.time_axis(_raw(spark, data_dir), ["region_id"], "year")
 
 
 SERIES_INDEX_SQL = """

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators.panel import tag_episodes
 from panelcast.operators.windows import pct_change
 from panelcast.plans import exploration as ex
 from tests.conftest import assert_same, data_dir, duck
@@ -42,6 +43,16 @@ def test_pct_change_worked_case(spark):
     assert filled[1:5] == [pytest.approx(10.0), pytest.approx(0.0), pytest.approx(10.0), pytest.approx(-100.0)]
 
 
+def test_episodes_may_overlap(spark):
+    rows = spark.createDataFrame([(i, y) for i, y in enumerate([1999, 2000, 2001, 2001, 2005, None])], "id int, year int")
+    listed = [("a", 2000, 2001), ("b", 2001, 2001), ("backwards", 2005, 2000), ("open", None, 2010), ("later", 2030, 2031)]
+    episodes = spark.createDataFrame(listed, "episode string, lo int, hi int")
+    found = sorted(((r.id, r.year, r.episode) for r in tag_episodes(rows, episodes, "year").collect()), key=str)
+    assert found == [(0, 1999, None), (1, 2000, "a"), (2, 2001, "a"), (2, 2001, "b"), (3, 2001, "a"), (3, 2001, "b"), (4, 2005, None), (5, None, None)]
+    plan = tag_episodes(rows, episodes, "year")._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_growth_report_counts_are_consistent(spark):
     rows = ex.growth_report_rows(spark, data_dir("sf0.01"))
     bad = rows.where(

@@ -1,9 +1,13 @@
 """Profiling jobs against reference SQL, and the quartile worked case."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.functions.bits import double_of, ordered_bits
 from panelcast.operators import profile as prof
 from panelcast.plans import profiling as pr
+from panelcast.sources.panel import current_panel
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -30,41 +34,63 @@ def test_describe_worked_case(spark):
     assert (r["q25"], r["q50"], r["q75"]) == (pytest.approx(1.75), pytest.approx(3.0), pytest.approx(5.5))
 
 
-def test_exact_quantiles_with_a_coarse_sketch(spark):
-    # A coarse sketch forces the bracket logic to do the exact work.
-    rows = [(float((i * 7919) % 1000),) for i in range(5000)]
-    df = spark.createDataFrame(rows, "x double")
-    got = {r.p: r.value for r in prof.exact_quantiles(prof.long_values(df, ["x"]), accuracy=100).collect()}
-    import numpy as np
-
-    vals = np.array([r[0] for r in rows])
-    for p in (0.25, 0.5, 0.75):
-        assert got[p] == pytest.approx(float(np.quantile(vals, p)))
-
-
-@pytest.mark.parametrize("max_collect", [5, 50, 100_000])
-def test_exact_quantiles_with_heavy_ties_and_refinement(spark, max_collect):
-    import numpy as np
-
+def test_exact_quantiles(spark):
     rng = np.random.default_rng(11)
-    # A third of the values are one repeated number; the rest spread out, two groups.
-    a = np.concatenate([np.full(3000, 42.0), rng.normal(40.0, 5.0, 6000)])
-    b = rng.exponential(3.0, 1001)
-    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b]
-    long = spark.createDataFrame(rows, "measure string, value double")
-    got = {(r.measure, r.p): r.value for r in prof.exact_quantiles(long, accuracy=100, max_collect=max_collect).collect()}
-    for g, vals in (("a", a), ("b", b)):
-        for p in (0.25, 0.5, 0.75):
-            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    n = 9000
+    columns = {
+        # A third of the values are one repeated number.
+        "ties": np.concatenate([np.full(3000, 42.0), rng.normal(40.0, 5.0, 6000)]),
+        "cycle": (np.arange(n) * 7919 % 1000).astype(float),
+        "scales": rng.choice([-1, 1], n) * 10.0 ** rng.uniform(-320, 308, n),
+        # Neighbouring doubles differ in their last bits only.
+        "close": 1 + rng.integers(0, 4000, n) * 2.0**-52,
+        "same": np.full(n, -0.1),
+        "odd": rng.choice([0.0, -0.0, 5e-324, 1.0, np.inf, -np.inf], n),
+    }
+    rows = list(zip(*(map(float, c) for c in columns.values()), [None] * n, [7.5] + [None] * (n - 1)))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*columns, "empty", "single"]))
+    probs = (0.0, 0.25, 0.37, 0.5, 0.75, 1.0)
+    got = {(r.measure, r.p): r.value for r in prof.exact_quantiles(df, df.columns, probs).collect()}
+    for name, values in columns.items():
+        values = np.sort(values)
+        for p in probs:
+            whole, part = divmod((n - 1) * p, 1)
+            low = values[int(whole)]
+            want = low + (values[int(whole) + 1] - low) * part if part else low
+            assert got[name, p] == want or np.isnan(want) and np.isnan(got[name, p]), (name, p)
+    assert all(got["empty", p] is None and got["single", p] == 7.5 for p in probs)
+
+
+def test_ordered_bits(spark):
+    rng = np.random.default_rng(12)
+    powers = 2.0 ** np.arange(-1074, 1024)
+    values = np.concatenate([powers, np.nextafter(powers, 0), np.nextafter(powers, np.inf), 10.0 ** rng.uniform(-320, 308, 2000)])
+    values = np.concatenate([values, -values, [np.inf, -np.inf, 0.0]])
+    rows = spark.createDataFrame([(float(v),) for v in values], "x double").select("x", ordered_bits(F.col("x")).alias("bits")).collect()
+    pattern = np.abs(values).view(np.int64) * np.sign(values).astype(np.int64)
+    assert [r.bits for r in rows] == pattern.tolist()
+    assert [double_of(r.bits) for r in rows] == values.tolist()
 
 
 def test_describe_approx_within_rank_bound(spark):
     got = {r.measure: r for r in pr.describe_measures_approx(spark, data_dir("sf0.01")).collect()}
     exact = duck(pr.DESCRIBE_MEASURES_SQL)
+    panel = current_panel(pr._raw(spark, data_dir("sf0.01"))).toPandas()
     for rec in exact.itertuples():
         g = got[rec.measure]
         assert g["count"] == rec.count and g["min"] == rec.min and g["max"] == rec.max
         assert g["mean"] == pytest.approx(rec.mean, rel=1e-9)
+        values = np.sort(panel[rec.measure].dropna())
+        for p, quartile in ((0.25, g.q25), (0.5, g.q50), (0.75, g.q75)):
+            low, high = np.searchsorted(values, quartile, "left"), np.searchsorted(values, quartile, "right")
+            assert low < high and low - 0.01 * len(values) <= p * len(values) <= high + 0.01 * len(values)
+
+
+def test_coverage_of_two_deliveries_merges(spark):
+    rows = [(y, r) for y in (2000, 2001) for r in (1, 5, 32_768, 32_769, 10**12)] + [(2002, None), (2001, 5)]
+    first, second = (spark.createDataFrame(x, "year int, region_id bigint") for x in (rows, [(2001, 5), (2001, 6), (2003, 1)]))
+    merged = prof.merged_bitmaps(*(prof.entity_bitmaps(df, "year", "region_id") for df in (first, second)))
+    assert {r.year: r.n for r in prof.bitmap_coverage(merged, "n").collect()} == {2000: 5, 2001: 6, 2003: 1}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
