@@ -73,7 +73,7 @@ def curate_panel(spark: SparkSession, data_dir: str, out: str | None = None) ->
     The write replaces the table, so a rerun (or a restart after a stop) leaves
     the same table rather than a second copy.
     """
-    return write_table(curated_panel(spark, data_dir), out or table_dir(spark, "curate_panel"))
+    return write_table(curated_panel(spark, data_dir), out or table_dir(spark, "curate_panel"), cluster_by=[*KEYS, TIME])
 
 
 CURATE_PANEL_SQL = f"""

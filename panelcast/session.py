@@ -49,12 +49,16 @@ def source_table_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}/{source}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing what the path held, and read it back.
 
     A rerun replaces the table rather than appending to it, and the returned
-    DataFrame starts from the written files, so its lineage is cut.
+    DataFrame starts from the written files, so its lineage is cut. ``cluster_by``
+    sorts the table by these columns over all files, so that a filter on them skips
+    most files and row groups by their statistics.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -114,9 +118,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run (staging output only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``, on whatever file system it lies; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(p)] if files.exists(p) else []

@@ -3,12 +3,15 @@
 import csv
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import ingest
 from panelcast.plans.exploration import CURATE_PANEL_SQL
+from panelcast.session import write_table
 from panelcast.sources import delivery as dv
+from panelcast.sources.bucketed import newest_version, read_bucketed, replace_rows
 from panelcast.sources.panel import MEASURES
 from tests.conftest import data_dir, duck
 
@@ -215,3 +218,84 @@ def test_delivery_impact_matches_growth_of_both_panels(spark):
     assert set(found) == set(expected)
     for k, row in expected.items():
         assert all(a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(found[k], row)), (k, found[k], row)
+
+
+def plain_log(panel, rows, kinds):
+    """The delivery log by applying each file in turn to a dictionary."""
+    log = []
+    for seq, file in enumerate(sorted({f for f, _ in kinds}), 1):
+        mine = {(rows[k][0], rows[k][4]): rows[k][5:] for k in sorted(rows) if k[0] == file}
+        new, same = sum(k not in panel for k in mine), sum(panel.get(k) == v for k, v in mine.items())
+        panel |= mine
+        sorts = [sum(f == file and kind == sort for (f, _), kind in kinds.items()) for sort in ("row", "quarantined")]
+        log.append((file, seq, *sorts, new, len(mine) - new - same, same, len(panel)))
+    return log
+
+
+def plain_panel(sf):
+    clean = [[None if isinstance(v, float) and math.isnan(v) else v for v in r] for r in duck(f"SELECT region_id, year, {', '.join(MEASURES)} FROM ({CURATE_PANEL_SQL})", sf).itertuples(index=False)]
+    return {(r[0], r[1]): tuple(r[2:]) for r in clean}
+
+
+def test_deliveries_are_applied_in_turn_and_once(spark, tmp_path):
+    for name in ("countries", "econ_panel"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    panel = plain_panel("sf0.001")
+    known = sorted(panel)[:40]
+    # Made-up files: new and known keys, values as they were and changed ones, repeated lines, one file without a valid line.
+    header = "region_id,year,countrycode,region," + ",".join(MEASURES)
+    values = {k: ["" if v is None else repr(v) for v in panel[k]] for k in known}
+    lines = [(f, 1, header) for f in "abc"]
+    lines += [("a", 2 + i, ",".join([*map(str, k), "X", "r", *values[k]])) for i, k in enumerate(known)]
+    lines += [("b", 2 + i, ",".join([*map(str, k), "X", "r", *(["7"] * 12 if i % 2 else values[k])])) for i, k in enumerate(known)]
+    lines += [("b", 100 + i, ",".join([str(i % 3), "3000", "X", "r", *[str(i)] * 12])) for i in range(9)] + [("c", 2, "x,y")]
+    schema = "file string, line_no bigint, line string"
+
+    def deliver(files):
+        spark.createDataFrame([x for x in lines if x[0] in files], schema).write.mode("overwrite").parquet(f"{tmp_path}/panel_lines.parquet")
+        return sorted(map(tuple, ingest.apply_deliveries(spark, str(tmp_path), str(tmp_path / "out")).collect()))
+
+    rows, _, kinds = _py_parse(lines)
+    expected = plain_log(panel, rows, kinds)
+    assert deliver("a") == expected[:1]
+    table = ingest.lasting_panel(spark, str(tmp_path), str(tmp_path / "out"))
+    # A stop after the buckets are written, but before the new version is: the table and its log stay as they were.
+    before = newest_version(spark, table)
+    spark.range(3).write.parquet(f"{table}/data/stopped")
+    spark.createDataFrame([], "value string").write.text(f"{table}/versions/999999000")
+    assert newest_version(spark, table) == before
+    assert deliver("abc") == expected and deliver("abc") == expected
+    found = {(r.region_id, r.year): tuple(r[m] for m in MEASURES) for r in read_bucketed(spark, table).collect()}
+    assert found == panel
+
+
+def test_log_of_the_given_deliveries(spark, tmp_path):
+    rows, _, kinds = _py_parse([(r.file, r.line_no, r.line) for r in _lines(spark, "sf0.01").collect()])
+    found = ingest.apply_deliveries(spark, data_dir("sf0.01"), str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == plain_log(plain_panel("sf0.01"), rows, kinds)
+
+
+def test_an_update_writes_only_its_buckets(spark, tmp_path):
+    table = str(tmp_path / "t")
+    replace_rows(spark, table, spark.range(5000).selectExpr("id AS region_id", "1 AS year", "0 AS x"), ["region_id", "year"], n_buckets=16)
+    first, old = newest_version(spark, table), read_bucketed(spark, table)
+    replace_rows(spark, table, spark.createDataFrame([(7, 1, 5), (7, 2, 6)], "region_id bigint, year int, x int"), ["region_id", "year"])
+    second = newest_version(spark, table)
+    assert sum(first.buckets[b] != second.buckets[b] for b in first.buckets) == 1
+    assert read_bucketed(spark, table).agg(F.count("*"), F.sum("x")).first()[:] == (5001, 11)
+    assert old.agg(F.count("*"), F.sum("x")).first()[:] == (5000, 0)
+    one = read_bucketed(spark, table, key=7)
+    assert one.where("region_id = 7").count() == 2 and one.count() < 500
+
+
+def test_a_clustered_table_skips_other_regions(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("(id * 7919) % 1000 AS region_id", "id AS x").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows share a file
+    try:
+        found = write_table(rows, str(tmp_path / "t"), cluster_by=["region_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [pq.ParquetFile(path) for path in (tmp_path / "t").glob("*.parquet")]
+    groups = [f.metadata.row_group(i).column(0).statistics for f in files for i in range(f.metadata.num_row_groups)]
+    assert len(groups) >= 4 and sum(s.min <= 500 <= s.max for s in groups) == 1
+    assert found.where("region_id = 500").count() == 200
