@@ -1,13 +1,11 @@
 """ARIMA over many series: fitting, the automatic order search, and prediction.
 
-Series are long rows (keys, time, value). They are hash-partitioned by their
-keys into a fixed number of partitions (``repartition(n, *keys)``, which
-adaptive execution leaves alone: it would merge small partitions by bytes,
-not by the CPU the fits cost), and each task fits all series of its
-partition in vectorised batches of at most ``CHUNK`` series (see
-:mod:`panelcast.operators.arima_core`). A series never spans two tasks; the
-work spreads evenly over partitions however skewed other columns are, and
-memory per task is bounded by the chunk size.
+Series come as long rows (keys, time, value) and are gathered into one row each, as
+arrays. A fit is one row too: a series with the order to fit. Rows are dealt out by
+series and order, so the fits of a series are shared by many tasks, and each task
+fits its rows in vectorised batches (see :mod:`panelcast.operators.arima_core`).
+Only a fit and the filter behind predictions run in Python; the search over orders,
+differencing, shock weights and intervals are DataFrame work.
 
 Model tables carry one row per series and model:
 keys, model, p, d, q, with_mean, mean, ar, ma, sigma2, std_err, loglik, aic,
@@ -18,62 +16,28 @@ gets a row with that status instead of failing the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from panelcast.functions.sequences import differencing_order, running_sum, shock_weights
 from panelcast.operators import arima_core as ac
-from panelcast.session import ship_package
+from panelcast.session import checkpointed, ship_package
 
+# Series or fits that are worked on side by side.
 CHUNK = 256
-# Rows handed to one call of a per-partition fitting function (whole series only).
-ROWS_PER_CALL = 50_000
-
-_MODEL_FIELDS = [
-    T.StructField("model", T.StringType()),
-    T.StructField("p", T.IntegerType()),
-    T.StructField("d", T.IntegerType()),
-    T.StructField("q", T.IntegerType()),
-    T.StructField("with_mean", T.BooleanType()),
-    T.StructField("mean", T.DoubleType()),
-    T.StructField("ar", T.ArrayType(T.DoubleType())),
-    T.StructField("ma", T.ArrayType(T.DoubleType())),
-    T.StructField("sigma2", T.DoubleType()),
-    T.StructField("std_err", T.ArrayType(T.DoubleType())),
-    T.StructField("loglik", T.DoubleType()),
-    T.StructField("aic", T.DoubleType()),
-    T.StructField("n_obs", T.LongType()),
-    T.StructField("last_year", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-]
-_MODEL_NAMES = [f.name for f in _MODEL_FIELDS]
-
-_CANDIDATE_FIELDS = [
-    T.StructField("p", T.IntegerType()),
-    T.StructField("d", T.IntegerType()),
-    T.StructField("q", T.IntegerType()),
-    T.StructField("with_mean", T.BooleanType()),
-    T.StructField("loglik", T.DoubleType()),
-    T.StructField("aic", T.DoubleType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("chosen", T.BooleanType()),
-]
-
-_PREDICTION_FIELDS = [
-    T.StructField("model", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("step", T.IntegerType()),
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("std_err", T.DoubleType()),
-    T.StructField("lower", T.DoubleType()),
-    T.StructField("upper", T.DoubleType()),
-]
+Z95 = 1.959963984540054
+# Fits with a root this close to one, seen from inside, are not chosen.
+LARGEST_ROOT = 0.99
+
+ORDER = ("p", "d", "q", "with_mean")
+FIT = "mean double, ar array<double>, ma array<double>, sigma2 double, std_err array<double>, loglik double, aic double, root double, status string"
+FITTED = ("mean", "ar", "ma", "sigma2", "std_err", "loglik", "aic")
+CANDIDATE = "struct<p: int, q: int, with_mean: boolean>"
 
 
 def default_partitions(df: DataFrame) -> int:
@@ -82,78 +46,42 @@ def default_partitions(df: DataFrame) -> int:
     return max(3 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _per_partition(df: DataFrame, keys: Sequence[str], n: int, fn, schema: T.StructType) -> DataFrame:
-    """Run ``fn(pandas frame) -> pandas frame`` on groups of whole series, partition by partition.
+def series_rows(series: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """One row per series: keys, years and values in order, n_obs, last_year, and a status if it can't be fitted."""
+    points = F.array_sort(F.collect_list(F.struct(F.col(time).cast("int").alias("t"), F.col(value).cast("double").alias("v"))))
+    rows = series.groupBy(*keys).agg(points.alias("points")).select(*keys, F.col("points")["t"].alias("years"), F.col("points")["v"].alias("values"))
+    n, span = F.size("years"), F.array_max("years") - F.array_min("years") + 1
+    regular = (span == n) & (F.size(F.array_distinct("years")) == n)
+    return rows.select("*", n.cast("bigint").alias("n_obs"), F.array_max("years").alias("last_year"), F.when(~regular, "irregular").alias("status"))
 
-    Rows are hash-partitioned by key and sorted by key within each partition,
-    so a series' rows are contiguous. Arrow batches are read in order; the
-    rows of the last series of a batch are held back until its end is seen,
-    and ``fn`` is called whenever about ``ROWS_PER_CALL`` rows of whole series
-    are ready. A task's memory is bounded by that, not by its partition size.
-    """
-    keys = list(keys)
 
-    def run(batches):
-        ready: list[pd.DataFrame] = []
-        n_ready = 0
-        carry = None
-        for b in batches:
-            if not len(b):
-                continue
-            if carry is not None:
-                b = pd.concat([carry, b], ignore_index=True)
-            last = b.iloc[-1]
-            same = np.ones(len(b), dtype=bool)
-            for k in keys:
-                col = b[k]
-                same &= (col == last[k]).to_numpy() | (col.isna().to_numpy() & pd.isna(last[k]))
-            carry = b[same]
-            done = b[~same]
-            if len(done):
-                ready.append(done)
-                n_ready += len(done)
-            if n_ready >= ROWS_PER_CALL:
-                out = fn(pd.concat(ready, ignore_index=True))
-                ready, n_ready = [], 0
-                if len(out):
-                    yield out
-        if carry is not None:
-            ready.append(carry)
-        if ready:
-            out = fn(pd.concat(ready, ignore_index=True))
-            if len(out):
-                yield out
-
-    return df.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
-
-
-def _chunks(items: list, size: int = CHUNK):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
-
-
-def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
-    return [df.schema[k] for k in keys]
-
-
-def _series_status(years: np.ndarray) -> str | None:
-    if len(years) and (len(np.unique(years)) != len(years) or years.max() - years.min() + 1 != len(years)):
-        return "irregular"
-    return None
-
-
-def _split_groups(pdf: pd.DataFrame, by: list[str], time: str):
-    if pdf.empty:
-        return []
-    pdf = pdf.sort_values(by + [time], kind="mergesort")
-    return list(pdf.groupby(by, sort=False, dropna=False))
-
-
-def _empty_model(key_vals: dict, status: str, n: int, last, model=None, order=(None, None, None, None)) -> dict:
-    row = {name: None for name in _MODEL_NAMES}
-    row.update(key_vals)
-    row.update(model=model, p=order[0], d=order[1], q=order[2], with_mean=order[3], n_obs=n, last_year=last, status=status)
-    return row
+def _fits(values: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series, with_mean: pd.Series, with_std_err: pd.Series) -> pd.DataFrame:
+    """One fit per row; nothing where there are no values."""
+    found = []
+    rows = list(zip(values, p, d, q, with_mean, with_std_err))
+    for start in range(0, len(rows), CHUNK):
+        part = [row for row in rows[start : start + CHUNK] if row[0] is not None]
+        fits = iter(ac.fit_many([row[0] for row in part], [row[1:5] for row in part]) if part else [])
+        for x, *order, errors in rows[start : start + CHUNK]:
+            fit = next(fits) if x is not None else ac.Fit(None)
+            ok = fit.status == "ok"
+            root = max(ac.max_inverse_root(fit.ar, True), ac.max_inverse_root(fit.ma, False)) if ok else None
+            deviations = ac.opg_std_errors(x, *order, fit.mean, fit.ar, fit.ma, fit.sigma2) if ok and errors else None
+            found.append((fit.mean, fit.ar, fit.ma, fit.sigma2, deviations, fit.loglik, fit.aic, root, fit.status))
+    return pd.DataFrame(found, columns=["mean", "ar", "ma", "sigma2", "std_err", "loglik", "aic", "root", "status"])
+
+
+def once(function: Callable, schema: str, *columns: str | Column) -> Column:
+    """``function`` as a column that filters and projections after it don't work out again."""
+    return F.pandas_udf(function, schema).asNondeterministic()(*columns)
+
+
+def fitted(rows: DataFrame, keys: Sequence[str], with_std_err: bool = False, n_partitions: int | None = None) -> DataFrame:
+    """Fit each row's order (p, d, q, with_mean) to its ``values``, and replace these by ``fit``."""
+    ship_package()
+    # Orders of one size share a batch, where every row has room for the largest.
+    dealt = rows.repartition(n_partitions or default_partitions(rows), *keys, *ORDER).sortWithinPartitions("p", "q", *keys)
+    return dealt.withColumn("fit", once(_fits, FIT, "values", *ORDER, F.lit(with_std_err))).drop("values")
 
 
 # ---------------------------------------------------------------- fixed orders
@@ -181,52 +109,49 @@ def fit_arima(
 
     ``series`` holds (keys, time, value) with value present. The mean is
     estimated only when d = 0 and with_mean is true. One model row per series
-    and order; see the module docstring for the columns. All orders of all
-    series in a bucket are fitted in one batch.
+    and order; see the module docstring for the columns.
     """
-    fits = [_fit_orders(series, part, list(keys), time, value, with_std_err, n_partitions) for part in model_orders(orders)]
-    return reduce(DataFrame.unionByName, fits or [_fit_orders(series, [], list(keys), time, value, with_std_err, n_partitions)])
+    rows = series_rows(series, keys, time, value)
+
+    def fits(part: list[dict]) -> DataFrame:
+        listed = [
+            F.struct(
+                F.lit(str(o["model"])).alias("model"), *(F.lit(int(o[k])).alias(k) for k in ("p", "d", "q")),
+                F.lit(bool(o.get("with_mean")) and int(o["d"]) == 0).alias("with_mean"),
+            )
+            for o in part
+        ]
+        each = rows.withColumn("order", F.explode(F.array(*listed))).select(
+            *keys, "order.*", "n_obs", "last_year", "status", F.when(F.col("status").isNull(), F.col("values")).alias("values")
+        )
+        found = fitted(each, keys, with_std_err, n_partitions)
+        return found.select(*keys, "model", *ORDER, *(f"fit.{c}" for c in FITTED), "n_obs", "last_year", F.coalesce("status", "fit.status").alias("status"))
+
+    none = [{"model": "", "p": 0, "d": 0, "q": 0}]
+    return reduce(DataFrame.unionByName, list(map(fits, model_orders(orders))) or [fits(none).limit(0)])
 
 
-def _fit_orders(series: DataFrame, orders: list[dict], keys: list[str], time: str, value: str, with_std_err: bool, n_partitions: int | None) -> DataFrame:
-    ship_package()
-    n_partitions = n_partitions or default_partitions(series)
-    cands = [
-        (str(o["model"]), int(o["p"]), int(o["d"]), int(o["q"]), bool(o.get("with_mean")) and int(o["d"]) == 0)
-        for o in orders
-    ]
-    rows = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
-    schema = T.StructType(_key_fields(series, keys) + _MODEL_FIELDS)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, todo = [], []
-        for key, g in _split_groups(pdf, keys, "_t"):
-            key = key if isinstance(key, tuple) else (key,)
-            kv = dict(zip(keys, key))
-            years = g["_t"].to_numpy()
-            x = g["_v"].to_numpy(dtype=float)
-            status = _series_status(years)
-            last = int(years.max()) if len(years) else None
-            for name, p, d, q, wm in cands:
-                base = _empty_model(kv, status or "", len(x), last, name, (p, d, q, wm))
-                if status:
-                    out.append(base)
-                else:
-                    todo.append((base, x, (p, d, q, wm)))
-        fits = [f for part in _chunks(todo) for f in ac.fit_many([t[1] for t in part], [t[2] for t in part])]
-        for (base, x, (p, d, q, wm)), fit in zip(todo, fits):
-            base["status"] = fit.status
-            if fit.status == "ok":
-                base.update(mean=fit.mean, ar=fit.ar, ma=fit.ma, sigma2=fit.sigma2, loglik=fit.loglik, aic=fit.aic)
-                if with_std_err:
-                    base["std_err"] = ac.opg_std_errors(x, p, d, q, wm, fit.mean, fit.ar, fit.ma, fit.sigma2)
-            out.append(base)
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    return _per_partition(rows, keys, n_partitions, run, schema)
+# ------------------------------------------------------------- automatic order
 
+def candidate(p, q, with_mean) -> Column:
+    return F.struct(*(F.lit(x).alias(name) if isinstance(x, int) else x.alias(name) for name, x in zip(("p", "q", "with_mean"), (p, q, with_mean)))).cast(CANDIDATE)
+
+
+def first_orders(max_p: int, max_q: int) -> Column:
+    """Where a search starts: four orders, with a constant if d is 0 or 1, and then white noise without one."""
+    constant = F.col("d") <= 1
+    starts = [candidate(min(p, max_p), min(q, max_q), constant) for p, q in ((2, 2), (0, 0), (1, 0), (0, 1))]
+    return F.array_distinct(F.array(*starts, candidate(0, 0, F.lit(False))))
+
+
+def neighbours(best: Column, max_p: int, max_q: int) -> Column:
+    """Orders with p, q or both changed by one, and the same order with the constant toggled."""
+    moves = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b]
+    around = F.array(*(candidate(best["p"] + a, best["q"] + b, best["with_mean"]) for a, b in moves))
+    inside = F.filter(around, lambda o: o["p"].between(0, max_p) & o["q"].between(0, max_q))
+    toggled = F.array(candidate(best["p"], best["q"], ~best["with_mean"]))
+    return F.when(F.col("d") <= 1, F.concat(inside, toggled)).otherwise(inside)
 
-# ------------------------------------------------------------- automatic order
 
 def auto_arima(
     series: DataFrame,
@@ -237,64 +162,71 @@ def auto_arima(
     max_q: int = 5,
     trace: bool = False,
     n_partitions: int | None = None,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda df, _: checkpointed(df),
 ) -> DataFrame:
-    """Stepwise AIC order search and fit per series.
+    """Stepwise AIC order search (Hyndman and Khandakar 2008) and fit per series.
+
+    Repeated KPSS tests choose d. Each round fits, for all series together, the
+    orders that are next to the best ones so far and weren't tried yet; a series
+    whose best order no longer changes is done. A round's fits are saved by
+    ``keep(rows, name)``, which may also give back what an earlier run saved under
+    the name, so that a stopped search goes on where it was.
 
     Without ``trace``: one model row per series (model 'auto'): the chosen
     model, or a row with the failing status. With ``trace``: one row per series
     and candidate fitted (p, d, q, with_mean, loglik, aic, status, chosen).
     """
-    ship_package()
     keys = list(keys)
-    n_partitions = n_partitions or default_partitions(series)
-    rows = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
-    key_fields = _key_fields(series, keys)
-    schema = T.StructType(key_fields + (_CANDIDATE_FIELDS if trace else _MODEL_FIELDS))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out, todo = [], []
-        for key, g in _split_groups(pdf, keys, "_t"):
-            key = key if isinstance(key, tuple) else (key,)
-            kv = dict(zip(keys, key))
-            years = g["_t"].to_numpy()
-            x = g["_v"].to_numpy(dtype=float)
-            status = _series_status(years)
-            if status is None and len(x) < 3:
-                status = "too_short"
-            last = int(years.max()) if len(years) else None
-            if status:
-                if not trace:
-                    out.append(_empty_model(kv, status, len(x), last, "auto"))
-                continue
-            todo.append((kv, x, last))
-        results = [r for part in _chunks(todo) for r in ac.auto_search([t[1] for t in part], max_p, max_q)]
-        for (kv, x, last), (d, tried, best) in zip(todo, results):
-            if trace:
-                for (p, q, wm), (status, fit) in tried.items():
-                    row = dict(kv)
-                    row.update(
-                        p=p, d=d, q=q, with_mean=wm,
-                        loglik=fit.loglik if status != "not_converged" else None,
-                        aic=fit.aic if status != "not_converged" else None,
-                        status=status, chosen=(p, q, wm) == best,
-                    )
-                    out.append(row)
-                continue
-            if best is None:
-                out.append(_empty_model(kv, "not_converged", len(x), last, "auto", (None, d, None, None)))
-                continue
-            p, q, wm = best
-            fit = tried[best][1]
-            row = _empty_model(kv, "ok", len(x), last, "auto", (p, d, q, wm))
-            row.update(mean=fit.mean, ar=fit.ar, ma=fit.ma, sigma2=fit.sigma2, loglik=fit.loglik, aic=fit.aic)
-            out.append(row)
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    return _per_partition(rows, keys, n_partitions, run, schema)
+    rows = series_rows(series, keys, time, value)
+    status = F.coalesce("status", F.when(F.col("n_obs") < 3, "too_short"))
+    rows = rows.drop("years").withColumn("status", status).withColumn("d", F.when(F.col("status").isNull(), differencing_order(F.col("values"))))
+    rows = keep(rows.repartition(*keys), "series")
+    searched = rows.where("status is null").select(*keys, "d", "values")
+    order = ("p", "q", "with_mean")
+    key = F.struct(*order)
+    ok = F.col("status") == "ok"
+    tried = None
+    todo = searched.withColumn("order", F.explode(first_orders(max_p, max_q)))
+    for number in range(2 * (max_p + 1) * (max_q + 1) + 1):
+        found = fitted(todo.select(*keys, "d", "order.*", "values"), keys, n_partitions=n_partitions)
+        rejected = (F.col("fit.status") == "ok") & (F.col("fit.root") > LARGEST_ROOT)
+        usable = F.when(rejected, "rejected").when(F.col("fit.status") == "ok", "ok").otherwise("not_converged")
+        found = keep(found.select(*keys, *ORDER, *(f"fit.{c}" for c in FITTED), usable.alias("status"), F.lit(number).alias("round")), f"round_{number}")
+        if found.isEmpty():
+            tried = found if tried is None else tried
+            break
+        tried = found if tried is None else tried.unionByName(found)
+        best = tried.groupBy(*keys, "d").agg(F.min(F.when(ok, F.struct("aic", "round", *order))).alias("best"), F.collect_set(key.cast(CANDIDATE)).alias("known"))
+        moved = best.where(F.col("best.round") == number)
+        following = moved.select(*keys, F.explode(F.array_except(neighbours(F.col("best"), max_p, max_q), F.col("known"))).alias("order"))
+        todo = searched.join(following, keys)
+    if trace:
+        chosen = F.min(F.when(ok, F.struct("aic", "round", *order))).over(Window.partitionBy(*keys))
+        fit_known = F.col("status") != "not_converged"
+        return tried.withColumn("best", chosen).select(
+            *keys, *ORDER, *(F.when(fit_known, F.col(c)).alias(c) for c in ("loglik", "aic")), "status",
+            F.coalesce(key.eqNullSafe(F.struct(*(F.col("best")[c].alias(c) for c in order))), F.lit(False)).alias("chosen"),
+        )
+    model = F.struct("aic", "round", *order, *(c for c in FITTED if c != "aic"))
+    best = tried.where(ok).groupBy(*keys).agg(F.min(model).alias("best"))
+    joined = rows.join(best, keys, "left")
+    return joined.select(
+        *keys, F.lit("auto").alias("model"), "best.p", "d", "best.q", "best.with_mean", *(f"best.{c}" for c in FITTED),
+        "n_obs", "last_year", F.coalesce("status", F.when(F.col("best").isNull(), "not_converged").otherwise("ok")).alias("status"),
+    )
 
 
 # ------------------------------------------------------------------ prediction
 
+def _filtered(values: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series, mean: pd.Series, ar: pd.Series, ma: pd.Series, sigma2: pd.Series, horizon: pd.Series) -> pd.DataFrame:
+    """Predictions over each series and then its horizon, and their variances."""
+    models, found = list(zip(p, d, q, mean, ar, ma, sigma2)), []
+    for start in range(0, len(values), CHUNK):
+        part = slice(start, start + CHUNK)
+        found += ac.predict_many(list(values[part]), models[part], horizon[part].tolist())
+    return pd.DataFrame(found, columns=["prediction", "variance"])
+
+
 def arima_predict(
     models: DataFrame,
     series: DataFrame,
@@ -314,75 +246,33 @@ def arima_predict(
     After ``last_year`` come forecasts for steps 1..h, where h is the model
     row's ``horizon`` column when given, else ``end - last_year``; their
     standard error is sqrt(sigma2 * sum psi_j^2) over the integrated model's
-    psi weights, or with ``filter_variance`` the filter's own. Only series values up to ``last_year`` are used. lower/upper
-    are the 95% band. Models whose status isn't 'ok' give nothing.
-
-    Each model row is joined to its series' rows by key, and the joined rows
-    are partitioned by key so a task holds whole series with their models.
+    psi weights, or with ``filter_variance`` the filter's own. Only series values
+    up to ``last_year`` are used. lower/upper are the 95% band. Models whose status
+    isn't 'ok' give nothing.
     """
     ship_package()
     keys = list(keys)
-    n_partitions = n_partitions or default_partitions(series)
-    hcol = [F.col(horizon).cast("int").alias("_h")] if horizon else [F.lit(None).cast("int").alias("_h")]
-    m = models.where(F.col("status") == "ok").select(
-        *keys,
-        F.struct(
-            F.col("model").alias("model"), F.col("p").alias("p"), F.col("d").alias("d"), F.col("q").alias("q"),
-            F.col("mean").alias("mean"), F.col("ar").alias("ar"), F.col("ma").alias("ma"),
-            F.col("sigma2").alias("sigma2"), F.col("last_year").alias("last"), *hcol,
-        ).alias("_m"),
+    ahead = F.lit(0) if end is None else F.lit(end) - F.col("last")
+    steps = F.greatest(F.coalesce(F.col(horizon), ahead) if horizon else ahead, F.lit(0)).cast("int")
+    fits = models.where(F.col("status") == "ok").withColumnRenamed("last_year", "last").select(
+        *keys, "model", "p", "d", "q", F.coalesce("mean", F.lit(0.0)).alias("mean"), "ar", "ma", "sigma2", "last", steps.alias("h")
+    )
+    rows = series_rows(series, keys, time, value).select(*keys, "years", "values").join(fits, keys)
+    rows = rows.withColumn("n", F.size(F.filter("years", lambda year: year <= F.col("last")))).where("n > 0")
+    rows = rows.withColumns({c: F.slice(c, F.lit(1), F.col("n")) for c in ("years", "values")})
+    found = rows.repartition(n_partitions or default_partitions(series), *keys, "model").withColumn(
+        "found", once(_filtered, "prediction array<double>, variance array<double>", "values", "p", "d", "q", "mean", "ar", "ma", "sigma2", "h")
     )
-    s = series.select(*keys, F.col(time).cast("int").alias("_t"), F.col(value).cast("double").alias("_v"))
-    rows = s.join(m, keys, "inner").select(
-        *keys, "_t", "_v", F.to_json("_m").alias("_model"), F.col("_m.model").alias("_name"),
+    variance = F.col("found.variance")
+    if not filter_variance:
+        squares = F.transform(shock_weights(F.col("ar"), F.col("ma"), F.col("d"), F.col("h")), lambda w: w * w * F.col("sigma2"))
+        variance = F.concat(F.slice(variance, F.lit(1), F.col("n")), F.when(F.col("h") > 0, running_sum(squares)).otherwise(F.array().cast("array<double>")))
+    each = found.select(
+        *keys, "model", "n", "years", F.posexplode(F.arrays_zip(F.col("found.prediction").alias("prediction"), variance.alias("variance"))).alias("at", "out")
     )
-    schema = T.StructType(_key_fields(series, keys) + _PREDICTION_FIELDS)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        import json
-
-        jobs = []
-        for key, g in _split_groups(pdf, keys + ["_name"], "_t"):
-            key = key if isinstance(key, tuple) else (key,)
-            rd = json.loads(g["_model"].iat[0])
-            years = g["_t"].to_numpy()
-            x = g["_v"].to_numpy(dtype=float)
-            last = int(rd["last"])
-            keep = years <= last
-            years, x = years[keep], x[keep]
-            if len(x) == 0:
-                continue
-            if rd.get("_h") is not None:
-                h = int(rd["_h"])
-            elif end is not None:
-                h = max(int(end) - last, 0)
-            else:
-                h = 0
-            model = (int(rd["p"]), int(rd["d"]), int(rd["q"]), float(rd.get("mean") or 0.0),
-                     list(rd.get("ar") or []), list(rd.get("ma") or []), float(rd["sigma2"]))
-            jobs.append((key[:-1], rd["model"], years, x, model, h))
-        out = []
-        for part in _chunks(jobs):
-            preds = ac.predict_many([j[3] for j in part], [j[4] for j in part], [j[5] for j in part], filter_variance)
-            for (key, model, years, x, _, h), (p_x, v_x, fc, fv) in zip(part, preds):
-                kv = dict(zip(keys, key))
-                if in_sample:
-                    for yr, pr, vr in zip(years, p_x, v_x):
-                        se = float(np.sqrt(vr)) if np.isfinite(vr) else None
-                        pv = float(pr) if np.isfinite(pr) else None
-                        row = dict(kv)
-                        row.update(model=model, year=int(yr), step=0, prediction=pv, std_err=se,
-                                   lower=None if pv is None or se is None else pv - ac.Z95 * se,
-                                   upper=None if pv is None or se is None else pv + ac.Z95 * se)
-                        out.append(row)
-                last = int(years.max())
-                for step in range(1, h + 1):
-                    pv = float(fc[step - 1])
-                    se = float(np.sqrt(fv[step - 1]))
-                    row = dict(kv)
-                    row.update(model=model, year=last + step, step=step, prediction=pv, std_err=se,
-                               lower=pv - ac.Z95 * se, upper=pv + ac.Z95 * se)
-                    out.append(row)
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
-    return _per_partition(rows, keys, n_partitions, run, schema)
+    step = F.greatest(F.col("at") - F.col("n") + 1, F.lit(0))
+    prediction, std_err = (F.nanvl(x, F.lit(None).cast("double")) for x in (F.col("out.prediction"), F.sqrt("out.variance")))
+    each = each.select(*keys, "model", (F.element_at("years", 1) + F.col("at")).alias("year"), step.alias("step"), prediction.alias("prediction"), std_err.alias("std_err"))
+    band = Z95 * F.col("std_err")
+    each = each.withColumns({"lower": F.col("prediction") - band, "upper": F.col("prediction") + band})
+    return each if in_sample else each.where("step > 0")

@@ -1,7 +1,6 @@
-"""Numerical core of the ARIMA jobs: exact likelihood, fitting, search and prediction.
+"""Numerical core of the ARIMA jobs: the exact likelihood of a series, its maximum, and its predictions.
 
-Runs inside Spark tasks on a batch of series at once (one grouped pandas call
-holds many series). Every routine is vectorised over the batch, so the cost of
+Runs inside Spark tasks on a batch of series at once. Every routine is vectorised over the batch, so the cost of
 the Python loop over time steps is shared by all series in it.
 
 Model. With z the d-th difference of x,
@@ -36,7 +35,6 @@ SETTLED = 1e-13
 # A fit with MA terms begins at chosen points and at the best TRIED of SPREAD others.
 # All are followed for a few steps, and the best FINISHED of them to the end.
 SPREAD, TRIED, FINISHED = 40, 3, 3
-Z95 = 1.959963984540054
 
 
 # --------------------------------------------------------------------------- maps
@@ -131,29 +129,32 @@ def arma_acov(phi: np.ndarray, theta: np.ndarray, lags: int) -> np.ndarray:
 
 # ------------------------------------------------------------------- likelihood
 
-def forecast_variance(gamma: np.ndarray, n: int, h: int, d: int) -> np.ndarray:
-    """Relative variance of the errors of steps 1..h after ``n`` values, for one series.
+def forecast_variance(later: np.ndarray, var: np.ndarray, d: int) -> np.ndarray:
+    """Relative variance of the errors of steps 1..h, for one series.
 
-    The errors are those of the best predictions from the finite past; with
-    ``d`` > 0 they add up over the steps, as differences do.
+    ``later[k, i]`` weighs the value i + 1 steps back in the prediction of step k + 1,
+    ``var`` has the variances of the steps' own shocks. With ``d`` > 0 errors add up
+    over the steps, as differences do.
     """
-    order = np.arange(n + h)
-    covariance = gamma[np.abs(order[:, None] - order)]
-    # Each value is a sum of innovations; those after the n-th are not yet known.
-    new = np.linalg.cholesky(covariance)[n:, n:]
+    # How much of each shock is in the error of each step.
+    shares = np.eye(len(var))
+    for step in range(1, len(var)):
+        shares[step] += later[step, :step] @ shares[:step][::-1]
     for _ in range(d):
-        new = np.cumsum(new, axis=0)
-    return (new * new).sum(axis=1)
+        shares = np.cumsum(shares, axis=0)
+    return (shares * shares) @ var
 
 
 def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int = 0):
     """Levinson-Durbin pass over centred series.
 
     gamma (B, >= N + horizon) autocovariances; z (B, N) centred values, left
-    aligned, series b holding n[b] values. Returns (pred, var) of shape
-    (B, N + horizon): for t < n[b] the exact one-step prediction of z_t given
+    aligned, series b holding n[b] values. Returns (pred, var, later); pred and var have
+    shape (B, N + horizon): for t < n[b] the exact one-step prediction of z_t given
     z_0..z_{t-1} and its relative variance; for n[b] <= t < n[b] + horizon the
-    exact multi-step forecast from the end of the series (var is then unused).
+    exact multi-step forecast from the end of the series, and the variance that a
+    one-step prediction would have. ``later`` (B, horizon, horizon) has the weights
+    that these one-step predictions give to the values before them, the last first.
     """
     b, width = z.shape
     total = width + horizon
@@ -164,6 +165,7 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
     var = np.zeros((b, total))
     v = gamma[:, 0].copy()
     var[:, 0] = v
+    later = np.zeros((b, horizon, horizon))
     last = n + horizon
     steps = int(last.max()) if len(n) else 0
     quiet = 0
@@ -181,6 +183,8 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
         future = (t >= n) & (t < last)
         if future.any():
             zf[future, t] = p_t[future]
+            weights = phi[future, : min(t, horizon)]
+            later[future, t - n[future], : weights.shape[1]] = weights
         # Once the weights no longer change, one filter serves the rest of a long series.
         quiet = quiet + 1 if t > 50 and not np.any(np.abs(kappa) > SETTLED) else 0
         if quiet == 20 and t < n.min() - 1:
@@ -188,17 +192,18 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
             past = np.lib.stride_tricks.sliding_window_view(zf[:, t + 1 - lags : steps - 1], lags, axis=1)
             pred[:, t + 1 : steps] = np.einsum("btl,bl->bt", past, phi[:, :lags][:, ::-1])
             var[:, t + 1 : steps] = v[:, None]
+            later[:, :, : min(t, horizon)] = phi[:, None, : min(t, horizon)]
             for h in range(int(n.min()), steps):
                 ahead = (h >= n) & (h < last)
                 pred[:, h] = np.einsum("bi,bi->b", phi[:, :lags], zf[:, h - lags : h][:, ::-1])
                 zf[ahead, h] = pred[ahead, h]
             break
-    return pred, var
+    return pred, var, later
 
 
 def concentrated_loglik(gamma: np.ndarray, z: np.ndarray, n: np.ndarray):
     """Exact log-likelihood with sigma2 concentrated out, and the sigma2 estimate."""
-    pred, var = innovations(gamma, z, n)
+    pred, var, _ = innovations(gamma, z, n)
     b, width = z.shape
     t = np.arange(width)[None, :]
     live = t < n[:, None]
@@ -498,184 +503,36 @@ def max_inverse_root(coefs: list[float], ar: bool) -> float:
     return float(np.max(np.abs(roots))) if len(roots) else 0.0
 
 
-# ----------------------------------------------------------------- KPSS and d
-
-def kpss_eta(y: np.ndarray) -> float | None:
-    """KPSS level statistic with Bartlett long-run variance, l = floor(4 (m/100)^(1/4))."""
-    m = len(y)
-    if m < 2:
-        return None
-    if np.all(y == y[0]):
-        return None
-    e = y - y.mean()
-    s = np.cumsum(e)
-    lags = int(math.floor(4.0 * (m / 100.0) ** 0.25))
-    s2 = float(np.dot(e, e))
-    for j in range(1, lags + 1):
-        s2 += 2.0 * (1.0 - j / (lags + 1.0)) * float(np.dot(e[j:], e[:-j]))
-    s2 /= m
-    if s2 <= 0:
-        return None
-    return float(np.dot(s, s) / (m * m * s2))
-
-
-def differencing_order(x: np.ndarray, max_d: int = 2, critical: float = 0.463) -> int:
-    """Difference while the KPSS statistic exceeds the 5% value, at most ``max_d`` times."""
-    d, y = 0, np.asarray(x, float)
-    while d < max_d:
-        eta = kpss_eta(y)
-        if eta is None or eta <= critical:
-            break
-        y = np.diff(y)
-        d += 1
-    return d
-
-
-# --------------------------------------------------------------- stepwise search
-
-def _neighbours(p, q, c, d, max_p, max_q):
-    out = []
-    for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
-        pp, qq = p + dp, q + dq
-        if 0 <= pp <= max_p and 0 <= qq <= max_q:
-            out.append((pp, qq, c))
-    if d <= 1:
-        out.append((p, q, not c))
-    return out
-
-
-def _admissible(fit: Fit, p: int, q: int) -> str:
-    if fit.status != "ok":
-        return "not_converged"
-    if max_inverse_root(fit.ar, True) > 0.99 or max_inverse_root(fit.ma, False) > 0.99:
-        return "rejected"
-    return "ok"
-
-
-def auto_search(series: list[np.ndarray], max_p: int = 5, max_q: int = 5, max_iter: int = 200):
-    """Stepwise AIC search (Hyndman and Khandakar 2008) for each series, batched.
-
-    d comes from repeated KPSS tests. The search starts from the best of
-    (2,d,2), (0,d,0), (1,d,0), (0,d,1), with a constant when d <= 1, and
-    (0,d,0) without; it then moves to the best neighbour with lower AIC until
-    none is lower. Each round fits, in one batch, every candidate that any
-    series still needs. Returns per series (d, tried, best): ``tried`` maps
-    (p, q, with_mean) to (status, Fit), ``best`` is the chosen key or None.
-    """
-    states = []
-    for x in series:
-        d = differencing_order(np.asarray(x, float))
-        c = d <= 1
-        start = [(2, 2, c), (0, 0, c), (1, 0, c), (0, 1, c)]
-        if c:
-            start.append((0, 0, False))
-        start = [(min(p, max_p), min(q, max_q), w) for p, q, w in start]
-        states.append({"d": d, "tried": {}, "frontier": list(dict.fromkeys(start)), "best": None, "done": False})
-    while not all(st["done"] for st in states):
-        jobs = [
-            (i, key)
-            for i, st in enumerate(states)
-            if not st["done"]
-            for key in st["frontier"]
-            if key not in st["tried"]
-        ]
-        if jobs:
-            fits = fit_many(
-                [series[i] for i, _ in jobs],
-                [(k[0], states[i]["d"], k[1], k[2]) for i, k in jobs],
-                max_iter=max_iter,
-            )
-            for (i, key), fit in zip(jobs, fits):
-                states[i]["tried"][key] = (_admissible(fit, key[0], key[1]), fit)
-        for st in states:
-            if st["done"]:
-                continue
-            tried = st["tried"]
-            cands = [k for k in st["frontier"] if tried[k][0] == "ok"]
-            new = min(cands, key=lambda k: tried[k][1].aic) if cands else None
-            best = st["best"]
-            if new is not None and (best is None or tried[new][1].aic < tried[best][1].aic):
-                st["best"] = new
-                st["frontier"] = _neighbours(new[0], new[1], new[2], st["d"], max_p, max_q)
-            else:
-                st["done"] = True
-    return [(st["d"], st["tried"], st["best"]) for st in states]
-
-
 # ------------------------------------------------------------------- prediction
 
-def psi_weights(ar: list[float], ma: list[float], d: int, h: int) -> np.ndarray:
-    """MA(infinity) weights psi_0..psi_{h-1} of the integrated model."""
-    psi = np.zeros(h)
-    if h == 0:
-        return psi
-    psi[0] = 1.0
-    for j in range(1, h):
-        s = ma[j - 1] if j - 1 < len(ma) else 0.0
-        for i in range(1, min(j, len(ar)) + 1):
-            s += ar[i - 1] * psi[j - i]
-        psi[j] = s
-    for _ in range(d):
-        psi = np.cumsum(psi)
-    return psi
-
-
-def predict_many(series, models, horizons, filter_variance=False):
+def predict_many(series, models, horizons):
     """In-sample one-step predictions and forecasts for many fitted series at once.
 
-    The variance of forecasts comes from the psi weights, as if the past were
-    endless, or with ``filter_variance`` from the values that there are.
-
     series[i]: undifferenced values; models[i]: (p, d, q, mean, ar, ma, sigma2);
-    horizons[i]: steps to forecast past the end. Returns per series
-    (pred, var, fc, fc_var): pred and var over the n values (NaN for the first
-    d), fc and fc_var over the horizon.
+    horizons[i]: steps to forecast past the end. Returns per series (pred, var) over
+    its values and then the horizon, NaN for the first d. Variances are the filter's:
+    they count on the values that there are, not on an endless past.
     """
-    b = len(series)
-    if b == 0:
-        return []
-    zs, pp, qq = [], 0, 0
-    for x, (p, d, q, *_rest) in zip(series, models):
-        zs.append(difference(np.asarray(x, float), d))
-        pp, qq = max(pp, p), max(qq, q)
-    width = max(max(len(z) for z in zs), 1)
-    hmax = max(max(horizons), 0)
-    phi = np.zeros((b, pp))
-    theta = np.zeros((b, qq))
+    zs = [difference(np.asarray(x, float), model[1]) for x, model in zip(series, models)]
+    b, width, hmax = len(series), max(1, *map(len, zs)), max(horizons)
+    phi, theta = (np.zeros((b, max(len(model[k]) for model in models))) for k in (4, 5))
     z = np.zeros((b, width))
-    n = np.zeros(b, dtype=np.int64)
-    mu = np.zeros(b)
-    for i, (zi, (p, d, q, mean, ar, ma, sigma2)) in enumerate(zip(zs, models)):
-        phi[i, :p] = ar
-        theta[i, :q] = ma
-        mu[i] = mean or 0.0
-        z[i, : len(zi)] = zi - mu[i]
-        n[i] = len(zi)
-    gamma = arma_acov(phi, theta, width + hmax)
-    pred, var = innovations(gamma, z, n, hmax)
+    n = np.array(list(map(len, zs)), np.int64)
+    mu = np.array([model[3] or 0.0 for model in models])
+    for i, (zi, (_, _, _, _, ar, ma, _)) in enumerate(zip(zs, models)):
+        phi[i, : len(ar)], theta[i, : len(ma)], z[i, : len(zi)] = ar, ma, zi - mu[i]
+    pred, var, later = innovations(arma_acov(phi, theta, width + hmax), z, n, hmax)
     out = []
-    for i, (x, (p, d, q, mean, ar, ma, sigma2)) in enumerate(zip(series, models)):
-        x = np.asarray(x, float)
-        ni = int(n[i])
-        zhat = pred[i, :ni] + mu[i]
-        # x_t = z_t + (x_t - z_t), where x_t - z_t depends only on earlier x.
-        p_x = np.full(len(x), np.nan)
-        v_x = np.full(len(x), np.nan)
-        zi = zs[i]
-        p_x[d:] = zhat + (x[d:] - zi)
-        v_x[d:] = var[i, :ni] * sigma2
-        h = int(horizons[i])
-        fz = pred[i, ni : ni + h] + mu[i]
-        f = fz
+    for i, (x, zi, (_, d, _, _, _, _, sigma2), h) in enumerate(zip(series, zs, models, horizons)):
+        x, end = np.asarray(x, float), len(zi)
+        forecast = pred[i, end : end + h] + mu[i]
         for level in range(d - 1, -1, -1):
-            last = difference(x, level)[-1]
-            f = last + np.cumsum(f)
-        psi = psi_weights(list(ar), list(ma), d, h)
-        fv = sigma2 * np.cumsum(psi * psi)
-        if filter_variance and h:
-            # What lies more than a thousand values back no longer matters.
-            fv = sigma2 * forecast_variance(gamma[i], min(ni, 1000), h, d)
-        out.append((p_x, v_x, np.asarray(f, float), fv))
+            forecast = difference(x, level)[-1] + np.cumsum(forecast)
+        # x_t = z_t + (x_t - z_t), where x_t - z_t depends only on earlier x.
+        known = pred[i, :end] + mu[i] + (x[d:] - zi)
+        ahead = forecast_variance(later[i, :h, :h], var[i, end : end + h], d)
+        first = np.full(d, np.nan)
+        out.append((np.concatenate([first, known, forecast]), sigma2 * np.concatenate([first, var[i, :end], ahead])))
     return out
 
 
@@ -712,7 +569,7 @@ def opg_std_errors(x: np.ndarray, p: int, d: int, q: int, with_mean: bool, mean,
         s2 = par_rows[:, -1]
         gamma = arma_acov(phi if p else np.zeros((r, 0)), th if q else np.zeros((r, 0)), m)
         zc = zs[None, :] - mu[:, None]
-        pred, var = innovations(gamma, zc, np.full(r, m, dtype=np.int64))
+        pred, var, _ = innovations(gamma, zc, np.full(r, m, dtype=np.int64))
         e = zc - pred[:, :m]
         vv = var[:, :m] * s2[:, None]
         with np.errstate(divide="ignore", invalid="ignore"):

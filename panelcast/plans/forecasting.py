@@ -7,14 +7,12 @@ keep models, forecasts and scores as tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.distributions import normal_sf
 from panelcast.operators import arima as ar
-from panelcast.operators.arima_core import Z95
+from panelcast.operators.arima import Z95
 from panelcast.operators.metrics import score
 from panelcast.operators.panel import filter_entity
 from panelcast.operators.splits import expanding_folds, holdout_counts
@@ -299,52 +297,31 @@ def select_model(spark: SparkSession, data_dir: str, scores: DataFrame | None =
 
 # ------------------------------------------------------------- all series, resumable
 
-def forecast_all_series(spark: SparkSession, data_dir: str, out: str | None = None, n_parts: int = 16) -> DataFrame:
+def forecast_all_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit the automatic model for every region and forecast through 2028, resumably.
 
-    The series are written once, in ``n_parts`` hash parts. The models and then
-    the forecasts of each part are written by jobs of their own, and a mark after
-    each says that it is whole, so a rerun after a stop repeats neither. All this
-    lies in a folder named after the series' contents: with changed data the
-    work starts anew. Regions without an 'ok' model get one row with their status.
+    Every round of the order search, the models and the forecasts are tables of their
+    own, and a mark after each says that it is whole, so a rerun after a stop repeats
+    none of them. All this lies in a folder named after the series' contents: with
+    changed data the work starts anew. Regions without an 'ok' model get one row with
+    their status.
     """
-    series_all = gdp_series(spark, data_dir, FIRST_YEAR, TRAIN_END)
+    series = gdp_series(spark, data_dir, FIRST_YEAR, TRAIN_END)
     regions = read_table(spark, data_dir, "econ_panel").select("region_id").distinct()
-    content = series_all.unionByName(regions, allowMissingColumns=True).agg(F.count("*"), F.bit_xor(F.xxhash64(*KEYS, "year", "rgdpe"))).first()
-    base = f"{out or source_table_dir(spark, 'forecast_all_series', data_dir)}/{content[0]}_{content[1] or 0}_{n_parts}"
+    content = series.unionByName(regions, allowMissingColumns=True).agg(F.count("*"), F.bit_xor(F.xxhash64(*KEYS, "year", "rgdpe"))).first()
+    base = f"{out or source_table_dir(spark, 'forecast_all_series', data_dir)}/{content[0]}_{content[1] or 0}"
 
-    def once(name: str, rows: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        """The table ``name``, written unless its mark exists; the mark comes after the table."""
+    def once(rows: DataFrame, name: str) -> DataFrame:
+        """The table ``name``, written from ``rows`` unless its mark exists; the mark comes after the table."""
         if not path_exists(spark, f"{base}/done/{name}"):
-            write_table(rows(), f"{base}/{name}", partition_by)
+            write_table(rows, f"{base}/{name}")
             write_table(spark.range(1), f"{base}/done/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
-    def part(df: DataFrame) -> DataFrame:
-        return df.withColumn("part", F.pmod(F.xxhash64("region_id", F.lit("part")), F.lit(n_parts)).cast("int")).repartition("part")
-
-    series_parts = once("series", lambda: part(series_all), ["part"])
-    region_parts = once("regions", lambda: part(regions), ["part"])
-    for i in range(n_parts):
-        series = series_parts.where(F.col("part") == i).drop("part")
-        models = once(f"models/part={i}", lambda series=series: ar.auto_arima(series, KEYS, "year", "rgdpe"))
-
-        def forecasts(series: DataFrame = series, models: DataFrame = models, i: int = i) -> DataFrame:
-            pred = ar.arima_predict(models, series, KEYS, "year", "rgdpe", end=PROJECT_TO).where(
-                (F.col("step") >= 1) & (F.col("year") <= PROJECT_TO)
-            )
-            fc = pred.select(*KEYS, "year", "step", "prediction", "std_err", "lower", "upper", F.lit("ok").alias("status"))
-            failed = (
-                region_parts.where(F.col("part") == i).drop("part")
-                .join(models.where(F.col("status") == "ok").select(*KEYS), KEYS, "left_anti")
-                .join(models.select(*KEYS, "status"), KEYS, "left")
-                .select(
-                    *KEYS, F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("step"),
-                    *[F.lit(None).cast("double").alias(c) for c in ("prediction", "std_err", "lower", "upper")],
-                    F.coalesce("status", F.lit("too_short")).alias("status"),
-                )
-            )
-            return fc.unionByName(failed)
-
-        once(f"forecasts/part={i}", forecasts)
-    return spark.read.parquet(f"{base}/forecasts").drop("part")
+    models = once(ar.auto_arima(series, KEYS, "year", "rgdpe", keep=once), "models")
+    pred = ar.arima_predict(models, series, KEYS, "year", "rgdpe", end=PROJECT_TO, in_sample=False)
+    fc = pred.select(*KEYS, "year", "step", "prediction", "std_err", "lower", "upper", F.lit("ok").alias("status"))
+    ended = models.where((F.col("status") == "ok") & (F.col("last_year") < PROJECT_TO)).select(*KEYS)
+    failed = regions.join(ended, KEYS, "left_anti").join(models.select(*KEYS, "status"), KEYS, "left")
+    blank = failed.select(*KEYS, F.coalesce("status", F.lit("too_short")).alias("status"))
+    return once(fc.unionByName(blank, allowMissingColumns=True), "forecasts")

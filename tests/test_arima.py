@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.functions import sequences as sq
 from panelcast.operators import arima as ar
 from panelcast.operators import arima_core as ac
 from panelcast.operators.metrics import score
@@ -29,7 +30,7 @@ def test_exact_likelihood_matches_dense_normal():
     cov = np.array([[gam[abs(i - j)] for j in range(35)] for i in range(35)]) * 2.5
     _, logdet = np.linalg.slogdet(cov)
     dense = -0.5 * (35 * np.log(2 * np.pi) + logdet + x @ np.linalg.solve(cov, x))
-    pred, var = ac.innovations(ac.arma_acov(phi, theta, 35), x[None, :], np.array([35]))
+    pred, var, _ = ac.innovations(ac.arma_acov(phi, theta, 35), x[None, :], np.array([35]))
     e, v = x - pred[0, :35], var[0, :35] * 2.5
     assert -0.5 * np.sum(np.log(2 * np.pi * v) + e * e / v) == pytest.approx(dense, rel=1e-10)
 
@@ -63,9 +64,9 @@ def test_interval_coverage():
     fits = ac.fit_many([x[:80] for x in xs], [(1, 0, 0, True)] * 200)
     models = [(1, 0, 0, f.mean, f.ar, f.ma, f.sigma2) for f in fits]
     preds = ac.predict_many([x[:80] for x in xs], models, [1] * 200)
-    for x, (_, _, fc, fv) in zip(xs, preds):
+    for x, (predicted, variance) in zip(xs, preds):
         total += 1
-        hits += abs(x[80] - fc[0]) <= 1.959964 * np.sqrt(fv[0])
+        hits += abs(x[80] - predicted[80]) <= 1.959964 * np.sqrt(variance[80])
     assert 0.88 <= hits / total <= 0.99
 
 
@@ -133,7 +134,7 @@ def test_fitting_in_small_chunks_gives_the_same_models(spark, monkeypatch):
         return {r.region_id: (r.status, r.aic) for r in rows}
 
     whole = fitted()
-    monkeypatch.setattr(ar, "ROWS_PER_CALL", 7)
+    monkeypatch.setattr(ar, "CHUNK", 2)
     chunked = fitted()
     assert chunked.keys() == whole.keys()
     for k, (status, aic) in whole.items():
@@ -170,43 +171,55 @@ def test_long_series_and_high_order():
     assert abs(exact - long.loglik) < 1e-6
 
 
-def test_forecast_variance_from_a_short_past():
-    # An MA(1) that has one value: the next value's error keeps some of the first shock.
-    theta = 0.5
-    gamma = np.array([1 + theta**2, theta, 0.0, 0.0])
-    known = (1 + theta**2) - theta**2 / (1 + theta**2)
-    assert np.allclose(ac.forecast_variance(gamma, 1, 2, 0), [known, 1 + theta**2])
+@pytest.mark.parametrize("d", [0, 1, 2])
+def test_forecast_variance_from_the_values_there_are(d):
+    # The errors of the best predictions from the past, by the whole covariance matrix of past and future.
+    phi, theta, n, h = [0.5, 0.3], [0.8], 4, 6
+    gamma = ac.arma_acov(np.array([phi]), np.array([theta]), n + h)[0]
+    covariance = gamma[np.abs(np.subtract.outer(np.arange(n + h), np.arange(n + h)))]
+    past, both, future = covariance[:n, :n], covariance[:n, n:], covariance[n:, n:]
+    left = future - both.T @ np.linalg.solve(past, both)
+    sums = np.linalg.matrix_power(np.tri(h), d)
+    x = np.arange(n + d, dtype=float) ** 2
+    _, variance = ac.predict_many([x], [(2, d, 1, 0.0, phi, theta, 2.0)], [h])[0]
+    assert np.allclose(variance[n + d :], 2 * np.diag(sums @ left @ sums.T))
 
 
-def test_constant_series_is_not_differenced():
-    for value in (0.1, 1 / 3, 1e9 + 0.7):
-        x = np.full(61, value)
-        assert ac.kpss_eta(x) is None and ac.differencing_order(x) == 0
+def test_constant_series_is_not_differenced(spark):
+    rows = spark.createDataFrame([([value] * 61,) for value in (0.1, 1 / 3, 1e9 + 0.7)], "x array<double>")
+    assert {tuple(r) for r in rows.select(sq.kpss_eta(F.col("x")), sq.differencing_order(F.col("x"))).collect()} == {(None, 0)}
 
 
 def test_forecast_of_all_series_resumes_and_follows_the_source(spark, tmp_path, monkeypatch):
-    source = tmp_path / "data"
+    source, out = tmp_path / "data", tmp_path / "out"
     panel = spark.read.parquet(f"{data_dir('sf0.001')}/econ_panel.parquet")
     few = panel.where(F.col("region_id").isin([r[0] for r in panel.select("region_id").distinct().orderBy("region_id").limit(4).collect()]))
     few.write.parquet(f"{source}/econ_panel.parquet")
-    fitted = []
-    search = fj.ar.auto_arima
-    monkeypatch.setattr(fj.ar, "auto_arima", lambda *a, **b: fitted.append(1) or search(*a, **b))
-    predict = fj.ar.arima_predict
+    written = []
+    write = fj.write_table
 
-    def stop(*_, **__):
-        raise RuntimeError("stopped between the models and the forecasts")
+    def stop(df, path, *rest):
+        if len(written) == 7:
+            raise RuntimeError("stopped within the search")
+        written.append(path)
+        return write(df, path, *rest)
 
-    monkeypatch.setattr(fj.ar, "arima_predict", stop)
+    monkeypatch.setattr(fj, "write_table", stop)
     with pytest.raises(RuntimeError):
-        fj.forecast_all_series(spark, str(source), str(tmp_path / "out"), n_parts=2)
-    assert len(fitted) == 1
-    monkeypatch.setattr(fj.ar, "arima_predict", predict)
-    first = fj.forecast_all_series(spark, str(source), str(tmp_path / "out"), n_parts=2)
-    assert len(fitted) == 2 and first.select("region_id").distinct().count() == 4
+        fj.forecast_all_series(spark, str(source), str(out))
+    before = set(written)
+    assert any("round_1" in path for path in before)
+    written = [""] * 8  # no stop any more
+    first = fj.forecast_all_series(spark, str(source), str(out))
+    # Only the table that was cut off by the stop may be written again.
+    assert len(before & set(written)) <= 1 and first.select("region_id").distinct().count() == 4
+    written = [""] * 8
+    assert fj.forecast_all_series(spark, str(source), str(out)).count() == first.count() and len(written) == 8
+    whole = fj.forecast_all_series(spark, str(source), str(tmp_path / "other"))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, first.collect()))
     before = {(r.region_id, r.year): r.prediction for r in first.collect()}
     few.withColumn("rgdpe", F.col("rgdpe") * 2).write.parquet(f"{tmp_path}/more/econ_panel.parquet")
-    second = fj.forecast_all_series(spark, f"{tmp_path}/more", str(tmp_path / "out"), n_parts=2)
+    second = fj.forecast_all_series(spark, f"{tmp_path}/more", str(out))
     after = {(r.region_id, r.year): r.prediction for r in second.collect()}
     assert set(after) == set(before)
     assert all(v is None or abs(after[k] / v - 2) < 0.05 for k, v in before.items())
