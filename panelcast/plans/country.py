@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from panelcast.operators.panel import filter_entity
 from panelcast.plans import diagnostics, forecasting
 from panelcast.session import table_dir, write_table
-from panelcast.sources.panel import read_table, table_path
+from panelcast.sources.panel import largest_country, read_table, table_path
 
 START, END = 2000, 2028
 
 
-def largest_country(regions: DataFrame) -> str | None:
-    """The countrycode with the most regions; of several, the first."""
-    row = regions.where("countrycode is not null").groupBy("countrycode").count().orderBy(F.desc("count"), "countrycode").first()
-    return row and row.countrycode
-
-
 def country_analysis(
     spark: SparkSession, data_dir: str, country: str | None = None, region: int | None = None, out: str | None = None
 ) -> DataFrame:

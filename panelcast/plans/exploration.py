@@ -14,6 +14,7 @@ from panelcast.functions.columns import (
     apply_share,
     growth_direction,
     log_positive,
+    pct_change as change_pct,
     per_capita,
     share_pct,
 )
@@ -220,6 +221,30 @@ GROUP BY n.episode
 """
 
 
+def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far GDP per head fell in each region and crisis episode, and the year that regained its earlier level.
+
+    The fall runs from the last known year before the episode to the lowest one
+    within it; the recovery may come within the episode or at any time after it.
+    """
+    panel = _panel(spark, data_dir, ["pop", "rgdpna"]).select(*KEYS, TIME, per_capita("rgdpna", "pop").alias("x")).where("x is not null")
+    episodes = read_table(spark, data_dir, "episodes")
+    lowest = tag_episodes(panel, episodes, TIME).where("episode is not null").groupBy(*KEYS, "episode").agg(F.min(F.struct("x", TIME)).alias("trough"))
+    series = panel.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct(TIME, "x"))).alias("series"))
+    joined = lowest.join(bounded_broadcast(episodes.select("episode", "lo")), "episode").join(series, KEYS)
+    base = F.try_element_at(F.filter("series", lambda p: p[TIME] < F.col("lo")), F.lit(-1))
+    found = joined.withColumn("base", base).where("base is not null")
+    regained = F.filter("series", lambda p: (p[TIME] > F.col("trough")[TIME]) & (p["x"] >= F.col("base")["x"]))[TIME]
+    fell = F.col("trough.x") < F.col("base.x")
+    recovery = F.when(fell, F.get(regained, F.lit(0)))
+    return found.withColumn("recovery_year", recovery).select(
+        *KEYS, "episode", F.col(f"base.{TIME}").alias("base_year"), F.col(f"trough.{TIME}").alias("trough_year"),
+        change_pct("trough.x", "base.x").alias("change_pct"),
+        F.when(~fell, "no_fall").when(F.col("recovery_year").isNotNull(), "recovered").otherwise("not_recovered").alias("outcome"),
+        "recovery_year", (F.col("recovery_year") - F.col(f"base.{TIME}")).alias("years_to_recover"),
+    )
+
+
 # ---------------------------------------------------------------- membership
 
 def bloc_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,29 @@ def test_growth_report_counts_are_consistent(spark):
         | (F.col("pct_change") >= 0) & (F.col("direction") != "expansion")
     )
     assert bad.count() == 0
+
+
+def test_crisis_recovery_matches_plain_version(spark):
+    sf = "odd"
+    panel = duck(f"SELECT region_id, year, rgdpna / nullif(pop, 0) AS x FROM ({ex.CURATE_PANEL_SQL})", sf).dropna()
+    episodes = duck("SELECT * FROM episodes", sf)
+    expected = {}
+    for region, g in panel.groupby("region_id"):
+        x = dict(zip(g.year, g.x))
+        for name, lo, hi in episodes[["episode", "lo", "hi"]].itertuples(index=False):
+            before, inside = [y for y in x if y < lo], [y for y in x if lo <= y <= hi]
+            if not before or not inside:
+                continue
+            base, trough = max(before), min(inside, key=lambda y: (x[y], y))
+            later = [y for y in sorted(x) if y > trough and x[y] >= x[base]]
+            change = (x[trough] / x[base] - 1) * 100 if x[base] else None
+            if x[trough] >= x[base]:
+                expected[region, name] = (base, trough, change, "no_fall", None, None)
+            elif later:
+                expected[region, name] = (base, trough, change, "recovered", later[0], later[0] - base)
+            else:
+                expected[region, name] = (base, trough, change, "not_recovered", None, None)
+    found = {(r.region_id, r.episode): tuple(r)[2:] for r in ex.crisis_recovery(spark, data_dir(sf)).collect()}
+    assert found.keys() == expected.keys() and len({r[3] for r in found.values()}) == 3
+    for key, row in expected.items():
+        assert found[key][:2] + found[key][3:] == row[:2] + row[3:] and found[key][2] == pytest.approx(row[2])

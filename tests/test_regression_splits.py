@@ -10,6 +10,7 @@ from panelcast.operators import regression as reg
 from panelcast.operators import splits
 from panelcast.plans import regression as rj
 from panelcast.plans import splitting as sj
+from panelcast.sources.panel import largest_country
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -86,18 +87,122 @@ def test_ols_fit_matches_lstsq(spark):
         assert np.allclose(fitted, x @ beta, rtol=1e-6, atol=1e-6 * abs(g.rgdpo).max())
 
 
-def test_pooled_fit_and_predictions(spark):
+def plain_predictions(train, rows):
+    """Least squares by NumPy on year, emp and hc; None if the features are collinear."""
+    def design(g):
+        return np.column_stack([np.ones(len(g)), (g.year - 1985) / 20, g.emp, g.hc])
+
+    x = design(train)
+    if np.linalg.matrix_rank(x / np.maximum(abs(x).max(axis=0), 1e-300), tol=1e-6) < 4:
+        return None
+    return design(rows) @ np.linalg.lstsq(x, train.rgdpo.to_numpy(), rcond=None)[0]
+
+
+def test_predictions_match_numpy(spark):
     pooled = rj.ols_fit_pooled(spark, data_dir("sf0.01")).collect()
     assert len(pooled) == 1 and pooled[0].status == "ok" and pooled[0].rank == 3
-    pred = rj.ols_predict(spark, data_dir("sf0.01"))
-    assert pred.where(F.col("prediction").isNull() & F.col("rgdpo").isNotNull()).count() >= 0
-    assert pred.columns == ["region_id", "year", "rgdpo", "prediction"]
-
-
-def test_scenario_projection_scores(spark):
-    models, result = rj.scenario_rows(spark, data_dir("sf0.01"))
-    rows = result.collect()
-    assert rows and all(2023 <= r.year <= 2028 for r in rows)
-    for r in rows:
-        if r.rmse is not None and r.r2 is not None:
-            assert r.rmse >= 0
+    found = rj.ols_predict(spark, data_dir("sf0.01"))
+    assert found.columns == ["region_id", "year", "rgdpo", "prediction"]
+    panel = rj._panel(spark, data_dir("sf0.01")).dropna(subset=["emp", "hc"]).toPandas()
+    merged = found.toPandas().merge(panel, on=["region_id", "year"], suffixes=("", "_panel"))
+    assert len(merged) == len(panel) and not merged.duplicated(["region_id", "year"]).any()
+    compared = 0
+    for _, g in merged.groupby("region_id"):
+        known = g.dropna(subset=["rgdpo"])
+        want = plain_predictions(known, g) if len(known) > 5 else None
+        if want is not None:
+            compared += len(g)
+            assert np.allclose(g.prediction, want, rtol=1e-5, atol=1e-5 * abs(known.rgdpo).max())
+    assert compared > 0.8 * len(merged)
+
+
+def check_scores(found, split, panel):
+    """Predictions for 2023-2028, r2 and rmse of each region against NumPy."""
+    compared = 0
+    for region, g in found.groupby("region_id"):
+        own = split[split.region_id == region]
+        train, test = own[own.role == "train"], own[own.role == "test"]
+        want = plain_predictions(train, test) if len(train) > 5 else None
+        if want is None:
+            continue
+        compared += 1
+        squares = (test.rgdpo - want) ** 2
+        scale = abs(own.rgdpo).max()
+        assert np.allclose(g.rmse, math.sqrt(squares.mean()), rtol=1e-4, atol=1e-5 * scale)
+        if len(test) > 1:
+            assert np.allclose(g.r2, 1 - squares.sum() / ((test.rgdpo - test.rgdpo.mean()) ** 2).sum(), rtol=1e-4, atol=1e-4)
+        last = panel[(panel.region_id == region) & (panel.year == 2023)]
+        if len(last) and last[["emp", "hc"]].notna().all(axis=None):
+            future = g[g.year.between(2023, 2028) & g.actual.isna()].sort_values("year")
+            assert future.year.tolist() == list(range(2023, 2029)) and (future.emp == last.emp.iloc[0]).all()
+            assert np.allclose(future.prediction, plain_predictions(train, future), rtol=1e-5, atol=1e-5 * scale)
+        else:
+            assert g[g.actual.isna()].prediction.isna().all()
+    assert compared >= 0.8 * found.region_id.nunique() > 0
+
+
+@pytest.fixture(scope="module")
+def regression_tables(spark):
+    complete = rj.complete_rows(spark, data_dir("sf0.01"))
+    split = splits.random_split(complete, ["region_id"], "year", rj.TEST_SIZE, rj.SEED).toPandas()
+    return split, rj._panel(spark, data_dir("sf0.01")).toPandas()
+
+
+def test_scenario_projection_matches_numpy(spark, tmp_path, regression_tables):
+    found = rj.scenario_projection(spark, data_dir("sf0.01"), str(tmp_path)).toPandas()
+    assert not found.duplicated(["region_id", "year"]).any()
+    check_scores(found.assign(actual=np.nan), *regression_tables)
+    assert spark.read.parquet(f"{tmp_path}/models").count() >= found.region_id.nunique()
+
+
+def test_country_regression_is_the_scenario_of_one_country(spark, tmp_path, regression_tables):
+    regions = spark.read.parquet(f"{data_dir('sf0.01')}/regions.parquet")
+    code = largest_country(regions)
+    found = rj.country_regression(spark, data_dir("sf0.01"), out=str(tmp_path / "all")).toPandas()
+    codes = duck("SELECT DISTINCT region_id, countrycode FROM econ_panel").set_index("region_id").countrycode
+    assert set(codes[found.region_id.unique()]) == {code}
+    split, panel = regression_tables
+    check_scores(found, split, panel)
+    observed = found[found.kind == "observed"].merge(split, on=["region_id", "year"], suffixes=("", "_split"))
+    assert len(observed) == (found.kind == "observed").sum() and (observed.actual == observed.rgdpo).all() and (observed.role == observed.role_split).all()
+    scenario = rj.scenario_projection(spark, data_dir("sf0.01"), str(tmp_path / "s")).toPandas()
+    both = found[found.kind == "projection"].merge(scenario, on=["region_id", "year"], suffixes=("", "_s"))
+    assert len(both) == (found.kind == "projection").sum() and np.allclose(both.prediction, both.prediction_s, equal_nan=True)
+    one = int(found.region_id.iloc[0])
+    single = rj.country_regression(spark, data_dir("sf0.01"), region=one, out=str(tmp_path / "one"))
+    assert {r.region_id for r in single.collect()} == {one} == {r.region_id for r in spark.read.parquet(f"{tmp_path}/one/models").collect()}
+
+
+def test_logistic_fit(spark):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([rng.normal(5, 2, 3000), rng.normal(-1, 30, 3000)])
+    y = rng.random(3000) < 1 / (1 + np.exp(-(1 - 0.5 * x[:, 0] + 0.03 * x[:, 1])))
+    df = spark.createDataFrame([(float(a), float(b), bool(c)) for (a, b), c in zip(x, y)], "a double, b double, y boolean")
+    beta = np.array(reg.logistic_fit(df, ["a", "b"], "y"))
+    assert np.allclose(beta, [1, -0.5, 0.03], atol=0.25)
+    # At the maximum, the errors have no share in any feature.
+    design = np.column_stack([np.ones(3000), x])
+    assert np.allclose(design.T @ (y - 1 / (1 + np.exp(-design @ beta))), 0, atol=1e-5)
+    apart = df.withColumn("y", F.col("a") > 5)
+    same = df.withColumn("b", F.col("a") * 2)
+    assert reg.logistic_fit(apart, ["a", "b"], "y") is None and reg.logistic_fit(same, ["a", "b"], "y") is None
+    assert reg.logistic_fit(df.limit(0), ["a", "b"], "y") is None
+
+
+def test_recession_risk_ignores_later_years(spark, tmp_path):
+    found = rj.recession_risk(spark, data_dir("sf0.01"), str(tmp_path / "a")).toPandas()
+    growth = rj.derived_indicator_rows(spark, data_dir("sf0.01")).toPandas().set_index(["region_id", "year"]).rgdpna_per_capita_pct_change
+    assert found.year.min() == 2011 and found.probability.between(0, 1).all()
+    for r in found.itertuples():
+        want = growth.get((r.region_id, r.year))
+        assert r.contraction is None if want is None or math.isnan(want) else r.contraction == (want < 0)
+    source = f"{data_dir('sf0.01')}/econ_panel.parquet"
+    spark.read.parquet(source).where("year < 2015").write.parquet(f"{tmp_path}/data/econ_panel.parquet")
+    for name in ("countries", "bloc_members"):
+        spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet").write.parquet(f"{tmp_path}/data/{name}.parquet")
+    early = rj.recession_risk(spark, str(tmp_path / "data"), str(tmp_path / "b")).toPandas()
+    both = found[found.year <= 2015].merge(early, on=["region_id", "year"], how="outer", suffixes=("", "_early"))
+    assert len(both) == len(early) and np.allclose(both.probability, both.probability_early)
+    scores = spark.read.parquet(f"{tmp_path}/a/scores").first()
+    base = found.contraction.dropna().astype(float).mean()
+    assert scores.brier < base * (1 - base) * 1.1
