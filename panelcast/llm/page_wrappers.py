@@ -32,10 +32,13 @@ from pyspark.sql import functions as F
 from panelcast.llm.storage import saved
 from panelcast.session import ship_package
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL | re.IGNORECASE,
-)
+TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9-]*)|[!?])")
+TAG_END = re.compile("[>\"']")
+# Elements whose content is no text of the page, and controls, whose labels aren't either.
+RAW = frozenset("script style noscript template textarea title svg iframe".split())
+CONTROLS = frozenset("button select option datalist".split())
+# Elements nested more deeply count as part of the last one, as browsers have it.
+DEEPEST = 512
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
 
@@ -50,7 +53,7 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li hr".split())
 ASIDE = frozenset("nav footer aside header dialog head".split())
 NOTICE = re.compile(
     r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|sidebar|side|footer|header|masthead|breadcrumbs?|cookies?|consent|notice|popup|modal"
-    r"|comments?|discussion|replies|respond|disqus|share|social|related|recommend\w*|newsletter|subscribe|login|search|pagination|widget|copyright)",
+    r"|comment(?!ary)\w*|discussion|replies|respond|disqus|share|social|related|recommend\w*|newsletter|subscribe|login|search|pagination|widget|copyright)",
     re.IGNORECASE,
 )
 WORD = re.compile(r"[^\W\d_]+")
@@ -62,11 +65,23 @@ SEVERAL = 3
 
 
 class Block(NamedTuple):
-    """A block of text, the path of the elements around it, and its characters in links."""
+    """A block of text, the path of the elements around it, its characters in links, and what may be asides around it.
+
+    ``asides`` has (path, sign) of the elements that may hold no article text; no sign if they never do.
+    """
 
     path: str
     text: str
     linked: int
+    asides: tuple[tuple[str, str], ...]
+
+
+class Element(NamedTuple):
+    """An open element: its tag, and path and asides of the text in it."""
+
+    tag: str
+    path: str
+    asides: tuple[tuple[str, str], ...]
 
 
 @lru_cache(100_000)
@@ -97,45 +112,103 @@ def label(name: str, attributes: str) -> str:
     return name + sign + kind
 
 
+def markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, slash, tag and attributes of each tag; comments, scripts and the like have no tag.
+
+    The page is read once from front to back, whatever quotes or tags are left open.
+    """
+    at, quoted = 0, {'"': True, "'": True}
+    while m := TAG.search(page, at):
+        if m[1] or not m[3]:
+            end = page.find("-->" if m[1] else ">", m.end())
+            at = len(page) if end < 0 else end + (3 if m[1] else 1)
+            yield m.start(), at, "", "", ""
+            continue
+        end = m.end()
+        while (stop := TAG_END.search(page, end)) and stop[0] != ">":
+            close = page.find(stop[0], stop.end()) if quoted[stop[0]] else -1
+            quoted[stop[0]] = close >= 0
+            end = max(close + 1, stop.end())
+        if stop:
+            end = stop.end()
+        else:
+            # A quote was left open: from here on, quotes no longer hide the end of a tag.
+            quoted = dict.fromkeys(quoted, False)
+            end = page.find(">", m.end()) + 1
+            if not end:
+                return
+        tag, attributes = m[3].lower(), page[m.end() : end - 1]
+        if tag in RAW and not m[2]:
+            close = re.compile(f"</{tag}[^>]*>?", re.IGNORECASE).search(page, end)
+            end, tag = close.end() if close else len(page), ""
+        yield m.start(), end, m[2], tag, attributes
+        at = end
+
+
+def opened(parent: Element | None, tag: str, attributes: str) -> Element:
+    """The element in its parent, with the signs that it or those around it may be asides."""
+    name = label(tag, attributes)
+    path, around = (f"{parent.path}/{name}", parent.asides) if parent else (name, ())
+    sign = name.partition(".")[0][len(tag) :]
+    inside = in_article(parent.path) if parent else False
+    # A header within an article holds its title, and a paragraph's longer name may be its topic.
+    if tag in ASIDE and not (tag == "header" and inside):
+        around = (*around, (path, ""))
+    elif sign and not (sign == "^" and inside) and not (sign == "?" and tag in LEAVES):
+        around = (*around, (path, sign))
+    return Element(tag, path, around)
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     found: list[Block] = []
-    around: list[tuple[str, str]] = []
+    around: list[Element] = []
+    tags: Counter[str] = Counter()
     text: list[str] = []
     linked = [0, 0]  # open links, characters in them
+    control = ""
 
     def close() -> None:
         joined = SPACES.sub(" ", html.unescape("".join(text))).strip()
         if joined:
-            found.append(Block("/".join(element for _, element in around), joined, min(len(joined), linked[1])))
+            last = around[-1] if around else Element("", "", ())
+            found.append(Block(last.path, joined, min(len(joined), linked[1]), last.asides))
         text.clear()
         linked[1] = 0
 
     def add(piece: str) -> None:
-        text.append(piece)
-        if linked[0]:
-            linked[1] += len(piece)
+        if not control:
+            text.append(piece)
+            if linked[0]:
+                linked[1] += len(piece)
 
     end = 0
-    for m in MARKUP.finditer(page):
-        add(page[end : m.start()])
-        end = m.end()
-        name = (m[3] or "").lower()
+    for start, after, slash, name, attributes in markup(page):
+        add(page[end:start])
+        end = after
         if name == "br":
             add(" ")
         elif name == "a":
-            linked[0] = 0 if m[2] else 1
+            linked[0] = 0 if slash else 1
+        elif name in CONTROLS:
+            # A list of options goes on after each of them.
+            control = (control if control != name else "") if slash else control or name
+            text.append(" ")
         elif name in BLOCKS:
             close()
-            names = [tag for tag, _ in around]
-            if m[2]:
-                if name in names:
-                    del around[len(names) - 1 - names[::-1].index(name) :]
+            control = ""
+            if slash:
+                while tags[name]:
+                    last = around.pop().tag
+                    tags[last] -= 1
+                    if last == name:
+                        break
                 continue
-            if around and around[-1][0] in LEAVES and not (around[-1][0] in ("li", "dd") and name not in ("li", "dt", "dd")):
-                around.pop()
-            if not m[4].rstrip().endswith("/") and name != "hr":
-                around.append((name, label(name, m[4])))
+            if around and around[-1].tag in LEAVES and not (around[-1].tag in ("li", "dd") and name not in ("li", "dt", "dd")):
+                tags[around.pop().tag] -= 1
+            if not attributes.rstrip().endswith("/") and name != "hr" and len(around) < DEEPEST:
+                around.append(opened(around[-1] if around else None, name, attributes))
+                tags[name] += 1
     add(page[end:])
     close()
     return found
@@ -155,7 +228,7 @@ class Slot(NamedTuple):
 
 def article_hash(page: list[Block]) -> str:
     """Equal for copies of an article, whatever adverts and menus are around it."""
-    text = [block for block in page if all(sign in ("?", "^") for _, sign in asides(block.path)) and block.linked < len(block.text)]
+    text = [block for block in page if all(sign in ("?", "^") for _, sign in block.asides) and block.linked < len(block.text)]
     text = [block for block in text if in_article(block.path)] or text
     return xxhash.xxh3_64_hexdigest("\n".join(block.text for block in text))
 
@@ -196,35 +269,22 @@ def aligned(wrapper: list[Slot], stream: list[Slot]) -> list[Slot]:
     return out
 
 
-@lru_cache(100_000)
-def asides(path: str) -> tuple[tuple[str, str], ...]:
-    """(path, sign) of the elements around a block that may hold no article text; no sign if they never do."""
-    found, inside = [], False
-    element = ""
-    for part in path.split("/"):
-        element += f"{part}/"
-        name = part.partition(".")[0]
-        tag = name.rstrip("!?^")
-        # A header within an article holds its title.
-        if tag in ASIDE and not (tag == "header" and inside):
-            found.append((element, ""))
-        elif tag != name and not (name[-1] == "^" and inside):
-            found.append((element, name[-1]))
-        inside |= tag in ("article", "main")
-    return tuple(found)
-
-
 def text_slots(wrapper: list[Slot]) -> list[str]:
-    """Paths of the slots whose text isn't mostly links, nor the same around several different articles."""
+    """Paths of the slots whose text isn't mostly links, nor the same around several different articles.
+
+    An article may have lists of links, and headings that other articles have too.
+    """
 
     def counts(slot: Slot) -> bool:
-        return 2 * slot.linked <= slot.size and not (slot.same and len(slot.articles) >= SEVERAL)
+        within = in_article(slot.path)
+        template = slot.same and len(slot.articles) >= SEVERAL and not (within and HEADING.search(slot.path))
+        return (within or 2 * slot.linked <= slot.size) and not template
 
     return sorted({slot.path for slot in wrapper if counts(slot)})
 
 
 def in_article(path: str) -> bool:
-    return any(label.partition(".")[0] in ("article", "main") for label in path.split("/"))
+    return "/article/" in f"/{path}/" or "/main/" in f"/{path}/"
 
 
 def outside_asides(found: list[Block]) -> list[Block]:
@@ -234,14 +294,14 @@ def outside_asides(found: list[Block]) -> list[Block]:
     be said of the whole content. A name such as "comments", which says nothing
     else, still counts where an article has paragraphs elsewhere.
     """
-    found = [block for block in found if all(sign for _, sign in asides(block.path))]
+    found = [block for block in found if all(sign for _, sign in block.asides)]
     sizes: Counter[str] = Counter()
     for block in found:
-        for element, _ in asides(block.path):
+        for element, _ in block.asides:
             sizes[element] += len(block.text)
     whole = sum(len(block.text) for block in found)
-    elsewhere = any(in_article(block.path) and not asides(block.path) and not HEADING.search(block.path) for block in found)
-    return [block for block in found if all(2 * sizes[element] > whole and not (sign == "!" and elsewhere) for element, sign in asides(block.path))]
+    elsewhere = any(in_article(block.path) and not block.asides and not HEADING.search(block.path) for block in found)
+    return [block for block in found if all(2 * sizes[element] > whole and not (sign == "!" and elsewhere) for element, sign in block.asides)]
 
 
 def main_blocks(page: list[Block], paths: set[str]) -> list[Block]:

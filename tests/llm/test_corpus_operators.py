@@ -6,6 +6,7 @@ All texts, names and secrets below are invented for these tests.
 import html
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -227,6 +228,36 @@ def test_text_that_begins_alike_or_is_copied_is_no_template():
     assert found == [[f"Story {i}"] for i in range(4)]
 
 
+def test_articles_keep_what_looks_like_a_menu():
+    page = (
+        "<body><nav><a href=/>Home</a></nav><article><h1>Title {0}</h1><p>Text {0}</p><h2>Background</h2><p class='social-impact'>More {0}</p>"
+        "<ul><li><a href=/x>Source {0}</a></li><li><a href=/y>Other {0}</a></li></ul><blockquote><a href=/z>Said {0}</a></blockquote></article>"
+        "<div><button>Share me</button><select><option>One<option selected>Two</select></div><ol class=commentlist><li>First! {0}</li></ol></body>"
+    )
+    expected = [[f"Title {i}", f"Text {i}", "Background", f"More {i}", f"Source {i}", f"Other {i}", f"Said {i}"] for i in range(5)]
+    assert texts_of_host(*(page.format(i) for i in range(5))) == expected
+
+
+def test_markup_left_open():
+    cases = {
+        "<p title='a > b'>x</p>": ["x"],
+        '<p title="never closed>x</p><p>y</p>': ["x", "y"],
+        "<p>1 < 2</p><p": ["1 < 2", "<p"],
+        "<button>go<p>text</p>": ["text"],
+        "<script>if (a < b) '</p>'</SCRIPT >x<!-- y > -->z": ["xz"],
+        "<p>a<script>never closed": ["a"],
+    }
+    assert {page: [block.text for block in page_wrappers.blocks(page)] for page in cases} == cases
+
+
+@pytest.mark.parametrize("piece", ['<a b="', "<a b='>", "<div>", "<div>x", "<p>x<", "<button>", "<!--", '<i b="c">x', "</div>"])
+def test_long_pages_take_no_longer_for_open_markup(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    page_wrappers.folded(page_wrappers.blocks(page))
+    assert time.process_time() - start < 5
+
+
 def test_page_texts_of_the_small_table(spark):
     texts = {r.page_id: r.text for r in jobs.page_texts(spark, data_dir("sf0.001")).collect()}
     for r in spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").collect():
