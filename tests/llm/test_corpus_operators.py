@@ -328,3 +328,26 @@ def test_pipeline_stages(spark):
             assert kept.where("doc_id between 1000000 and 4000000").isEmpty()
     assert corpus_pipeline.STAGES[-1][1](spark, kept, data_dir("sf0.001")).where("n_tokens < 1").isEmpty()
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_pipeline_stages_on_odd_documents(spark):
+    import corpus_pipeline
+
+    random = np.random.default_rng(9)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(random.choice(words, 60)) for _ in range(40)]
+    rows = [(i, text, None, None, None, "clashes", 1, 2) for i, text in enumerate(texts)] + [(5, texts[5], None, None, None, "clashes", 1, 2)] * 3
+    rows += [(100, texts[7], *[None] * 6), (7, texts[7], *[None] * 6), (200, None, *[None] * 6), (201, "", *[None] * 6), (202, "long " * 100_000, *[None] * 6)]
+    docs = odd_documents(spark, rows)
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near duplicates"](spark, docs, data_dir("sf0.001"))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in kept.collect()) == [(False, 0)] + [(True, i) for i in [*range(40), 200, 201, 202]]
+    assert {r.doc_id: r.text for r in kept.collect()}[7] == texts[7]
+    masked = stages["secrets"](spark, docs, data_dir("sf0.001"))
+    assert masked.columns == docs.columns and sorted(map(str, masked.collect())) == sorted(map(str, docs.collect()))
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, data_dir("sf0.001"))
+        assert found.count() <= 2 * docs.count()
+        assert stage(spark, docs.limit(0), data_dir("sf0.001")).count() == 0
+    assert found.where("doc_id in (200, 201)").select("n_tokens").distinct().collect() == [(1,)]
