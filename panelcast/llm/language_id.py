@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.texts import WordNumbers, remainder, slices, sums
-from panelcast.session import ship_package
+from panelcast.session import bounded_broadcast, ship_package
 
 ORDER = 4
 # About so many documents of each language are used for training.
@@ -93,7 +93,8 @@ def trained_trees(texts: DataFrame, sample: int = SAMPLE) -> ContextTrees:
     texts = texts.where("text is not null and lang is not null").select("lang", "text")
     sizes = texts.groupBy("lang").count()
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    chosen = texts.join(sizes, "lang").where(pick * F.col("count") < sample).select("lang", F.lower("text").alias("text"))
+    # With a row per language, the sizes go to the texts, which stay where they are.
+    chosen = texts.join(bounded_broadcast(sizes), "lang").where(pick * F.col("count") < sample).select("lang", F.lower("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

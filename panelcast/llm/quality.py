@@ -116,7 +116,7 @@ def fit_quality(labelled: DataFrame, seed: int = 17) -> QualityModel:
     rows = labelled.where("label in (0, 1) and stats is not null").select("stats", F.col("label").cast("double").alias("label"))
     pick = F.pmod(F.xxhash64("stats", "label"), F.lit(1_000_000)) / 1e6
     total = rows.count()
-    chosen = saved(rows.withColumn("pick", pick).where(F.col("pick") < FIT_ROWS / max(total, 1)).withColumn("pick", F.col("pick") / min(1.0, FIT_ROWS / max(total, 1))).coalesce(FIT_PARTITIONS))
+    chosen = saved(rows.withColumn("pick", pick).where(F.col("pick") < FIT_ROWS / max(total, 1)).withColumn("pick", F.col("pick") / min(1.0, FIT_ROWS / max(total, 1))).repartition(FIT_PARTITIONS))
     width = len(statistics(b""))
     moments = chosen.select([F.struct(F.avg(F.col("stats")[i]).alias("m"), F.stddev_pop(F.col("stats")[i]).alias("s")).alias(f"c{i}") for i in range(width)]).first()
     mean, spread = (np.array([float(c[k] or 0) for c in moments]) for k in (0, 1))
