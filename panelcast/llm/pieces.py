@@ -27,7 +27,7 @@ from panelcast.session import ship_package
 SPACE = "▁"
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Stretches whose ids a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Stretches of at most so many characters are merged side by side.
 SHORT = 32
 NEVER = np.iinfo(np.int32).max
@@ -197,6 +197,7 @@ def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
     ship_package()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # what earlier tasks of this worker have left
         coder = PieceCoder(model)
         gc.disable()  # there are millions of strings and no cycles among them
         for batch in batches:
