@@ -26,8 +26,8 @@ from panelcast.session import ship_package
 
 SPACE = "▁"
 STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*")
-# Stretches whose ids a task remembers at a time.
-REMEMBERED = 250_000
+# Stretches whose ids a task remembers at a time: each takes some 350 bytes.
+REMEMBERED = 400_000
 # Stretches of at most so many characters are merged side by side.
 SHORT = 32
 NEVER = np.iinfo(np.int32).max
@@ -47,9 +47,11 @@ class PieceCoder:
     place of each space, and must spell unknown characters byte by byte.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, remembered: int = REMEMBERED) -> None:
         import sentencepiece
 
+        self.remembered = remembered
+
         self.library = lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = lib.get_piece_size()
         self.bytes = [str(lib.piece_to_id(f"<0x{byte:02X}>")) for byte in range(256)]
@@ -173,7 +175,7 @@ class PieceCoder:
                 cut.append(text.split(" ") if text else [])
         used = set(chain.from_iterable(cut))
         fresh = used.difference(self.known)
-        if len(self.known) + len(fresh) > REMEMBERED:
+        if len(self.known) + len(fresh) > self.remembered:
             self.known, fresh = {}, used
         self.learn(list(fresh))
         return [list(map(self.known.__getitem__, stretches)) for stretches in cut]
@@ -187,18 +189,19 @@ class PieceCoder:
         return "".join([surface for _, surface in encoded]).removeprefix(" ")
 
 
-def encoded_documents(docs: DataFrame, model: bytes) -> DataFrame:
+def encoded_documents(docs: DataFrame, model: bytes, remembered: int = REMEMBERED) -> DataFrame:
     """Per row: doc_id, ``n_tokens``, ``ids`` and ``decoded``.
 
     The whole text is encoded, with an end id after it; ``ids`` holds the decimal
     ids joined by single spaces, ``decoded`` the text that they decode to. A null
-    text is empty and has the end id alone. Other columns are ignored.
+    text is empty and has the end id alone. Other columns are ignored. Tasks keep the
+    ids of ``remembered`` stretches: more take memory, fewer take time.
     """
     ship_package()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.collect()  # what earlier tasks of this worker have left
-        coder = PieceCoder(model)
+        coder = PieceCoder(model, remembered)
         gc.disable()  # there are millions of strings and no cycles among them
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
