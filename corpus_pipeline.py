@@ -58,7 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with an end id, which is all that a null or empty text has."""
-    encoded = pieces.encoded_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    # Executors still hold memory of the earlier stages.
+    encoded = pieces.encoded_documents(docs, tokenizer_file("piece_bpe_32k.model"), remembered=250_000)
     return encoded.select("doc_id", "n_tokens", F.split("ids", " ").cast("array<int>").alias("ids"))
 
 
