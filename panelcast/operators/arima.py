@@ -16,6 +16,7 @@ gets a row with that status instead of failing the job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
@@ -276,3 +277,42 @@ def arima_predict(
     band = Z95 * F.col("std_err")
     each = each.withColumns({"lower": F.col("prediction") - band, "upper": F.col("prediction") + band})
     return each if in_sample else each.where("step > 0")
+
+
+# ------------------------------------------------------------------------ gaps
+
+def _expected(values: pd.Series, mean: pd.Series, ar: pd.Series, ma: pd.Series, sigma2: pd.Series) -> pd.DataFrame:
+    """Expected values and variances of each series; nothing where there is no model."""
+    rows = zip(values, mean, ar, ma, sigma2)
+    return pd.DataFrame([(None, None) if row[2] is None else ac.expected_values(*row) for row in rows], columns=["estimate", "variance"])
+
+
+def estimate_gaps(series: DataFrame, p: int, q: int, with_mean: bool, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Estimate the values that are missing between the first and the last one of each series.
+
+    An ARMA(p, q) model is fitted to the known values, each at its own time. A missing
+    value's ``estimate`` is its expected value given all known ones, earlier and
+    later; ``std_err`` doesn't count the uncertainty of the model. One row per series and
+    missing period: keys, time, estimate, std_err, lower, upper (the 95% band) and status,
+    which is 'irregular' for a series with a repeated period. Estimates are NULL
+    unless it is 'ok'. Series without gaps give nothing.
+    """
+    keys = list(keys)
+    rows = series_rows(series, keys, time, value).drop("status")
+    status = F.when(F.size(F.array_distinct("years")) < F.size("years"), "irregular")
+    span = F.sequence(F.array_min("years"), F.array_max("years"))
+    missing = F.array_except(span, F.col("years"))
+    placed = F.transform(span, lambda year: F.coalesce(F.try_element_at(F.map_from_arrays("years", "values"), year), F.lit(math.nan)))
+    gapped = rows.where(F.size(missing) > 0).withColumn("status", status)
+    order = {"p": p, "d": 0, "q": q, "with_mean": with_mean}
+    gapped = gapped.select(
+        *keys, "status", F.array_min("years").alias("start"), missing.alias("missing"), F.when(F.col("status").isNull(), placed).alias("known"),
+        *(F.lit(x).alias(name) for name, x in order.items()),
+    )
+    fits = fitted(gapped.withColumn("values", F.col("known")), keys)
+    found = fits.withColumn("found", once(_expected, "estimate array<double>, variance array<double>", "known", *(f"fit.{c}" for c in ("mean", "ar", "ma", "sigma2"))))
+    each = found.select(*keys, F.explode("missing").alias(time), "start", "found", F.coalesce("status", "fit.status").alias("status"))
+    estimate, variance = (F.get(f"found.{c}", F.col(time) - F.col("start")) for c in ("estimate", "variance"))
+    each = each.select(*keys, time, estimate.alias("estimate"), F.sqrt(variance).alias("std_err"), "status")
+    band = Z95 * F.col("std_err")
+    return each.select(*keys, time, "estimate", "std_err", (F.col("estimate") - band).alias("lower"), (F.col("estimate") + band).alias("upper"), "status")

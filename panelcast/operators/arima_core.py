@@ -35,6 +35,8 @@ SETTLED = 1e-13
 # A fit with MA terms begins at chosen points and at the best TRIED of SPREAD others.
 # All are followed for a few steps, and the best FINISHED of them to the end.
 SPREAD, TRIED, FINISHED = 40, 3, 3
+# Series with gaps whose covariance matrices are held at a time.
+DENSE = 256
 
 
 # --------------------------------------------------------------------------- maps
@@ -201,8 +203,44 @@ def innovations(gamma: np.ndarray, z: np.ndarray, n: np.ndarray, horizon: int =
     return pred, var, later
 
 
+def _factors(covariance: np.ndarray) -> np.ndarray:
+    """Cholesky factors of a batch of matrices; NaN where one isn't positive definite."""
+    try:
+        return np.linalg.cholesky(covariance)
+    except np.linalg.LinAlgError:
+        if len(covariance) == 1:
+            return np.full(covariance.shape, np.nan)
+        half = len(covariance) // 2
+        return np.concatenate([_factors(covariance[:half]), _factors(covariance[half:])])
+
+
+def loglik_with_gaps(gamma: np.ndarray, z: np.ndarray, n: np.ndarray):
+    """As :func:`concentrated_loglik`, for series in which NaN stands for values that aren't known."""
+    width = z.shape[1]
+    lags = np.abs(np.subtract.outer(np.arange(width), np.arange(width)))
+    lls, sigmas = [], []
+    for start in range(0, len(z), DENSE):
+        part = slice(start, start + DENSE)
+        known = (np.arange(width) < n[part, None]) & ~np.isnan(z[part])
+        # What isn't known becomes a value of its own, zero, that tells nothing.
+        root = _factors(np.where(known[:, :, None] & known[:, None, :], gamma[part][:, lags], np.eye(width)))
+        values, e = np.where(known, z[part], 0.0), np.zeros(known.shape)
+        for t in range(width):
+            e[:, t] = (values[:, t] - np.einsum("bi,bi->b", root[:, t, :t], e[:, :t])) / root[:, t, t]
+        count = known.sum(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sigma2 = (e * e).sum(axis=1) / count
+            logdet = 2 * np.log(np.einsum("bii->bi", root)).sum(axis=1)
+            ll = -0.5 * count * (np.log(2.0 * np.pi * sigma2) + 1.0) - 0.5 * logdet
+        lls.append(np.where(np.isfinite(ll), ll, -np.inf))
+        sigmas.append(sigma2)
+    return np.concatenate(lls), np.concatenate(sigmas)
+
+
 def concentrated_loglik(gamma: np.ndarray, z: np.ndarray, n: np.ndarray):
     """Exact log-likelihood with sigma2 concentrated out, and the sigma2 estimate."""
+    if np.isnan(z).any():
+        return loglik_with_gaps(gamma, z, n)
     pred, var, _ = innovations(gamma, z, n)
     b, width = z.shape
     t = np.arange(width)[None, :]
@@ -362,6 +400,12 @@ def _start(zs: np.ndarray, p: int) -> np.ndarray:
     return out
 
 
+def bridged(z: np.ndarray) -> np.ndarray:
+    """``z`` with straight lines across its gaps."""
+    known = ~np.isnan(z)
+    return z if known.all() else np.interp(np.arange(len(z)), np.flatnonzero(known), z[known])
+
+
 def _starts(zs: np.ndarray, p: int, q: int) -> list[np.ndarray]:
     """Partial autocorrelations, AR then MA, at which a fit may begin.
 
@@ -410,7 +454,8 @@ def _best(points: np.ndarray, owner: np.ndarray, reached: np.ndarray, count: int
 def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]], max_iter: int = 200) -> list[Fit]:
     """Fit ARIMA(p, d, q) (with or without mean) to each series, all in one batch.
 
-    ``series[i]`` holds the undifferenced values, ``orders[i]`` its order.
+    ``series[i]`` holds the undifferenced values, ``orders[i]`` its order. With d = 0,
+    values may be NaN: the likelihood is then that of the others, each in its place.
     Status is 'too_short' when n - d <= k, 'not_converged' when the optimiser
     fails, else 'ok'.
     """
@@ -419,13 +464,14 @@ def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]],
     for i, (x, (p, d, q, wm)) in enumerate(zip(series, orders)):
         z = difference(np.asarray(x, float), d)
         k = n_params(p, q, wm)
-        if len(z) <= k or len(z) < 2:
+        known = z[~np.isnan(z)]
+        if len(known) <= k or len(known) < 2:
             out[i] = Fit("too_short")
             continue
         if wm:
-            centre, scale = float(z.mean()), float(z.std())
+            centre, scale = float(known.mean()), float(known.std())
         else:
-            centre, scale = 0.0, float(np.sqrt(np.mean(z * z)))
+            centre, scale = 0.0, float(np.sqrt(np.mean(known * known)))
         if not (scale > 0) or not np.isfinite(scale):
             out[i] = Fit("not_converged")
             continue
@@ -445,7 +491,7 @@ def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]],
         mask[j, 0] = float(wm)
         mask[j, 1 : 1 + p] = 1.0
         mask[j, 1 + slots : 1 + slots + q] = 1.0
-        starts = _starts(zs, p, q)
+        starts = _starts(bridged(zs), p, q)
         others += [k >= len(starts) - SPREAD and q > 0 for k in range(len(starts))]
         for start in starts:
             point = np.zeros(mask.shape[1])
@@ -479,7 +525,7 @@ def fit_many(series: list[np.ndarray], orders: list[tuple[int, int, int, bool]],
         if not conv[j] or not np.isfinite(ll[j]):
             out[i] = Fit("not_converged")
             continue
-        loglik = float(ll[j] - n[j] * math.log(scale))
+        loglik = float(ll[j] - np.count_nonzero(~np.isnan(zs)) * math.log(scale))
         k = n_params(p, q, wm)
         fit = Fit(
             "ok",
@@ -536,6 +582,20 @@ def predict_many(series, models, horizons):
     return out
 
 
+def expected_values(x: np.ndarray, mean: float, ar: list[float], ma: list[float], sigma2: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expected values of a series at all its places, given those that aren't NaN, and their variances."""
+    x = np.asarray(x, float)
+    gamma = sigma2 * arma_acov(np.array([ar], float).reshape(1, -1), np.array([ma], float).reshape(1, -1), len(x))[0]
+    covariance = gamma[np.abs(np.subtract.outer(np.arange(len(x)), np.arange(len(x))))]
+    gap = np.isnan(x)
+    between = covariance[np.ix_(~gap, gap)]
+    weights = np.linalg.solve(covariance[np.ix_(~gap, ~gap)], between)
+    found, variance = x.copy(), np.zeros(len(x))
+    found[gap] = mean + (x[~gap] - mean) @ weights
+    variance[gap] = np.maximum(np.diag(covariance)[gap] - (weights * between).sum(axis=0), 0.0)
+    return found, variance
+
+
 # ------------------------------------------------------------ standard errors
 
 def opg_std_errors(x: np.ndarray, p: int, d: int, q: int, with_mean: bool, mean, ar, ma, sigma2) -> list[float] | None:

@@ -46,7 +46,7 @@ def gdp_series(
     return s
 
 
-def _orders(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def fixed_orders(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     o = read_table(spark, data_dir, "model_orders").where(F.col("p").isNotNull())
     return o.where(F.col("model") == F.lit(model)) if model else o
 
@@ -54,7 +54,7 @@ def _orders(spark: SparkSession, data_dir: str, model: str | None = None) -> Dat
 # ---------------------------------------------------------------- fixed orders
 
 def fixed_models(spark: SparkSession, data_dir: str, with_std_err: bool = False) -> DataFrame:
-    return ar.fit_arima(gdp_series(spark, data_dir), _orders(spark, data_dir), KEYS, "year", "rgdpe", with_std_err)
+    return ar.fit_arima(gdp_series(spark, data_dir), fixed_orders(spark, data_dir), KEYS, "year", "rgdpe", with_std_err)
 
 
 def arima_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def arma_predictions(spark: SparkSession, data_dir: str, end: int | None = None) -> DataFrame:
     """In-sample one-step predictions (and forecasts to ``end``) of the ARMA(3,1) fit on the full series."""
     series = gdp_series(spark, data_dir)
-    models = ar.fit_arima(series, _orders(spark, data_dir, FIXED_MODEL), KEYS, "year", "rgdpe")
+    models = ar.fit_arima(series, fixed_orders(spark, data_dir, FIXED_MODEL), KEYS, "year", "rgdpe")
     return ar.arima_predict(models, series, KEYS, "year", "rgdpe", end=end, filter_variance=True)
 
 
@@ -134,6 +134,14 @@ def fixed_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(pairs, KEYS, "rgdpe", "prediction", ["n", "n_zero", "mse", "rmse", "mape"])
 
 
+def estimate_missing_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GDP in the years that each region's series leaves out, by the ARMA(3,1) model of its known years."""
+    order = fixed_orders(spark, data_dir, FIXED_MODEL).first()
+    if order is None or order.d:
+        raise ValueError(f"model_orders needs a model {FIXED_MODEL} without differences")
+    return ar.estimate_gaps(gdp_series(spark, data_dir), order.p, order.q, bool(order.with_mean), KEYS, "year", "rgdpe")
+
+
 # ------------------------------------------------------------- automatic order
 
 def auto_models(spark: SparkSession, data_dir: str, train_end: int = TRAIN_END, region: int | None = None) -> DataFrame:
@@ -236,7 +244,7 @@ def cross_validation_scores(spark: SparkSession, data_dir: str, n_splits: int =
         "step", F.row_number().over(Window.partitionBy(*fkeys).orderBy("year"))
     )
     sizes = test.groupBy(*fkeys).agg(F.count(F.lit(1)).cast("int").alias("horizon"))
-    fixed = ar.fit_arima(train, _orders(spark, data_dir, FIXED_MODEL), fkeys, "year", "rgdpe")
+    fixed = ar.fit_arima(train, fixed_orders(spark, data_dir, FIXED_MODEL), fkeys, "year", "rgdpe")
     auto = ar.auto_arima(train, fkeys, "year", "rgdpe")
     # Both branches below read the models: fit once.
     models = checkpointed(fixed.unionByName(auto))

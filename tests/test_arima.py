@@ -127,7 +127,7 @@ def test_summary_identities(spark):
 
 def test_fitting_in_small_chunks_gives_the_same_models(spark, monkeypatch):
     series = fj.gdp_series(spark, data_dir("sf0.001"), 1950, 2010)
-    orders = fj._orders(spark, data_dir("sf0.001"), fj.FIXED_MODEL)
+    orders = fj.fixed_orders(spark, data_dir("sf0.001"), fj.FIXED_MODEL)
 
     def fitted():
         rows = ar.fit_arima(series, orders, ["region_id"], "year", "rgdpe", n_partitions=2).collect()
