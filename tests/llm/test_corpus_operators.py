@@ -302,6 +302,46 @@ def test_likelihood_counts_and_gain(spark):
     assert len(odd) == len(ODD_TEXTS) + 2 and all(np.isfinite(r.score) and r.score < 0 for r in odd)
 
 
+def guesses_by_loops(words):
+    """log10 of the probability of a text's right and wrong guesses, one word after the other."""
+    total, was_right = 0.0, False
+    counts = {gate: list(start) for gate, start in enumerate(context_mixing.GUESSES.tolist())}
+    followers = {}
+    right = []
+    for i, word in enumerate(words):
+        contexts = [tuple(words[i - k : i]) for k in range(1, context_mixing.PRECEDING + 1) if k <= i]
+        known = [c for c in contexts if c in followers]
+        now = bool(known) and followers[known[-1]] == word
+        if known:
+            hits = counts[2 * len(known[-1]) + was_right]
+            total += np.log10(hits[0 if now else 1] / sum(hits))
+            hits[0 if now else 1] += 1
+        followers.update({c: word for c in contexts})
+        right.append(now)
+        was_right = now
+    return right, total
+
+
+def test_guesses_from_preceding_words():
+    random = np.random.default_rng(8)
+    texts = [random.integers(1, 6, n).tolist() + [0] for n in (0, 1, 2, 40, 300)] + [[1, 2, 3, 4] * 20 + [0], [5] * 30 + [0]]
+    bounds = np.cumsum([0, *map(len, texts)])
+    right, gates = context_mixing.guessed(np.concatenate(texts), bounds)
+    found = context_mixing.guesses_log10(right, gates, bounds)
+    for i, text in enumerate(texts):
+        expected, total = guesses_by_loops(text)
+        assert right[bounds[i] : bounds[i + 1]].tolist() == expected
+        assert found[i] == pytest.approx(total, abs=1e-6)
+
+
+def test_word_order_counts_in_the_likelihood(spark):
+    line = [f"w{i}" for i in range(12)]
+    mixed = np.random.default_rng(3).permutation(line * 6).tolist()
+    docs = spark.createDataFrame([(1, " ".join(line * 6), True), (2, " ".join(mixed), True)], "doc_id bigint, text string, learn boolean")
+    ordered, shuffled = (r.score for r in context_mixing.scored_texts(docs).orderBy("doc_id").collect())
+    assert ordered > shuffled + 10
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
