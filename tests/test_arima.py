@@ -1,5 +1,7 @@
 """ARIMA: the likelihood against a dense normal density, recovery, forecasts and the search law."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,42 @@ def test_exact_likelihood_matches_dense_normal():
     assert -0.5 * np.sum(np.log(2 * np.pi * v) + e * e / v) == pytest.approx(dense, rel=1e-10)
 
 
+@pytest.mark.parametrize("p, q, with_mean", [(3, 1, True), (0, 2, False), (5, 5, True), (2, 0, True)])
+def test_likelihood_and_its_slope(p, q, with_mean):
+    rng = np.random.default_rng(8)
+    series = [rng.standard_normal(n) for n in (30, 45, 45)]
+    series[1][[4, 5, 20]] = np.nan
+    likelihood, rows = ac.Likelihood(series, p, q, with_mean), np.arange(3)
+    x = rng.uniform(-1, 1, (3, p + q))
+    f, slope, mu, sigma2 = likelihood(x, rows)
+    for b, z in enumerate(series):
+        r, known = np.tanh(x[b])[:, None], ~np.isnan(z)
+        phi, theta = ac.partial_models(r[:p])[p].T, -ac.partial_models(r[p:])[q].T
+        gamma = ac.arma_acov(phi, theta, len(z))[0]
+        covariance = sigma2[b] * gamma[np.abs(np.subtract.outer(np.arange(len(z)), np.arange(len(z))))][np.ix_(known, known)]
+        e = z[known] - mu[b]
+        dense = 0.5 * (np.log(2 * np.pi) * len(e) + np.linalg.slogdet(covariance)[1] + e @ np.linalg.solve(covariance, e))
+        assert f[b] * len(e) == pytest.approx(dense, rel=1e-9)
+        assert not with_mean or np.linalg.solve(covariance, e).sum() == pytest.approx(0, abs=1e-6)
+    for j in range(p + q):
+        step = 1e-5 * np.eye(p + q)[j]
+        change = (likelihood(x + step, rows)[0] - likelihood(x - step, rows)[0]) / 2e-5
+        assert slope[:, j] == pytest.approx(change, abs=1e-6)
+
+
+def test_work_of_a_fit_grows_with_the_length_of_a_series():
+    steps = []
+    for n in (400, 1600):
+        likelihood = ac.Likelihood([np.random.default_rng(1).standard_normal(n)] * 60, 3, 1, True)
+        x, rows = np.full((60, 4), 0.3), np.arange(60)
+        likelihood(x, rows)
+        start = time.process_time()
+        for _ in range(5):
+            likelihood(x, rows)
+        steps.append(time.process_time() - start)
+    assert steps[1] < 9 * steps[0]
+
+
 def test_parameter_recovery():
     rng = np.random.default_rng(5)
     xs = [_simulate(rng, [0.6, -0.3], [], 400, mu=10) for _ in range(4)]
