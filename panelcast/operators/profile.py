@@ -21,13 +21,18 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 # Leading bits of a value's number that each round fixes: sign and exponent, then the fraction.
 DIGITS = (52, 39, 26, 13, 0)
+# How far from a wanted quantile, as a share of all values, its bracket begins and ends.
+BRACKET = 2e-4
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES, name: str = "measure") -> DataFrame:
     """Exact quantiles per column, interpolated linearly at zero-based rank (n - 1) p.
 
-    Values are selected by the digits of their bit patterns, which sort like the
-    values. The first round counts values by their leading 12 bits; each further one
+    Approximate quantiles a little to both sides give a bracket around each wanted
+    value. Counts of the values below and inside tell whether it holds the wanted ranks,
+    and what rank they have within; if not, all values are searched. Only the few values in
+    brackets are then selected, by the digits of their bit patterns, which sort
+    like the values. The first round counts them by their leading 12 bits; each further one
     counts, only within the range that holds a wanted rank, by the next 13. A range's
     smallest and largest value are known, so a rank at either end, or among equal
     values, is found at once, and after five rounds every range is a single value.
@@ -35,43 +40,57 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
     driver reads one row per rank. Returns (name, p, value); NULL without values.
     """
     spark = df.sparkSession
-    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
-    # Each quantile lies at or between two neighbouring ranks.
-    wanted = {(c, rank) for c, n in counts.items() if n for p in probs for rank in (int((n - 1) * p), min(int((n - 1) * p) + 1, n - 1))}
-    pending = {target: (0, target[1]) for target in wanted}  # the range so far, and the rank within it
-    found: dict[tuple[str, int], float] = {}
+    df = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    ends = [min(max(p + side * BRACKET, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    first = df.agg(*[F.struct(F.count(c), F.percentile_approx(c, ends, int(2 / BRACKET))) for c in cols]).first()
+    counts = {c: n for c, (n, _) in zip(cols, first)}
+    brackets = [(c, p, *near[2 * i : 2 * i + 2]) for c, (n, near) in zip(cols, first) if n for i, p in enumerate(probs)]
+    inside = [F.col(c).between(low, high) for c, _, low, high in brackets]
+    sizes = df.agg(F.count("*"), *[F.count_if(F.col(c) < low) for c, _, low, _ in brackets], *map(F.count_if, inside)).first()[1:]
+    found: dict[tuple[int, int], float] = {}
+    pending, cells = {}, []  # of each bracket and rank: the range so far, and the rank within it
+    for i, (c, p, low, high) in enumerate(brackets):
+        # Each quantile lies at or between two neighbouring ranks.
+        rank = int((counts[c] - 1) * p)
+        ranks, below, size = {rank, min(rank + 1, counts[c] - 1)}, sizes[i], sizes[len(brackets) + i]
+        held = below <= min(ranks) and max(ranks) < below + size
+        if held and low == high:
+            found |= {(i, r): low for r in ranks}
+            continue
+        pending |= {(i, r): (0, r - below if held else r) for r in ranks}
+        cells.append(F.when(inside[i] if held else F.col(c).isNotNull(), F.struct(F.lit(i).alias("bracket"), F.col(c).alias("value"))))
+    if cells:
+        few = df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.bracket", ordered_bits(F.col("cell.value")).alias("bits"))
+        few = checkpointed(few)
     above = None
     for shift in DIGITS:
         if not pending:
             break
-        cells = []
-        for c in {c for c, _ in pending}:
-            bits = ordered_bits(F.col(c).cast("double"))
-            cell = F.struct(F.lit(c).alias("column"), (F.shiftright(bits, above) if above else F.lit(0)).cast("bigint").alias("range"), bits.alias("bits"))
-            ranges = {prefix for (column, _), (prefix, _) in pending.items() if column == c}
-            cells.append(F.when(F.col(c).isNotNull() & cell["range"].isin(*ranges), cell))
-        inside = df.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
-        digits = inside.groupBy("column", "range", F.shiftright("bits", shift).alias("digit")).agg(
+        targets = spark.createDataFrame([(*target, *state) for target, state in pending.items()], "bracket int, target bigint, range bigint, rank bigint")
+        ranged = few.withColumn("range", (F.shiftright("bits", above) if above else F.lit(0)).cast("bigint"))
+        wanted = ranged.join(F.broadcast(targets.select("bracket", "range").distinct()), ["bracket", "range"], "left_semi")
+        digits = wanted.groupBy("bracket", "range", F.shiftright("bits", shift).alias("digit")).agg(
             F.count("*").alias("n"), F.min("bits").alias("low"), F.max("bits").alias("high")
         )
-        before = F.sum("n").over(Window.partitionBy("column", "range").orderBy("digit")) - F.col("n")
-        targets = spark.createDataFrame([(*target, *state) for target, state in pending.items()], "column string, target bigint, range bigint, rank bigint")
-        hits = digits.withColumn("before", before).join(F.broadcast(targets), ["column", "range"])
+        before = F.sum("n").over(Window.partitionBy("bracket", "range").orderBy("digit")) - F.col("n")
+        hits = digits.withColumn("before", before).join(F.broadcast(targets), ["bracket", "range"])
         for hit in hits.where("rank >= before and rank < before + n").collect():
-            target, rank = (hit["column"], hit["target"]), hit["rank"] - hit["before"]
+            target, rank = (hit["bracket"], hit["target"]), hit["rank"] - hit["before"]
             if rank in (0, hit["n"] - 1) or hit["low"] == hit["high"]:
                 found[target] = double_of(hit["low"] if rank == 0 else hit["high"])
                 del pending[target]
             else:
                 pending[target] = (hit["digit"], rank)
         above = shift
+    places = {(c, p): i for i, (c, p, *_) in enumerate(brackets)}
 
     def quantile(column: str, p: float) -> float | None:
         if not counts[column]:
             return None
         whole, part = divmod((counts[column] - 1) * p, 1)
-        low = found[column, int(whole)]
-        return low + (found[column, int(whole) + 1] - low) * part if part else low
+        bracket = places[column, p]
+        low = found[bracket, int(whole)]
+        return low + (found[bracket, int(whole) + 1] - low) * part if part else low
 
     return spark.createDataFrame([(c, float(p), quantile(c, p)) for c in cols for p in probs], f"{name} string, p double, value double")
 

@@ -105,3 +105,15 @@ def test_year_coverage_approx_within_bound(spark, sf):
                 assert have == want
             else:
                 assert abs(have - want) <= 0.05 * want
+
+
+def test_exact_quantiles_search_all_values_when_a_bracket_misses(spark, monkeypatch):
+    values = [(float(x), None if x % 3 else -1.5 * x) for x in range(1, 1001)]
+    rows = spark.createDataFrame(values, "a double, b double")
+    expected = {("a", p): 1 + 999 * p for p in (0.25, 0.5, 0.75)} | {("b", p): -1498.5 + 1494 * p for p in (0.25, 0.5, 0.75)}
+    exact = {(r.measure, r.p): r.value for r in prof.exact_quantiles(rows, ["a", "b"]).collect()}
+    assert exact == pytest.approx(expected)
+    # Both ends of each bracket are far off the wanted rank.
+    monkeypatch.setattr(prof.F, "percentile_approx", lambda c, ends, accuracy: F.transform(F.array(*map(F.lit, ends)), lambda x: x + 5000))
+    missed = {(r.measure, r.p): r.value for r in prof.exact_quantiles(rows, ["a", "b"]).collect()}
+    assert missed == exact
