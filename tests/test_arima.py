@@ -186,12 +186,20 @@ def test_fits_reach_the_best_of_many_restarts(spark, monkeypatch):
     found = ac.fit_many(values, [(3, 0, 1, True)] * len(values))
     random = np.random.default_rng(5)
     monkeypatch.setattr(ac, "SPREAD", 0)
+    monkeypatch.setattr(ac, "STAGES", [((25, 15), (3, 200))] * 3)
     monkeypatch.setattr(ac, "_starts", lambda zs, p, q: list(random.uniform(-0.95, 0.95, (25, p + q))))
     for own, other in zip(found, ac.fit_many(values, [(3, 0, 1, True)] * len(values))):
         if other.status == "ok":
             assert own.status == "ok" and own.loglik > other.loglik - 0.01
 
 
+def test_fits_with_one_ma_term_take_few_steps(monkeypatch):
+    random, rows, evaluated = np.random.default_rng(4), [], ac.Likelihood.__call__
+    monkeypatch.setattr(ac.Likelihood, "__call__", lambda self, x, owner: rows.append(len(x)) or evaluated(self, x, owner))
+    fits = ac.fit_many([np.cumsum(random.standard_normal(70)) for _ in range(40)], [(3, 0, 1, True)] * 40)
+    assert all(fit.status == "ok" for fit in fits) and sum(rows) < 120 * 40
+
+
 def test_long_series_and_high_order():
     random = np.random.default_rng(3)
     shocks = random.standard_normal(6000)
