@@ -200,6 +200,21 @@ def test_fits_with_one_ma_term_take_few_steps(monkeypatch):
     assert all(fit.status == "ok" for fit in fits) and sum(rows) < 120 * 40
 
 
+def test_standard_errors_of_many_fits_side_by_side(monkeypatch):
+    random, passes, filtered = np.random.default_rng(6), [], ac.innovations
+    series = [_simulate(random, [0.6], [], n, mu=5) for n in [200, 150, 200] * 10]
+    orders = [(1, 0, 0, True)] * 30
+    fits = ac.fit_many(series, orders)
+    alone = [ac.opg_std_errors([x], orders[:1], [fit])[0] for x, fit in zip(series, fits)]
+    monkeypatch.setattr(ac, "innovations", lambda *args: passes.append(1) or filtered(*args))
+    together = ac.opg_std_errors(series, orders, fits)
+    assert len(passes) < 5
+    for x, fit, one, errors in zip(series, fits, alone, together):
+        assert errors == pytest.approx(one)
+        assert errors[1] == pytest.approx(np.sqrt((1 - fit.ar[0] ** 2) / len(x)), rel=0.5)
+    assert ac.opg_std_errors(series[:1], orders[:1], [ac.Fit("not_converged")]) == [None]
+
+
 def test_long_series_and_high_order():
     random = np.random.default_rng(3)
     shocks = random.standard_normal(6000)
