@@ -200,6 +200,17 @@ def test_fits_with_one_ma_term_take_few_steps(monkeypatch):
     assert all(fit.status == "ok" for fit in fits) and sum(rows) < 120 * 40
 
 
+def test_a_search_that_gains_nothing_ends():
+    calls = []
+
+    def flat(x, owner):
+        calls.append(len(x))
+        return np.ones(len(x)), np.full(x.shape, 0.01)
+
+    _, _, converged, _ = ac.minimise(np.zeros((1, 2)), flat, np.arange(1))
+    assert not converged[0] and len(calls) < 50
+
+
 def test_standard_errors_of_many_fits_side_by_side(monkeypatch):
     random, passes, filtered = np.random.default_rng(6), [], ac.innovations
     series = [_simulate(random, [0.6], [], n, mu=5) for n in [200, 150, 200] * 10]
