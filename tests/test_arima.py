@@ -211,6 +211,15 @@ def test_a_search_that_gains_nothing_ends():
     assert not converged[0] and len(calls) < 50
 
 
+def test_tasks_of_a_search_get_few_orders(spark):
+    series = spark.range(40).select("id", F.transform(F.sequence(F.lit(1), F.lit(25)), lambda t: F.sin(t * t + F.col("id"))).alias("values"))
+    orders = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("p")
+    rows = series.select("*", orders, F.lit(0).alias("d"), F.lit(0).alias("q"), F.lit(True).alias("with_mean"))
+    found = ar.fitted(rows, ["id"], n_partitions=8, by_order=True)
+    assert found.where("fit.status is not null").count() == 320
+    assert found.select(F.spark_partition_id(), "p").distinct().count() <= 16
+
+
 def test_standard_errors_of_many_fits_side_by_side(monkeypatch):
     random, passes, filtered = np.random.default_rng(6), [], ac.innovations
     series = [_simulate(random, [0.6], [], n, mu=5) for n in [200, 150, 200] * 10]
