@@ -302,6 +302,17 @@ def test_likelihood_counts_and_gain(spark):
     assert len(odd) == len(ODD_TEXTS) + 2 and all(np.isfinite(r.score) and r.score < 0 for r in odd)
 
 
+def test_spelling_is_tuned_on_all_known_words(spark, monkeypatch):
+    words = [f"{i:x}".encode() for i in range(70_000)]
+    lexicon = spark.createDataFrame([(bytearray(w), 1) for w in words] + [(bytearray(b"unknown"), 0)], "word binary, n bigint")
+    seen, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: seen.append(a) or solve(a, b))
+    model = context_mixing.tuned(context_mixing.context_counts(lexicon), lexicon)
+    # Whether a word begins with a letter is open: for each word, such a bit adds up to 1/4 to the last entry.
+    assert len(words) * 0.15 < seen[0][1, -1, -1] <= len(words) / 4
+    assert model.log10(words[:1000]).mean() > -8
+
+
 def guesses_by_loops(words):
     """log10 of the probability of a text's right and wrong guesses, one word after the other."""
     total, was_right = 0.0, False
