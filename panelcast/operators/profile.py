@@ -25,6 +25,15 @@ DIGITS = (52, 39, 26, 13, 0)
 BRACKET = 2e-4
 
 
+def counts_where(df: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """One row: how many rows of ``df`` meet each condition.
+
+    Spark compiles these counts to short methods. With ``count_if`` there is one that grows with
+    the conditions, until the JVM leaves it uncompiled and counting takes many times as long.
+    """
+    return df.agg(*[F.count(F.when(condition, 1)).alias(f"n{i}") for i, condition in enumerate(conditions)])
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES, name: str = "measure") -> DataFrame:
     """Exact quantiles per column, interpolated linearly at zero-based rank (n - 1) p.
 
@@ -46,7 +55,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
     counts = {c: n for c, (n, _) in zip(cols, first)}
     brackets = [(c, p, *near[2 * i : 2 * i + 2]) for c, (n, near) in zip(cols, first) if n for i, p in enumerate(probs)]
     inside = [F.col(c).between(low, high) for c, _, low, high in brackets]
-    sizes = df.agg(F.count("*"), *[F.count_if(F.col(c) < low) for c, _, low, _ in brackets], *map(F.count_if, inside)).first()[1:]
+    sizes = counts_where(df, [*[F.col(c) < low for c, _, low, _ in brackets], *inside]).first() if brackets else ()
     found: dict[tuple[int, int], float] = {}
     pending, cells = {}, []  # of each bracket and rank: the range so far, and the rank within it
     for i, (c, p, low, high) in enumerate(brackets):
@@ -101,16 +110,17 @@ def describe(
     exact: bool = True,
     accuracy: int = 100_000,
     name: str = "measure",
+    saved: bool = False,
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column, one row per column.
 
     With ``exact=False`` the quartiles come straight from ``percentile_approx``
     (rank error at most n / accuracy), in the same pass as the rest. Exact ones take
-    several passes, so ``df`` is computed once and saved for them. Columns without
-    values get count 0 and NULL elsewhere.
+    several passes, so ``df`` is computed once and saved for them, unless it is ``saved``
+    already. Columns without values get count 0 and NULL elsewhere.
     """
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    if exact:
+    if exact and not saved:
         values = checkpointed(values)
     none = F.lit(None).cast("array<double>")
     rows = values.agg(*[

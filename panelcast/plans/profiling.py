@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import profile as prof
 from panelcast.plans.panel_sql import CURRENT_PANEL_CTE, MEASURE_LIST
-from panelcast.session import table_dir, write_table
+from panelcast.session import checkpointed, table_dir, write_table
 from panelcast.sources.panel import MEASURES, current_panel, read_table, with_canonical_country
 
 
@@ -122,9 +122,12 @@ def profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column type, counts and summary statistics of the current panel."""
     raw = _raw(spark, data_dir)
     types = {f.name: f.dataType for f in raw.schema.fields}
-    panel = current_panel(raw, ["country", "countrycode", "region", *MEASURES])
     numeric = [c for c in PROFILED_COLUMNS if types[c].typeName() not in ("string",)]
-    stats = prof.describe(panel, numeric, exact=True, name="column").drop("count")
+    # Of a text only its presence counts; a flag spares carrying the text along.
+    flags = [F.when(F.col(c).isNotNull(), True).alias(c) for c in PROFILED_COLUMNS if c not in numeric]
+    panel = current_panel(raw.select(*numeric, *flags, "loaded_at"), PROFILED_COLUMNS)
+    panel = checkpointed(panel.select(*[F.col(c).cast("double") if c in numeric else F.col(c) for c in PROFILED_COLUMNS]))
+    stats = prof.describe(panel, numeric, exact=True, name="column", saved=True).drop("count")
     counts = panel.agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(c)).alias(f"_nn_{c}") for c in PROFILED_COLUMNS]
     )

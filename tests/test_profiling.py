@@ -1,5 +1,7 @@
 """Profiling jobs against reference SQL, and the quartile worked case."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,27 @@ def test_exact_quantiles_search_all_values_when_a_bracket_misses(spark, monkeypa
     monkeypatch.setattr(prof.F, "percentile_approx", lambda c, ends, accuracy: F.transform(F.array(*map(F.lit, ends)), lambda x: x + 5000))
     missed = {(r.measure, r.p): r.value for r in prof.exact_quantiles(rows, ["a", "b"]).collect()}
     assert missed == exact
+
+
+def test_current_rows_of_numbers_are_whole_and_found_without_sorting(spark):
+    rows = spark.createDataFrame(
+        [(1, 2000, 1, 1.0, 2.0), (1, 2000, 2, None, 3.0), (1, 2001, 2, float("nan"), 4.0), (1, 2001, 1, 5.0, None)],
+        "region_id bigint, year int, loaded_at int, rgdpe double, pop double",
+    )
+    panel = current_panel(rows, ["rgdpe", "pop"])
+    assert sorted(map(tuple, panel.collect())) == [(1, 2000, None, 3.0), (1, 2001, None, 4.0)]
+    assert "SortAggregate" not in panel._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_of_many_conditions_compile_to_short_methods(spark, capsys):
+    df = spark.range(100).select(*[(F.col("id") * (i + 1.5)).alias(f"c{i}") for i in range(20)]).localCheckpoint()
+    conditions = [condition for c in df.columns for i in range(3) for condition in (F.col(c) < i + 0.5, F.col(c).between(i + 0.5, i + 9.5))]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        prof.counts_where(df, conditions).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM leaves longer methods uncompiled
+    assert prof.counts_where(df, conditions[:2]).first()[:] == (1, 6)
