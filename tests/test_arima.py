@@ -319,3 +319,28 @@ def test_select_model_from_given_scores(spark):
     rows = [(1, 1, "arma31", 1.0), (1, 1, "auto", 2.0), (2, 1, "arma31", 2.0), (2, 1, "auto", 2.0)]
     scores = spark.createDataFrame(rows, "region_id bigint, fold int, model string, mse double")
     assert {r.region_id: r.winner for r in fj.select_model(spark, "unused", scores).collect()} == {1: "arma31", 2: "auto"}
+
+
+def test_a_round_of_the_search_is_not_read_again_by_later_ones(spark):
+    rng = np.random.default_rng(5)
+    values = {i: _simulate(rng, [0.6, -0.5, 0.4], [0.5 * (i % 2)], 60, mu=10.0) for i in range(6)}
+    series = spark.createDataFrame([(i, 1950 + t, float(x)) for i, xs in values.items() for t, x in enumerate(xs)], "id int, year int, v double")
+    read, rounds, sizes = spark.sparkContext.accumulator(0), [], []
+
+    @F.udf("int")
+    def counted(number):
+        read.add(1)
+        return number
+
+    def keep(rows, name):
+        saved = ar.checkpointed(rows)
+        if name == "round_0":
+            sizes.append(saved.count())
+            return saved.withColumn("round", counted.asNondeterministic()("round"))
+        rounds.append(name)
+        return saved
+
+    models = ar.auto_arima(series, ["id"], "year", "v", keep=keep).collect()
+    assert {m.status for m in models} == {"ok"} and len(rounds) > 4
+    # Once each for whether it is empty, for the best orders and for the chosen models.
+    assert read.value <= 3 * sizes[0]
